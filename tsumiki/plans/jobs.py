@@ -15,6 +15,15 @@ from tsumiki.config import DEFAULT, DEFAULT_AS_OF, Config
 from tsumiki.operators import lines as L
 from tsumiki.plans import order_mart as M
 from tsumiki.sources.tables import read_table, scan_sources
+from tsumiki.operators import baskets as B
+from tsumiki.operators import coupons as C
+from tsumiki.operators import customers as CU
+from tsumiki.operators import hygiene as H
+from tsumiki.operators import orders as O
+from tsumiki.operators import subscriptions as SU
+from tsumiki.plans import customer_analytics as CA
+from tsumiki.session import work_folder
+from tsumiki.sources import snapshots as SNAP
 
 
 def _mart_plan(spark: SparkSession, root: str, as_of: dt.date, cfg: Config) -> M.OrderMartPlan:
@@ -97,3 +106,193 @@ customer_baskets = _family("baskets")
 customer_ltv = _family("ltv")
 customer_trial_dates = _family("trial_dates")
 customer_order_counts = _family("order_counts")
+
+
+# --- coupons -------------------------------------------------------------------
+
+
+
+def unexpired_coupons(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return C.unexpired_coupons(read_table(spark, root, "coupons"), as_of)
+
+
+def coupon_class(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    return C.coupon_class(read_table(spark, root, "coupons"), cfg)
+
+
+def coupon_rank(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, cfg: Config = DEFAULT) -> DataFrame:
+    return C.coupon_rank(read_table(spark, root, "coupons"), as_of, cfg)
+
+
+def top_coupons(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, cfg: Config = DEFAULT) -> DataFrame:
+    return C.top_coupons(read_table(spark, root, "coupons"), as_of, cfg)
+
+
+def build_customer_coupon_mart(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                               cfg: Config = DEFAULT) -> DataFrame:
+    """The coupon mart as a lazy plan (not stored)."""
+    return C.customer_coupon_mart(read_table(spark, root, "customers"), read_table(spark, root, "coupons"), as_of, cfg)
+
+
+def customer_coupon_mart(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                         cfg: Config = DEFAULT, store: str | None = None) -> DataFrame:
+    """Builds the coupon mart for ``as_of``, stores it as that date's snapshot and returns the stored rows."""
+    table = store or f"{work_folder(spark, 'marts', root)}/customer_coupon_mart"
+    SNAP.write_snapshot(build_customer_coupon_mart(spark, root, as_of, cfg), table, as_of)
+    return SNAP.read_snapshot(spark, table, as_of).select(*C.COUPON_MART_COLUMNS)
+
+
+def coupon_usage_by_event(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return C.coupon_usage_by_event(read_table(spark, root, "coupons"), as_of)
+
+
+def birthday_coupon_gaps(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                         cfg: Config = DEFAULT) -> DataFrame:
+    return C.birthday_coupon_gaps(read_table(spark, root, "customers"), read_table(spark, root, "coupons"), as_of, cfg)
+
+
+def expiring_points(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return CU.expiring_points(read_table(spark, root, "customers"), as_of)
+
+
+def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return CU.customer_identity_resolution(read_table(spark, root, "customers"))
+
+
+# --- orders and sales ------------------------------------------------------------
+
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "order_lines")
+
+
+def order_summary(spark: SparkSession, root: str) -> DataFrame:
+    return O.order_summary(_lines(spark, root))
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return O.basket_size_distribution(_lines(spark, root))
+
+
+def promotion_code_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return O.promotion_code_revenue(_lines(spark, root))
+
+
+def daily_orders_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return O.daily_orders_by_channel(_lines(spark, root))
+
+
+def ship_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    return O.ship_lead_time(_lines(spark, root))
+
+
+def return_cancel_rates(spark: SparkSession, root: str) -> DataFrame:
+    return O.return_cancel_rates(_lines(spark, root))
+
+
+def tax_period_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return O.tax_period_revenue(_lines(spark, root))
+
+
+def top_goods_per_month(spark: SparkSession, root: str) -> DataFrame:
+    return O.top_goods_per_month(_lines(spark, root))
+
+
+def monthly_revenue_by_goods_type(spark: SparkSession, root: str) -> DataFrame:
+    return O.monthly_revenue_by_goods_type(_lines(spark, root), read_table(spark, root, "goods_work"))
+
+
+def product_pair_cooccurrence(spark: SparkSession, root: str, min_orders: int = 3) -> DataFrame:
+    return B.product_pair_cooccurrence(_lines(spark, root), min_orders)
+
+
+def association_rules(spark: SparkSession, root: str, min_orders: int = 3, min_confidence: float = 0.1) -> DataFrame:
+    return B.association_rules(_lines(spark, root), min_orders, min_confidence)
+
+
+def approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return B.approx_distinct_buyers(_lines(spark, root))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return B.approx_order_value_quantiles(O.order_summary(_lines(spark, root)))
+
+
+def approx_top_goods(spark: SparkSession, root: str) -> DataFrame:
+    return B.approx_top_goods(_lines(spark, root))
+
+
+def subscription_shipments(spark: SparkSession, root: str) -> DataFrame:
+    return SU.subscription_shipments(read_table(spark, root, "regulars"), _lines(spark, root))
+
+
+def subscription_churn_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    return SU.subscription_churn_by_cohort(subscription_shipments(spark, root))
+
+
+def duplicate_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    return H.duplicate_order_lines(_lines(spark, root))
+
+
+def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    return H.orphan_order_lines(_lines(spark, root), read_table(spark, root, "customers"),
+                                read_table(spark, root, "goods_work"))
+
+
+def late_arriving_lines(spark: SparkSession, root: str) -> DataFrame:
+    return H.late_arriving_lines(_lines(spark, root))
+
+
+def source_table_profile(spark: SparkSession, root: str) -> DataFrame:
+    s = scan_sources(spark, root)
+    return H.source_table_profile({name: getattr(s, name) for name in s.__dataclass_fields__})
+
+
+# --- customer analyses -------------------------------------------------------------
+
+
+F_RANK_FROM = dt.date(2020, 6, 15)
+
+
+def repurchase_interval(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return CA.repurchase_interval(_mart_plan(spark, root, as_of, DEFAULT))
+
+
+def reactivated_customers(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return CA.reactivated_customers(_mart_plan(spark, root, as_of, DEFAULT))
+
+
+def cohort_retention(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return CA.cohort_retention(_mart_plan(spark, root, as_of, DEFAULT))
+
+
+def rfm_segments(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    plan = _mart_plan(spark, root, as_of, DEFAULT)
+    return CA.rfm_segments(M.customer_measures(plan, ["frequency", "recency", "ltv"]))
+
+
+def f_rank_transition(spark: SparkSession, root: str, as_of_1: dt.date = F_RANK_FROM,
+                      as_of_2: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    first = M.customer_measures(_mart_plan(spark, root, as_of_1, DEFAULT), ["frequency"])
+    second = M.customer_measures(_mart_plan(spark, root, as_of_2, DEFAULT), ["frequency"])
+    return CA.f_rank_transition(first, second)
+
+
+def first_purchase_paths(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    plan = _mart_plan(spark, root, as_of, DEFAULT)
+    return CA.first_purchase_paths(M.customer_measures(plan, ["baskets"]))
+
+
+def dormant_customer_targets(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    plan = _mart_plan(spark, root, as_of, DEFAULT)
+    return CA.dormant_customer_targets(M.customer_measures(plan, ["recency", "order_counts"]),
+                                       read_table(spark, root, "customers"))
+
+
+def trial_to_subscription_conversion(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return CA.trial_to_subscription_conversion(_mart_plan(spark, root, as_of, DEFAULT))
+
+
+def top_customers_per_line(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return CA.top_customers_per_line(_mart_plan(spark, root, as_of, DEFAULT))
