@@ -22,6 +22,9 @@ from tsumiki.operators import hygiene as H
 from tsumiki.operators import orders as O
 from tsumiki.operators import subscriptions as SU
 from tsumiki.plans import customer_analytics as CA
+from tsumiki.plans import loads as LD
+from tsumiki.plans import refresh as R
+from tsumiki.streaming import feeds as ST
 from tsumiki.session import work_folder
 from tsumiki.sources import snapshots as SNAP
 
@@ -110,8 +113,6 @@ customer_order_counts = _family("order_counts")
 
 # --- coupons -------------------------------------------------------------------
 
-
-
 def unexpired_coupons(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return C.unexpired_coupons(read_table(spark, root, "coupons"), as_of)
 
@@ -161,8 +162,6 @@ def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 # --- orders and sales ------------------------------------------------------------
 
-
-
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "order_lines")
 
@@ -296,3 +295,72 @@ def trial_to_subscription_conversion(spark: SparkSession, root: str, as_of: dt.d
 
 def top_customers_per_line(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return CA.top_customers_per_line(_mart_plan(spark, root, as_of, DEFAULT))
+
+
+# --- loads, merges and scheduled builds ----------------------------------------------
+
+BACKFILL_FIRST = dt.date(2021, 1, 1)
+BACKFILL_LAST = dt.date(2021, 6, 1)
+
+
+def _tables(spark: SparkSession, root: str) -> str:
+    return work_folder(spark, "tables", root)
+
+
+def order_lines_load(spark: SparkSession, root: str) -> DataFrame:
+    target = _tables(spark, root)
+    LD.load_keyed_table(spark, root, "order_lines", "id", target)
+    return spark.read.parquet(f"{target}/order_lines")
+
+
+def customers_load(spark: SparkSession, root: str) -> DataFrame:
+    target = _tables(spark, root)
+    LD.load_keyed_table(spark, root, "customers", "customer", target)
+    return spark.read.parquet(f"{target}/customers")
+
+
+def coupons_load(spark: SparkSession, root: str) -> DataFrame:
+    target = _tables(spark, root)
+    LD.load_keyed_table(spark, root, "coupons", "coupon", target)
+    return spark.read.parquet(f"{target}/coupons")
+
+
+def goods_catalog_load(spark: SparkSession, root: str) -> DataFrame:
+    return LD.goods_catalog_load(spark, root, _tables(spark, root))
+
+
+def order_line_changes_merge(spark: SparkSession, root: str) -> DataFrame:
+    return LD.order_line_changes_merge(spark, root, _tables(spark, root))
+
+
+def daily_mart_refresh(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                       cfg: Config = DEFAULT) -> DataFrame:
+    return R.daily_mart_refresh(spark, scan_sources(spark, root), as_of, work_folder(spark, "marts", root), cfg)
+
+
+def monthly_mart_backfill(spark: SparkSession, root: str, first_month: dt.date = BACKFILL_FIRST,
+                          last_month: dt.date = BACKFILL_LAST, cfg: Config = DEFAULT) -> DataFrame:
+    return R.monthly_mart_backfill(spark, scan_sources(spark, root), first_month, last_month,
+                                   work_folder(spark, "marts", root), cfg)
+
+
+# --- streams ---------------------------------------------------------------------------
+
+def _streams(spark: SparkSession, root: str) -> str:
+    return work_folder(spark, "streams", root)
+
+
+def order_line_changes_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ST.order_line_changes_stream(spark, root, _streams(spark, root))
+
+
+def daily_shipped_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ST.daily_shipped_revenue_stream(spark, root, _streams(spark, root))
+
+
+def customer_recency_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ST.customer_recency_stream(spark, root, _streams(spark, root))
+
+
+def coupon_issue_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ST.coupon_issue_stream(spark, root, _streams(spark, root))
