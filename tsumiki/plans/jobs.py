@@ -23,6 +23,7 @@ from tsumiki.operators import orders as O
 from tsumiki.operators import subscriptions as SU
 from tsumiki.plans import customer_analytics as CA
 from tsumiki.plans import loads as LD
+from tsumiki.plans import models as MD
 from tsumiki.plans import refresh as R
 from tsumiki.streaming import feeds as ST
 from tsumiki.session import work_folder
@@ -364,3 +365,34 @@ def customer_recency_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def coupon_issue_stream(spark: SparkSession, root: str) -> DataFrame:
     return ST.coupon_issue_stream(spark, root, _streams(spark, root))
+
+
+# --- models ----------------------------------------------------------------------------
+
+CHURN_AS_OF = dt.date(2021, 3, 31)
+COUPON_CUTOFF = dt.date(2020, 12, 31)
+LTV_FORECAST_AS_OF = dt.date(2020, 9, 30)
+
+
+def churn_model(spark: SparkSession, root: str, as_of: dt.date = CHURN_AS_OF) -> DataFrame:
+    return MD.churn_model(scan_sources(spark, root), as_of)
+
+
+def coupon_redemption_model(spark: SparkSession, root: str, cutoff: dt.date = COUPON_CUTOFF) -> DataFrame:
+    return MD.coupon_redemption_model(scan_sources(spark, root), cutoff)
+
+
+def trial_conversion_model(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return MD.trial_conversion_model(scan_sources(spark, root), as_of)
+
+
+def ltv_forecast(spark: SparkSession, root: str, as_of: dt.date = LTV_FORECAST_AS_OF) -> DataFrame:
+    return MD.ltv_forecast(scan_sources(spark, root), as_of)
+
+
+def customer_clusters(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return MD.customer_clusters(scan_sources(spark, root), as_of)
+
+
+def goods_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return MD.goods_recommendations(_lines(spark, root), read_table(spark, root, "goods_work"))
