@@ -34,8 +34,12 @@ BUCKETS = 64
 
 
 def export_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The export ``name`` under ``root`` as a file stream, oldest files first."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """The export ``name`` under ``root`` as a file stream, oldest files first.
+
+    Every file named ``{name}*.parquet`` in the folder belongs to the export,
+    so later deliveries (``order_lines-2021-10-02.parquet``) join the stream.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(root)
