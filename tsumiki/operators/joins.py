@@ -16,14 +16,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every executor (rows).
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension broadcast to every executor, by the optimizer's size estimate.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is proven at most ``max_rows``."""
-    rows = df.count()
-    return F.broadcast(df) if rows <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``.
+
+    For a scan followed by filters and projections this is bounded by the
+    scanned files' size, so it never understates a dimension read from disk.
+    """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its size estimate is at most ``max_bytes``.
+
+    Above the bound the join stays a shuffle join. The check costs no job: it
+    reads the plan statistics, not the data.
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def join_nullable_key(left: DataFrame, right: DataFrame, key: str, null_fill: dict[str, Column]) -> DataFrame:

@@ -396,3 +396,10 @@ def customer_clusters(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_A
 
 def goods_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return MD.goods_recommendations(_lines(spark, root), read_table(spark, root, "goods_work"))
+
+
+def current_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The order lines with the change feed applied, as a lazy plan (not stored)."""
+    lines = O.distinct_lines(read_table(spark, root, "order_lines"),
+                             ["order_id", "customer", "goods", *LD.STATE_COLUMNS, "updated_at"])
+    return LD.latest_line_state(lines, read_table(spark, root, "order_line_changes"))
