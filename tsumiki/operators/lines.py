@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tsumiki.config import DEFAULT, Config
 from tsumiki.functions import expressions as E
-from tsumiki.operators.joins import broadcast_if_small, join_nullable_key
+from tsumiki.operators.joins import broadcast_if_small, join_nullable_key, salted_join
 
 GOODS_ATTRS = ["category_large", "category_medium", "category_detail", "category_line",
                "product_kbn", "regular_flg", "product_name"]
@@ -66,16 +66,19 @@ def goods_type(goods_work: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
         "goods", "category_medium", "product_kbn", "regular_flg", "goods_type")
 
 
-def known_customer_lines(order_lines: DataFrame, customers: DataFrame) -> DataFrame:
+def known_customer_lines(order_lines: DataFrame, customers: DataFrame, cfg: Config = DEFAULT,
+                         salts: int = 32) -> DataFrame:
     """Lines paired with every customers row of exactly the same code.
 
     The customer table is reduced to one row per code with its number of
     copies, joined on the code, and each line is repeated once per copy. The
-    hot guest account is split across tasks by adaptive skew handling.
+    shared guest account's lines are salted over ``salts`` tasks; other hot
+    codes are split by adaptive skew handling.
     """
     copies = customers.where(F.col("customer").isNotNull()).groupBy("customer").agg(
         F.count(F.lit(1)).alias("_copies"))
-    joined = order_lines.join(copies, "customer", "inner")
+    salt_of = [c for c in ("id", "order_id", "line_no", "goods", "order_dt") if c in order_lines.columns]
+    joined = salted_join(order_lines, copies, "customer", [cfg.guest_customer], salts, salt_of)
     return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
             .select(*order_lines.columns))
 
@@ -162,7 +165,7 @@ def order_base_lines(order_lines: DataFrame, customers: DataFrame, goods_work: D
     goods = goods_with_type(goods_work, cfg).select("goods", "goods_type", "product_kbn",
                                                     "category_line", "product_name")
     lines = goods_enriched_lines(lines, goods, ["goods_type", "product_kbn", "category_line", "product_name"])
-    lines = known_customer_lines(lines, customers)
+    lines = known_customer_lines(lines, customers, cfg)
 
     days = lines.groupBy("customer", "order_date").agg(F.min("ship_date").alias("day_first_ship"))
     by_day = Window.partitionBy("customer").orderBy("order_date")
