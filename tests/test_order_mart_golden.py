@@ -207,3 +207,25 @@ def test_one_year_basket_boundary(spark, ordered, included):
     got = by_key(M.customer_order_mart(lines, customers, frame(spark, GOODS_WORK, GOODS),
                                        frame(spark, REGULARS, []), AS_OF))
     assert got["X"]["one_year_goods"] == ("G4" if included else None)
+
+
+def test_typed_order_lines_reads_text_exports(spark):
+    text = spark.createDataFrame(
+        [("7", "O7", "1", "C1", "G1", "2", "1100.5", "2201", "1", None, "2020-03-08 10:30:00",
+          "2020-03-10 11:00:00", None, None)],
+        "id string, order_id string, line_no string, customer string, goods string, qty string, price string, "
+        "amt string, regular string, regular_sales string, order_dt string, ship_dt string, cancel_dt string, "
+        "return_dt string")
+    row = L.typed_order_lines(text).first()
+    assert (row["id"], row["qty"], row["price"], row["regular"]) == (7, 2.0, Decimal("1100.5"), 1)
+    assert (row["order_date"], row["ship_date"]) == (d("2020-03-08"), d("2020-03-10"))
+
+
+def test_order_rank_and_running_first_ship_on_lines(inputs):
+    lines, *_ = inputs
+    c1 = L.with_net_price(L.valid_order_lines(lines)).where(F.col("customer") == "C1") \
+        .withColumn("ship_date", F.to_date("ship_dt"))
+    ranks = {r["id"]: r["order_rank"] for r in L.order_rank(c1).collect()}
+    anchors = {r["id"]: r["ltv_anchor"] for r in L.running_first_ship(c1).collect()}
+    assert [ranks[i] for i in (1, 2, 3, 4, 5, 6)] == [1, 2, 2, 3, 4, 5]
+    assert set(anchors.values()) == {d("2019-01-22")}

@@ -14,6 +14,11 @@ PROFILE_COLUMNS = ["guid", "customer", "line_id", "birth", "skin_type", "skin_tr
 SLOT_FIELDS = ["coupon_event_name", "s_dt", "expires_dt", "used"]
 
 
+def customer_profile(customers: DataFrame) -> DataFrame:
+    """The eight profile columns that lead the coupon mart, unchanged."""
+    return customers.select(*PROFILE_COLUMNS)
+
+
 def unexpired_coupons(coupons: DataFrame, as_of: dt.date) -> DataFrame:
     """Coupons expiring on or after ``as_of``; used and not-yet-started ones are kept."""
     return coupons.where(F.col("expires_dt") >= E.as_date(as_of))
@@ -91,7 +96,7 @@ def coupon_slots(customers: DataFrame, top: DataFrame, cfg: Config = DEFAULT) ->
         pick = (F.col("is_birthday") == F.lit(birthday)) & (F.col("row_no") == n)
         aggs += [F.max(F.when(pick, F.col(f))).alias(name) for f, name in zip(SLOT_FIELDS, names)]
     per_customer = top.where(F.col("customer").isNotNull()).groupBy("customer").agg(*aggs)
-    out = customers.select(*PROFILE_COLUMNS).join(per_customer, "customer", "left")
+    out = customer_profile(customers).join(per_customer, "customer", "left")
     return out.select(*PROFILE_COLUMNS, *[name for _, _, *names in slots for name in names])
 
 

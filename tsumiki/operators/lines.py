@@ -21,6 +21,24 @@ GOODS_ATTRS = ["category_large", "category_medium", "category_detail", "category
                "product_kbn", "regular_flg", "product_name"]
 
 
+def typed_order_lines(order_lines: DataFrame) -> DataFrame:
+    """Order lines with the declared types, from typed or text exports.
+
+    Quantities and amounts become doubles, prices decimal(18,4), the
+    subscription marker an int and the times zone-less timestamps; the
+    calendar ``order_date`` and ``ship_date`` are added. A malformed value
+    fails the job under ANSI mode rather than turning silently into null.
+    """
+    casts = {"qty": "double", "amt": "double", "price": "decimal(18,4)", "regular": "int", "id": "bigint",
+             "line_no": "int", "order_dt": "timestamp_ntz", "ship_dt": "timestamp_ntz",
+             "cancel_dt": "timestamp_ntz", "return_dt": "timestamp_ntz", "created_at": "timestamp_ntz",
+             "updated_at": "timestamp_ntz"}
+    typed = order_lines.select(*[F.col(c).cast(casts[c]).alias(c) if c in casts else F.col(c)
+                                 for c in order_lines.columns])
+    return (typed.withColumn("order_date", F.to_date("order_dt"))
+            .withColumn("ship_date", F.to_date("ship_dt")))
+
+
 def valid_order_lines(order_lines: DataFrame) -> DataFrame:
     """Lines neither cancelled nor returned, judged by the dates (status is ignored)."""
     return order_lines.where(F.col("cancel_dt").isNull() & F.col("return_dt").isNull())
@@ -136,6 +154,40 @@ def first_subscription_flag(order_lines: DataFrame, regulars: DataFrame, cfg: Co
         .cast("int").alias("first_regular_flg"))
 
 
+def lines_with_order_days(lines: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Adds ``max_order_rank``, the customer's count of valid order days over all dates."""
+    return lines.join(order_day_count(order_lines), "customer", "inner")
+
+
+def order_day_ranks(lines: DataFrame) -> DataFrame:
+    """Order-day rank and running first-shipment anchor per (customer, order_date).
+
+    ``order_rank`` numbers a customer's order days 1, 2, 3... and
+    ``ltv_anchor`` is the earliest ship date among lines ordered on or before
+    the day. Both are computed on one row per customer and day, so the window
+    never holds more rows per customer than there are calendar days.
+    """
+    days = lines.groupBy("customer", "order_date").agg(F.min("ship_date").alias("_day_first_ship"))
+    by_day = Window.partitionBy("customer").orderBy("order_date")
+    return days.select(
+        "customer", "order_date",
+        F.row_number().over(by_day).cast("long").alias("order_rank"),
+        F.min("_day_first_ship").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("ltv_anchor"))
+
+
+def order_rank(lines: DataFrame) -> DataFrame:
+    """Lines with the dense rank of their order day within the customer."""
+    return lines.join(order_day_ranks(lines).select("customer", "order_date", "order_rank"),
+                      ["customer", "order_date"], "inner")
+
+
+def running_first_ship(lines: DataFrame) -> DataFrame:
+    """Lines with the earliest ship date among the customer's lines ordered on or before theirs."""
+    return lines.join(order_day_ranks(lines).select("customer", "order_date", "ltv_anchor"),
+                      ["customer", "order_date"], "inner")
+
+
 def customer_copies(customers: DataFrame) -> DataFrame:
     """Number of customers rows per non-null code: the factor by which a code's lines repeat."""
     return (customers.where(F.col("customer").isNotNull())
@@ -167,15 +219,8 @@ def order_base_lines(order_lines: DataFrame, customers: DataFrame, goods_work: D
     lines = goods_enriched_lines(lines, goods, ["goods_type", "product_kbn", "category_line", "product_name"])
     lines = known_customer_lines(lines, customers, cfg)
 
-    days = lines.groupBy("customer", "order_date").agg(F.min("ship_date").alias("day_first_ship"))
-    by_day = Window.partitionBy("customer").orderBy("order_date")
-    days = days.select(
-        "customer", "order_date",
-        F.row_number().over(by_day).cast("long").alias("order_rank"),
-        F.min("day_first_ship").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .alias("ltv_anchor"))
-    lines = lines.join(days, ["customer", "order_date"], "inner")
-    lines = lines.join(order_day_count(order_lines), "customer", "inner")
+    lines = lines.join(order_day_ranks(lines), ["customer", "order_date"], "inner")
+    lines = lines_with_order_days(lines, order_lines)
     lines = with_contract(lines, regulars)
     return lines.select(
         "id", "order_id", "customer", "goods", "order_date", "ship_date", "qty", "net_price",

@@ -298,6 +298,13 @@ MART_COLUMNS = (
 )
 
 
+def snapshot_stamp(df: DataFrame, as_of: dt.date) -> DataFrame:
+    """Adds the snapshot ``date`` and its ``year`` and ``month`` (as doubles) in front."""
+    d = E.as_date(as_of)
+    return df.select(d.alias("date"), F.year(d).cast("double").alias("year"),
+                     F.month(d).cast("double").alias("month"), "*")
+
+
 def customer_measures(plan: OrderMartPlan, families: list[str], layout: list[str] | None = None) -> DataFrame:
     """Measures of the chosen families, one row per buyer with a surviving line.
 
@@ -319,9 +326,8 @@ def customer_measures(plan: OrderMartPlan, families: list[str], layout: list[str
         per = per.join(plan.first_regular_revenue, "customer", "left")
     if "month_revenue" in families or "order_counts" in families:
         per = per.join(plan.order_flags, "customer", "left")
-    as_of = plan.as_of_col
-    outs.update({"customer": F.col("customer"), "date": as_of,
-                 "year": F.year(as_of).cast("double"), "month": F.month(as_of).cast("double")})
+    per = snapshot_stamp(per, plan.as_of)
+    outs.update({c: F.col(c) for c in ("customer", "date", "year", "month")})
     names = layout or ["customer", *[n for fam in families for n, _ in FAMILIES[fam](plan)[1]]]
     return per.select(*[outs[n].alias(n) for n in names])
 
