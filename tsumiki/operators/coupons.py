@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tsumiki.config import DEFAULT, Config
 from tsumiki.functions import expressions as E
+from tsumiki.operators.ranking import spread_row_number
 
 PROFILE_COLUMNS = ["guid", "customer", "line_id", "birth", "skin_type", "skin_trouble", "point", "expires_dt"]
 SLOT_FIELDS = ["coupon_event_name", "s_dt", "expires_dt", "used"]
@@ -44,26 +45,14 @@ def coupon_rank(coupons: DataFrame, as_of: dt.date, cfg: Config = DEFAULT) -> Da
     """Numbers each (customer, class) group's eligible coupons 1, 2, 3... by expiry.
 
     Ties on expiry are broken by coupon id. A group can be very large (all
-    coupons of unknown customers share the null code), so the rank is built
-    in two steps that never sort a whole group in one task: the number of the
-    group's coupons expiring on earlier days (a running sum over one row per
-    expiry day) plus the position within the coupon's own expiry day.
+    coupons of unknown customers share the null code, and campaign coupons
+    share expiry dates), so the numbering is spread over range partitions
+    instead of sorting a group in one task.
     """
-    elig = eligible_coupons(coupons, as_of, cfg)
-    group = ["customer", "is_birthday"]
-    per_day = elig.groupBy(*group, "expires_dt").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*group).orderBy("expires_dt").rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.select(*group, "expires_dt",
-                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    in_day = Window.partitionBy(*group, "expires_dt").orderBy("coupon")
-    ranked = elig.select("coupon", "customer", "coupon_event", "expires_dt", "is_birthday",
-                         F.row_number().over(in_day).alias("_pos"))
-    days = per_day.select(*[F.col(c).alias(f"_d_{c}") for c in [*group, "expires_dt"]], "_before")
-    # null-safe: coupons of unknown (null) customers form a group of their own
-    on = [ranked[c].eqNullSafe(days[f"_d_{c}"]) for c in [*group, "expires_dt"]]
-    return ranked.join(days, on, "inner").select(
-        "coupon", "customer", "coupon_event", "expires_dt", "is_birthday",
-        (F.col("_before") + F.col("_pos")).cast("long").alias("row_no"))
+    elig = eligible_coupons(coupons, as_of, cfg).select("coupon", "customer", "coupon_event", "expires_dt",
+                                                         "is_birthday")
+    return spread_row_number(elig, ["customer", "is_birthday"], ["expires_dt", "coupon"]).select(
+        "coupon", "customer", "coupon_event", "expires_dt", "is_birthday", "row_no")
 
 
 def top_coupons(coupons: DataFrame, as_of: dt.date, cfg: Config = DEFAULT) -> DataFrame:

@@ -4,7 +4,9 @@
 Rows are first folded to one row per distinct value, range-partitioned by
 value (worst first, null the worst of all), and ranked inside each range; the
 per-range totals, one row per partition, give each range its offset. No step
-sorts the whole table in one task.
+sorts the whole table in one task. The range-partitioned rows are checkpointed
+(in the session's checkpoint folder) because Spark samples range bounds anew
+each time a plan is evaluated.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ def rows_worse(df: DataFrame, value: str, larger_is_worse: bool, partitions: int
     key = F.col(value).desc_nulls_first() if larger_is_worse else F.col(value).asc_nulls_first()
     parts = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(parts, key).withColumn("_part", F.spark_partition_id())
+    # stored once: range bounds are sampled per evaluation, and both branches below must see the same ranges
+    ranged = counts.repartitionByRange(parts, key).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_local", F.coalesce(F.sum("_n").over(local), F.lit(0)))
     # one row per range partition, so this window and broadcast stay tiny
@@ -38,3 +41,31 @@ def rows_worse(df: DataFrame, value: str, larger_is_worse: bool, partitions: int
     out = df.join(worse, df[value].eqNullSafe(worse["_v"]), "inner")
     return (out.drop("_v").withColumnRenamed("_worse", f"{value}_worse")
             .withColumnRenamed("_rows", f"{value}_rows"))
+
+
+def spread_row_number(df: DataFrame, group: list[str], order: list[str], name: str = "row_no",
+                      partitions: int | None = None) -> DataFrame:
+    """``row_number()`` within ``group`` by ``order``, without sorting a whole group in one task.
+
+    Rows are range-partitioned on (group, order), so a large group spans
+    several ranges. Each range numbers its part of the group locally, and the
+    group's row counts in the earlier ranges (a table of at most one row per
+    range and group) give the offset. Null group values form a group of
+    their own.
+    """
+    parts = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    keys = [F.col(c).asc_nulls_first() for c in [*group, *order]]
+    # stored once: range bounds are sampled per evaluation, and both branches below must see the same ranges
+    ranged = df.repartitionByRange(parts, *keys).withColumn("_part", F.spark_partition_id()).checkpoint()
+    local = Window.partitionBy("_part", *group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    ranged = ranged.withColumn("_local", F.row_number().over(local))
+    counts = ranged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*[F.col(c).alias(f"_g_{c}") for c in group], F.col("_part").alias("_g_part"),
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    cond = ranged["_part"] == offsets["_g_part"]
+    for c in group:
+        cond = cond & ranged[c].eqNullSafe(offsets[f"_g_{c}"])
+    out = ranged.join(offsets, cond, "inner")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
+        "_part", "_local", "_offset", "_g_part", *[f"_g_{c}" for c in group])
