@@ -44,7 +44,8 @@ def product_pair_cooccurrence(order_lines: DataFrame, min_orders: int = 3) -> Da
 
 def association_rules(order_lines: DataFrame, min_orders: int = 3, min_confidence: float = 0.1) -> DataFrame:
     """Rules a -> b with support, confidence and lift from order baskets."""
-    baskets = order_baskets(order_lines)
+    # stored once in the checkpoint folder: the basket count, SKU counts and pair counts all read it
+    baskets = order_baskets(order_lines).checkpoint()
     n_baskets = F.lit(baskets.count()).cast("double")
     singles = (baskets.select(F.explode("items").alias("goods"))
                .groupBy("goods").agg(F.count(F.lit(1)).alias("n_item")))
