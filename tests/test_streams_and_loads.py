@@ -62,3 +62,17 @@ def test_load_quarantines_rows_without_a_key(spark, root, scratch):
     assert report.rows_written + report.copies_removed + report.quarantined == report.rows_read
     q = spark.read.parquet(f"{scratch}/out/coupons_quarantine")
     assert q.where(F.col("reason") == "null coupon").count() == 1
+
+
+def test_change_stream_is_independent_of_arrival_order(spark, root, scratch):
+    export = f"{scratch}/export"
+    os.makedirs(export)
+    shutil.copy(f"{root}/order_lines.parquet", f"{export}/order_lines.parquet")
+    changes = pq.read_table(f"{root}/order_line_changes.parquet")
+    step = (changes.num_rows + 2) // 3
+    merged = canonical(LD.order_line_changes_merge(spark, root, f"{scratch}/b").collect())
+    for i, start in enumerate(reversed(range(0, changes.num_rows, step))):
+        # the newest changes arrive first and the oldest last, across separate micro-batches
+        pq.write_table(changes.slice(start, step), f"{export}/order_line_changes-{i}.parquet")
+        out = ST.order_line_changes_stream(spark, export, f"{scratch}/s")
+    assert canonical(out.collect()) == merged

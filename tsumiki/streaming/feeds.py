@@ -31,9 +31,11 @@ from tsumiki.sources import snapshots as SNAP
 from tsumiki.sources.tables import SCHEMAS, read_table
 
 BUCKETS = 64
+# files per micro-batch, so a large backlog is worked off in bounded batches
+FILES_PER_BATCH = 256
 
 
-def export_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def export_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """The export ``name`` under ``root`` as a file stream, oldest files first.
 
     Every file named ``{name}*.parquet`` in the folder belongs to the export,
@@ -53,10 +55,15 @@ def _key_match(left: DataFrame, right: DataFrame, keys: list[str]):
     return cond
 
 
+def bucket_of(keys: list[str], buckets: int = BUCKETS):
+    """The hash bucket a key falls in, as stored in the keyed result tables."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
 def upsert_by_key(batch: DataFrame, table_path: str, keys: list[str], buckets: int = BUCKETS) -> None:
     """Replaces the rows of ``keys`` found in ``batch`` and adds new ones (null keys match null)."""
     spark = batch.sparkSession
-    rows = batch.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
+    rows = batch.withColumn("_bucket", bucket_of(keys, buckets)).persist()
     try:
         if SNAP.path_exists(spark, table_path):
             # at most ``buckets`` values
@@ -126,19 +133,20 @@ def coupon_issue_stream(spark: SparkSession, root: str, store: str) -> DataFrame
 def order_line_changes_stream(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Applies the status change feed to the current order-line table as a stream.
 
-    The table starts as the line export (one row per id). The stream keeps,
-    per id, the latest change seen so far; each batch compares the changed
-    ids' latest change with the line's own row (the later wins, the line on
-    a tie) and upserts the winners. Both inputs of that comparison only grow
-    monotonically, so the result is independent of arrival order and a
-    replayed batch writes the same rows. Changes for unknown ids are written
-    to a side table, one partition per batch.
+    The table starts as the line export (one row per id), written once. The
+    stream keeps, per id, the latest change seen so far; each batch reads
+    only the hash buckets of the current table that its ids fall in, and a
+    change replaces a line's status fields when it is strictly later than
+    the line's current time (on a tie the line keeps its values). The
+    current time only grows, so the result does not depend on arrival order,
+    and a replayed batch writes the same rows. Changes for ids absent from
+    the table are written to a side table, one partition per batch.
     """
     table = f"{store}/order_lines_current"
     side = f"{store}/order_line_changes_unknown_ids"
-    base = distinct_lines(read_table(spark, root, "order_lines"),
-                          ["order_id", "customer", "goods", *STATE_COLUMNS, "updated_at"])
     if not SNAP.path_exists(spark, table):
+        base = distinct_lines(read_table(spark, root, "order_lines"),
+                              ["order_id", "customer", "goods", *STATE_COLUMNS, "updated_at"])
         upsert_by_key(base.select(*CURRENT_LINE_COLUMNS), table, ["id"])
 
     changes = export_stream(spark, root, "order_line_changes")
@@ -147,17 +155,23 @@ def order_line_changes_stream(spark: SparkSession, root: str, store: str) -> Dat
                    F.max("changed_at").alias("changed_at")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        known = batch.join(base.select("id"), "id", "left_semi")
-        unknown = batch.join(base.select("id"), "id", "left_anti")
-        (unknown.select("id", "changed_at", "_state.*").withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(side))
-        joined = known.join(base, "id", "inner")
-        change_wins = F.col("changed_at") > F.col("updated_at")
-        winners = joined.select(
-            "id", "order_id", "customer", "goods",
-            *[F.when(change_wins, F.col(f"_state.{c}")).otherwise(F.col(c)).alias(c) for c in STATE_COLUMNS],
-            F.when(change_wins, F.col("changed_at")).otherwise(F.col("updated_at")).alias("updated_at"))
-        upsert_by_key(winners, table, ["id"])
+        rows = batch.withColumn("_bucket", bucket_of(["id"])).persist()
+        try:
+            # at most BUCKETS values
+            touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
+            current = (spark.read.parquet(table).where(F.col("_bucket").isin(touched)).drop("_bucket")
+                       .withColumn("_known", F.lit(True)))
+            joined = rows.drop("_bucket").join(current, "id", "left")
+            (joined.where(F.col("_known").isNull()).select("id", "changed_at", "_state.*")
+             .withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+             .parquet(side))
+            winners = joined.where(F.col("_known") & (F.col("changed_at") > F.col("updated_at"))).select(
+                "id", "order_id", "customer", "goods", *[F.col(f"_state.{c}").alias(c) for c in STATE_COLUMNS],
+                F.col("changed_at").alias("updated_at"))
+            upsert_by_key(winners, table, ["id"])
+        finally:
+            rows.unpersist()
 
     _run(latest, f"{store}/_progress/order_line_changes", apply)
     return read_current(spark, table).select(*CURRENT_LINE_COLUMNS)
