@@ -102,18 +102,22 @@ class OrderMartPlan:
         aggs += [F.collect_set(F.when(surv, F.col(src))).alias(f"set_{dst}") for src, dst in BASKET_ATTRS]
         return self.lines.groupBy("customer", "order_date", "ship_date").agg(*aggs)
 
-    @cached_property
-    def day_counts(self) -> DataFrame:
-        """Distinct valid order days per customer, before the date cut-off and goods join."""
-        return self.cells.groupBy("customer").agg(
-            F.count_distinct("order_date").cast("long").alias("max_order_rank"))
-
     @cached_property
     def ranked_cells(self) -> DataFrame:
-        """Surviving cells with order-day rank, running first-ship anchor and last order day."""
-        by_day = Window.partitionBy("customer").orderBy("order_date")
+        """Surviving cells with order-day rank, running first-ship anchor and last order day.
+
+        Before the non-surviving cells are dropped, every cell learns whether
+        its customer lost an order day (a valid day whose lines all fall
+        after the date cut-off or name unknown SKUs); the latest basket needs
+        it. Both windows share the customer partitioning, so this costs no
+        shuffle and no second scan of the lines.
+        """
+        same_day = Window.partitionBy("customer", "order_date")
         whole = Window.partitionBy("customer")
-        return self.cells.where(F.col("surv")).select(
+        by_day = Window.partitionBy("customer").orderBy("order_date")
+        marked = self.cells.withColumn("_day_survives", F.max("surv").over(same_day))
+        marked = marked.withColumn("lost_order_day", F.max(~F.col("_day_survives")).over(whole))
+        return marked.where(F.col("surv")).select(
             "*",
             F.dense_rank().over(by_day).cast("long").alias("order_rank"),
             # default frame: all cells ordered on or before this cell's day, peers included
@@ -240,7 +244,7 @@ def _baskets(p: OrderMartPlan) -> tuple[list[Column], Outputs]:
         "latest": F.col("order_date") == F.col("last_order_day"),
         "all": F.lit(True),
     }
-    aggs, outs = [F.max("order_rank").alias("_surviving_days")], []
+    aggs, outs = [F.max("lost_order_day").alias("_lost_order_day")], []
     for _, dst in BASKET_ATTRS:
         for w in BASKET_WINDOWS:
             name = f"{w}_{dst}"
@@ -248,7 +252,7 @@ def _baskets(p: OrderMartPlan) -> tuple[list[Column], Outputs]:
             listed = E.sorted_list(F.col(f"_{name}"))
             if w == "latest":
                 # the last surviving day has rank max_order_rank only if no order day was lost
-                listed = F.when(F.col("_surviving_days") == F.col("max_order_rank"), listed)
+                listed = F.when(~F.col("_lost_order_day"), listed)
             outs.append((name, listed))
     return aggs, outs
 
@@ -308,9 +312,8 @@ def snapshot_stamp(df: DataFrame, as_of: dt.date) -> DataFrame:
 def customer_measures(plan: OrderMartPlan, families: list[str], layout: list[str] | None = None) -> DataFrame:
     """Measures of the chosen families, one row per buyer with a surviving line.
 
-    Only the pieces the families need are joined in: day counts for the
-    latest baskets, order-level flags for distinct-order counts, and the
-    month's first-subscription revenue.
+    Only the pieces the families need are joined in: order-level flags for
+    distinct-order counts and the month's first-subscription revenue.
     """
     aggs: list[Column] = []
     outs: dict[str, Column] = {}
@@ -320,8 +323,6 @@ def customer_measures(plan: OrderMartPlan, families: list[str], layout: list[str
         outs.update(o)
     per = plan.ranked_cells.groupBy("customer").agg(*(aggs or [F.count(F.lit(1)).alias("_cells")]))
     per = per.join(plan.copies.withColumnRenamed("copies", "k"), "customer", "inner")
-    if "baskets" in families:
-        per = per.join(plan.day_counts, "customer", "inner")
     if "month_revenue" in families:
         per = per.join(plan.first_regular_revenue, "customer", "left")
     if "month_revenue" in families or "order_counts" in families:
