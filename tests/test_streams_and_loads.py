@@ -76,3 +76,21 @@ def test_change_stream_is_independent_of_arrival_order(spark, root, scratch):
         pq.write_table(changes.slice(start, step), f"{export}/order_line_changes-{i}.parquet")
         out = ST.order_line_changes_stream(spark, export, f"{scratch}/s")
     assert canonical(out.collect()) == merged
+
+
+def test_backfill_resumes_without_rewriting_finished_months(spark, root, scratch):
+    import datetime as dt
+    import glob
+
+    from tsumiki.plans import refresh as R
+    from tsumiki.sources.tables import scan_sources
+
+    src = scan_sources(spark, root)
+    table = f"{scratch}/order_mart_monthly"
+    R.monthly_mart_backfill(spark, src, dt.date(2021, 1, 1), dt.date(2021, 2, 1), scratch)
+    before = {m: sorted(glob.glob(f"{table}/as_of={m}/*.parquet")) for m in ("2021-01-31", "2021-02-28")}
+    out = R.monthly_mart_backfill(spark, src, dt.date(2021, 1, 1), dt.date(2021, 3, 1), scratch)
+    after = {m: sorted(glob.glob(f"{table}/as_of={m}/*.parquet")) for m in ("2021-01-31", "2021-02-28")}
+    assert before == after and all(before.values())
+    assert {r["as_of"] for r in out.select("as_of").distinct().collect()} == {
+        dt.date(2021, 1, 31), dt.date(2021, 2, 28), dt.date(2021, 3, 31)}
