@@ -94,3 +94,26 @@ def test_backfill_resumes_without_rewriting_finished_months(spark, root, scratch
     assert before == after and all(before.values())
     assert {r["as_of"] for r in out.select("as_of").distinct().collect()} == {
         dt.date(2021, 1, 31), dt.date(2021, 2, 28), dt.date(2021, 3, 31)}
+
+
+def test_refresh_restart_finishes_only_the_missing_snapshot(spark, root, scratch):
+    import datetime as dt
+    import glob
+
+    from tsumiki.operators.coupons import COUPON_MART_COLUMNS, customer_coupon_mart
+    from tsumiki.plans import refresh as R
+    from tsumiki.sources import snapshots as SNAP
+    from tsumiki.sources.tables import scan_sources
+
+    src = scan_sources(spark, root)
+    as_of = dt.date(2021, 6, 15)
+    # a run that stopped after committing the coupon mart only
+    SNAP.write_snapshot(customer_coupon_mart(src.customers, src.coupons, as_of).select(*COUPON_MART_COLUMNS),
+                        f"{scratch}/customer_coupon_mart", as_of)
+    coupon_files = sorted(glob.glob(f"{scratch}/customer_coupon_mart/as_of=2021-06-15/*.parquet"))
+    assert not SNAP.snapshot_exists(spark, f"{scratch}/customer_order_mart", as_of)
+    counts = {r["mart"]: r["row_count"] for r in R.daily_mart_refresh(spark, src, as_of, scratch).collect()}
+    assert sorted(glob.glob(f"{scratch}/customer_coupon_mart/as_of=2021-06-15/*.parquet")) == coupon_files
+    assert counts["customer_coupon_mart"] == src.customers.count()
+    assert counts["customer_order_mart"] == SNAP.read_snapshot(spark, f"{scratch}/customer_order_mart", as_of).count() > 0
+    assert spark.read.parquet(f"{scratch}/_runs").count() == 2
