@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tsumiki.llm import bpe
 from tsumiki.llm.near_duplicates import near_duplicates
 
 
@@ -14,3 +16,12 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the size of its two-word shingle set and its near-duplicate component."""
     return near_duplicates(_table(spark, root, "documents"), shingle=2)
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token count, with digests of its token ids and of the bytes decoded from them."""
+    encoded = bpe.decode(bpe.encode(_table(spark, root, "documents").select("doc_id", "text")))
+    return encoded.select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"))

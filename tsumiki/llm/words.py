@@ -21,6 +21,9 @@ PIECE_BYTES = 1 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Also takes ASCII punctuation as a gap between words.
+SPACE_OR_PUNCTUATION = _IS_SPACE.copy()
+SPACE_OR_PUNCTUATION[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_VALUE = _RANDOM.integers(1, 2**64 - 1, 256, dtype=np.uint64)
 _FOLDED_VALUE = _BYTE_VALUE.copy()
@@ -72,10 +75,10 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text",
             at = end
 
 
-def words(column: pa.Array, fold_case: bool = True) -> Words:
-    """All words of the column's rows, in order; ``fold_case`` reads A-Z as a-z."""
+def words(column: pa.Array, fold_case: bool = True, gaps: np.ndarray = _IS_SPACE) -> Words:
+    """All words of the column's rows, in order; ``fold_case`` reads A-Z as a-z, ``gaps`` marks the bytes between words."""
     data, offsets = utf8(column)
-    space = _IS_SPACE[data]
+    space = gaps[data]
     inner = offsets[1:-1][offsets[1:-1] < len(data)]
     value = _FOLDED_VALUE if fold_case else _BYTE_VALUE
     starts, ends, keys = [], [], []
