@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from tsumiki.llm.words import small_batches
 #: How the public GPT-2 style rank files cut text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces of text whose tokens, and token pairs whose fit, a worker keeps: some 100 MB.
-KEPT_PIECES, KEPT_PIECE_CHARS, KEPT_PAIRS = 300_000, 64, 500_000
+KEPT_PIECES, KEPT_PIECE_CHARS, KEPT_PAIRS = 200_000, 64, 300_000
 
 
 def default_ranks(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
@@ -38,15 +40,20 @@ def default_ranks(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def parse_ranks(rank_lines: bytes) -> dict[bytes, int]:
+    """Ids by token bytes, from lines of a base64 token and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
+
+
 class Vocabulary:
     """The tokens of a rank file: bytes of each id, id of each byte string, and which pairs may stand together."""
 
     def __init__(self, rank_lines: bytes):
-        self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
+        self.ids = parse_ranks(rank_lines)
         self.tokens = {rank: token for token, rank in self.ids.items()}
         self.longest = max(map(len, self.ids))
         self._halves = {rank: self._last_merge(token) for token, rank in self.ids.items() if len(token) > 1}
-        self._fits: dict[tuple[int, int], bool] = {}
+        self.known_pairs: dict[int, bool] = {}
 
     def _last_merge(self, token: bytes) -> tuple[int, int]:
         """The two tokens whose merge forms ``token``: what merging with earlier ranks only leaves."""
@@ -62,11 +69,12 @@ class Vocabulary:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether ``right`` may follow ``left``: no merge across their border comes before those that form them."""
-        known = self._fits.get((left, right))
+        pair = left << 32 | right
+        known = self.known_pairs.get(pair)
         if known is None:
-            if len(self._fits) >= KEPT_PAIRS:
-                self._fits.clear()
-            known = self._fits[left, right] = self._border_holds(left, right)
+            if len(self.known_pairs) >= KEPT_PAIRS:
+                self.known_pairs.clear()
+            known = self.known_pairs[pair] = self._border_holds(left, right)
         return known
 
     def _border_holds(self, left: int, right: int) -> bool:
@@ -94,21 +102,37 @@ class PrefixEncoding:
         self.vocabulary, self.data, self._last = vocabulary, b"", [-1]
         self.append(data)
 
-    def _token_at(self, end: int) -> int:
-        """The last token of the encoding of the first ``end`` bytes."""
-        v, last = self.vocabulary, self._last
-        for start in range(max(0, end - v.longest), end):
-            token = v.ids.get(self.data[start:end])
-            if token is not None and (start == 0 or v.fits(last[start], token)):
-                return token
-        raise ValueError("the vocabulary lacks a single byte")
-
     def append(self, data: bytes) -> None:
         """Add bytes at the end; the table so far stays as it is."""
         begin = len(self.data)
         self.data += data
-        for end in range(begin + 1, len(self.data) + 1):
-            self._last.append(self._token_at(end))
+        self._last += [-1] * len(data)
+        self._fill(begin + 1, len(self.data) + 1)
+
+    def become(self, data: bytes) -> None:
+        """Hold ``data`` instead; the prefixes it shares with the old bytes stay as they are."""
+        shared, most = 0, min(len(data), len(self.data))
+        while shared < most and data[shared] == self.data[shared]:
+            shared += 1
+        self.data = data[:shared]
+        del self._last[shared + 1:]
+        self.append(data[shared:])
+
+    def _fill(self, begin: int, stop: int) -> None:
+        """Find the last token of the encoding of each prefix from ``begin`` to ``stop - 1`` bytes."""
+        data, last, vocabulary = self.data, self._last, self.vocabulary
+        id_of, fits, known, longest = vocabulary.ids.get, vocabulary.fits, vocabulary.known_pairs.get, vocabulary.longest
+        for end in range(begin, stop):
+            for start in range(end - longest if end > longest else 0, end):
+                token = id_of(data[start:end])
+                if token is None:
+                    continue
+                if start == 0:
+                    break
+                fit = known(last[start] << 32 | token)
+                if fits(last[start], token) if fit is None else fit:
+                    break
+            last[end] = token
 
     def replace(self, start: int, stop: int, data: bytes) -> int:
         """Put ``data`` in place of the bytes from ``start`` to ``stop``; returns how many prefixes were computed."""
@@ -121,10 +145,10 @@ class PrefixEncoding:
             if agreed > self.vocabulary.longest:
                 self._last.extend(rest[end - start - len(data) - 1:])
                 return end - start - 1
-            token = self._token_at(end)
+            self._last.append(-1)
+            self._fill(end, end + 1)
             old = end - grown - stop - 1
-            agreed = agreed + 1 if old >= 0 and rest[old] == token else 0
-            self._last.append(token)
+            agreed = agreed + 1 if old >= 0 and rest[old] == self._last[end] else 0
         return len(self.data) - start
 
     def tokens(self, length: int | None = None) -> list[int]:
@@ -137,30 +161,31 @@ class PrefixEncoding:
 
 
 class TextEncoder:
-    """Encodes texts piece by piece and keeps the tokens of short pieces it has seen."""
+    """Encodes texts piece by piece; tokens of short pieces are kept for later texts."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
-        self.vocabulary, self._pieces, self._kept = vocabulary, regex.compile(pattern).findall, {}
-
-    def encode(self, text: str) -> list[int]:
-        kept, out = self._kept, []
-        for piece in self._pieces(text):
-            tokens = kept.get(piece)
-            if tokens is None:
-                tokens = self._encode_piece(piece)
-            out += tokens
-        return out
-
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        data = piece.encode()
-        whole = self.vocabulary.ids.get(data)
-        tokens = (whole,) if whole is not None else tuple(PrefixEncoding(self.vocabulary, data).tokens())
-        if len(piece) <= KEPT_PIECE_CHARS:
-            if len(self._kept) >= KEPT_PIECES:
-                self._kept.clear()
-            self._kept[piece] = tokens
+        self.vocabulary, self._split, self._kept = vocabulary, regex.compile(pattern).findall, {}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        pieces = [self._split(text) for text in texts]
+        if len(self._kept) > KEPT_PIECES:
+            self._kept.clear()
+        self._learn(set().union(*pieces).difference(self._kept))
+        tokens = [np.frombuffer(b"".join(map(self._kept.__getitem__, p)), np.int32) for p in pieces]
+        for piece in self._long:
+            del self._kept[piece]
         return tokens
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces in byte order, in which neighbours share most of their prefixes."""
+        table, self._long = PrefixEncoding(self.vocabulary), []
+        for data in sorted(map(str.encode, pieces)):
+            table.become(data)
+            piece = data.decode()
+            self._kept[piece] = array("i", table.tokens()).tobytes()
+            if len(piece) > KEPT_PIECE_CHARS:
+                self._long.append(piece)
+
 
 @lru_cache(maxsize=2)
 def _encoder(ranks: bytes, pattern: str) -> TextEncoder:
@@ -168,6 +193,16 @@ def _encoder(ranks: bytes, pattern: str) -> TextEncoder:
     return TextEncoder(Vocabulary(ranks), pattern)
 
 
+@lru_cache(maxsize=2)
+def _byte_strings(ranks: bytes) -> np.ndarray:
+    """The bytes of every token, by id."""
+    ids = parse_ranks(ranks)
+    out = np.empty(max(ids.values()) + 1, object)
+    for token, rank in ids.items():
+        out[rank] = token
+    return out
+
+
 def encode(docs: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN, text: str = "text",
            tokens: str = "tokens") -> DataFrame:
     """``docs`` with the column ``tokens`` (array<int>) in place of ``text``.
@@ -178,14 +213,14 @@ def encode(docs: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT_
     file (under 1 MB) is read once and sent to the executors.
     """
     spark = docs.sparkSession
-    ranks = _read_ranks(spark, ranks_path or default_ranks())
+    ranks = read_ranks(spark, ranks_path or default_ranks())
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, tokens)]
     packed = docs.select(F.struct(*others, F.lit(0).alias("_")).alias("row"), F.col(text).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value, pattern)
-        for batch in small_batches(batches, most=2 << 20):
-            encoded = [np.array(encoder.encode(t or ""), np.int32) for t in batch.column("text").to_pylist()]
+        for batch in small_batches(batches, most=3 << 20):
+            encoded = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
             ends = np.cumsum([0, *map(len, encoded)])
             values = pa.array(np.concatenate(encoded), pa.int32())
             yield pa.RecordBatch.from_arrays(
@@ -201,16 +236,17 @@ def decode(encoded: DataFrame, ranks_path: str | None = None, tokens: str = "tok
 
     An empty or null array gives empty bytes, a null or unknown token an error.
     """
-    ranks = _read_ranks(encoded.sparkSession, ranks_path or default_ranks())
+    ranks = read_ranks(encoded.sparkSession, ranks_path or default_ranks())
 
     @F.pandas_udf("binary")
     def join(column):
-        byte_strings = _encoder(ranks.value, SPLIT_PATTERN).vocabulary.tokens
-        return column.map(lambda ids: b"".join([byte_strings[i] for i in ids.tolist()]) if ids is not None else b"")
+        byte_strings = _byte_strings(ranks.value)
+        return column.map(lambda ids: b"".join(byte_strings[ids].tolist()) if ids is not None else b"")
 
     return encoded.withColumn(data, join(F.col(tokens)))
 
 
-def _read_ranks(spark: SparkSession, path: str):
+def read_ranks(spark: SparkSession, path: str) -> Broadcast:
+    """The rank file's bytes (under 1 MB), sent to the executors."""
     with open(path, "rb") as file:
         return spark.sparkContext.broadcast(file.read())
