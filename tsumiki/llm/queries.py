@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tsumiki.llm import bpe
+from tsumiki.llm import bpe, lengths, ring
+from tsumiki.llm.decontamination import contaminated
 from tsumiki.llm.near_duplicates import near_duplicates
+from tsumiki.llm.quality_model import score_quality
+from tsumiki.llm.quality_rules import judge
+from tsumiki.llm.sentence_spans import remove_repeated_spans
+
+#: Shards that the corpus is stored in.
+SHARDS = 24
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,3 +32,44 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the passages cut that an earlier document or place holds already."""
+    return remove_repeated_spans(_table(spark, root, "documents"))
+
+
+def context_limit_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Document and token totals for every encoded length taken as the context limit."""
+    return lengths.context_limits(lengths.length_histogram(_table(spark, root, "documents")))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The shard and slot of every document; shards differ by one document at most."""
+    placed = ring.assign_shards(_table(spark, root, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    found = contaminated(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select("doc_id", "item_id", "coverage", "consistency")
+
+
+def rule_checked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's rule measures, and whether the quality rules keep it."""
+    judged = judge(_table(spark, root, "documents"), _table(spark, root, "labels"))
+    measures = [F.col(f"measures.{c}") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return judged.select("doc_id", *measures, "base_failed", "kept")
+
+
+def _fold(folds: int):
+    """The document's fold for held-out checks, from its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of good quality, learned from the labels outside fold 0 of 5."""
+    scored = score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"), _fold(5) == 0)
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
