@@ -26,10 +26,8 @@ CUTOFFS = [0.5, 0.4, 0.3, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03]
 #: Most strata whose cutoffs are broadcast; with more, they are joined by a shuffle.
 BROADCAST_STRATA = 10_000
 
-_GAP = r"[\x20\x09-\x0D]+"
-_GAP_CHARACTERS = " \t\n\x0b\x0c\r"
-_SYMBOLS = "#*$%&|<>"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_GAP, _WORD = r"[\x20\x09-\x0D]+", r"[^\x20\x09-\x0D]"
+_SYMBOLS, _CAPITALS = r"[#*$%&|<>]", "[A-Z]"
 _WINDOW = 5
 
 
@@ -38,23 +36,19 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _count_of(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
-
-
 def _repeated_words(words: Column) -> Column:
     """Words inside a window of five that the text holds twice or more."""
     def covered(windows: Column) -> Column:
         # equal windows are neighbours once sorted by key; places come out as the first word of each
-        ordered = F.array_sort(F.transform(windows, lambda key, at: F.struct(key.alias("key"), at.alias("at"))))
-        places = _let(ordered, lambda o: F.array_sort(F.transform(
+        ordered = F.sort_array(F.transform(windows, lambda key, at: F.struct(key.alias("key"), at.alias("at"))))
+        places = _let(ordered, lambda o: F.sort_array(F.transform(
             F.filter(F.transform(o, lambda x, i: F.struct(
                 x["at"].alias("at"), (F.get(o, i - 1)["key"].eqNullSafe(x["key"]) | F.get(o, i + 1)["key"].eqNullSafe(x["key"])).alias("twice"))),
                 lambda x: x["twice"]), lambda x: x["at"])))
         return F.aggregate(places, F.struct(F.lit(0).alias("n"), F.lit(-_WINDOW).alias("last")), lambda acc, at: F.struct(
             (acc["n"] + F.least(F.lit(_WINDOW), at - acc["last"])).alias("n"), at.alias("last")), lambda acc: acc["n"])
 
-    keys = _let(words, lambda w: F.when(F.size(w) >= _WINDOW, F.transform(
+    keys = _let(F.transform(words, lambda word: F.xxhash64(word)), lambda w: F.when(F.size(w) >= _WINDOW, F.transform(
         F.sequence(F.lit(0), F.size(w) - _WINDOW), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(_WINDOW)]))))
     return F.coalesce(_let(keys, lambda k: F.when(F.size(F.array_distinct(k)) < F.size(k), covered(k))), F.lit(0))
 
@@ -68,14 +62,15 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     words = F.array_remove(F.split(body, _GAP), "")
-    lines = F.filter(F.split(body, "\n"), lambda line: F.length(F.translate(line, _GAP_CHARACTERS, "")) > 0)
-    counted = _let(words, lambda w: F.struct(F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words")))
+    lines = F.filter(F.split(body, "\n"), lambda line: F.rlike(line, F.lit(_WORD)))
+    counted = _let(words, lambda w: F.struct(
+        F.size(w).alias("n_words"), F.length(F.array_join(w, "")).alias("word_chars"), _repeated_words(w).alias("n_repeat_words")))
     of_lines = _let(lines, lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "measures")]
     first = docs.select(*rest, counted.alias("_w"), of_lines.alias("_l"),
-                        F.length(F.translate(body, _GAP_CHARACTERS, "")).alias("_c"), _count_of(body, _SYMBOLS).alias("_s"),
-                        _count_of(body, _CAPITALS).alias("_u"), _count_of(body, "!").alias("_e"))
-    fields = {"n_words": "_w.n_words", "word_chars": "_c", "n_symbols": "_s", "n_dup_lines": "_l.n_dup_lines",
+                        F.regexp_count(body, F.lit(_SYMBOLS)).alias("_s"), F.regexp_count(body, F.lit(_CAPITALS)).alias("_u"),
+                        F.regexp_count(body, F.lit("!")).alias("_e"))
+    fields = {"n_words": "_w.n_words", "word_chars": "_w.word_chars", "n_symbols": "_s", "n_dup_lines": "_l.n_dup_lines",
               "n_repeat_words": "_w.n_repeat_words", "n_lines": "_l.n_lines", "n_capitals": "_u", "n_exclamations": "_e"}
     return first.select(*rest, F.struct(*[F.col(c).cast("long").alias(n) for n, c in fields.items()]).alias("measures"))
 
