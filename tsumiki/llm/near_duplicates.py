@@ -46,7 +46,7 @@ _SKETCH = "doc_id long, text_key long, n_shingles long, set_key binary, coordina
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept.
+    """One row per document: doc_id, text_key (``xxhash64`` of the text), n_shingles, component_id and kept.
 
     Documents are linked if ``100 * intersection >= percent * union`` holds for
     their shingle sets; ``component_id`` is the smallest id reachable over
@@ -78,9 +78,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     smallest = named.groupBy("class_key").agg(F.min("set_id").alias("component_id"))
     # stored, so that both inputs of the next join are plain exchanges, whose large partitions Spark can split
     of_set = named.join(smallest, "class_key").select("set_key", "component_id").checkpoint()
-    linked = sketches.where("n_shingles > 0").select("doc_id", "n_shingles", "set_key").join(of_set, "set_key")
-    alone = sketches.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return linked.select("doc_id", "n_shingles", "component_id").unionByName(alone).withColumn(
+    linked = sketches.where("n_shingles > 0").select("doc_id", "text_key", "n_shingles", "set_key").join(of_set, "set_key")
+    alone = sketches.where("n_shingles = 0").select("doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"))
+    return linked.select("doc_id", "text_key", "n_shingles", "component_id").unionByName(alone).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsumiki.llm import bpe, lengths, ring
+from tsumiki.llm.class_model import score_texts
 from tsumiki.llm.decontamination import contaminated
 from tsumiki.llm.near_duplicates import near_duplicates
 from tsumiki.llm.quality_model import score_quality
@@ -22,7 +23,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the size of its two-word shingle set and its near-duplicate component."""
-    return near_duplicates(_table(spark, root, "documents"), shingle=2)
+    return near_duplicates(_table(spark, root, "documents"), shingle=2).drop("text_key")
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -73,3 +74,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability of good quality, learned from the labels outside fold 0 of 5."""
     scored = score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"), _fold(5) == 0)
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability, learned from the documents outside fold 2 of 7."""
+    return score_texts(_table(spark, root, "documents"), _fold(7) == 2)
