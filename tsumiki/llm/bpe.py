@@ -176,6 +176,11 @@ class TextEncoder:
             del self._kept[piece]
         return tokens
 
+    def forget(self) -> None:
+        """Free what was kept, for a worker that may idle or do other work next."""
+        self._kept.clear()
+        self.vocabulary.known_pairs.clear()
+
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces in byte order, in which neighbours share most of their prefixes."""
         table, self._long = PrefixEncoding(self.vocabulary), []
@@ -225,6 +230,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT_
             values = pa.array(np.concatenate(encoded), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["row", "tokens"])
+        encoder.forget()
 
     schema = packed.select("row", F.array().cast("array<int>").alias("tokens")).schema
     return packed.mapInArrow(run, schema).select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in (text, tokens)],
