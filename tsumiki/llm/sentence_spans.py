@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tsumiki.llm.words import Words, mix, small_batches, utf8, words
 
 #: Sentences in a span, and the fewest words that make a span worth removing.
-SPAN, SPAN_WORDS = 2, 16
+SPAN, SPAN_WORDS = 2, 12
 
 _ENDS_SENTENCE = np.zeros(256, bool)
 _ENDS_SENTENCE[list(b".!?")] = True
@@ -84,7 +84,8 @@ def _spans(batches: Iterator[pa.RecordBatch], span: int, span_words: int) -> Ite
         if len(start) < span:
             continue
         end = np.append(start[1:], len(found.key))
-        sentence = mix(np.add.reduceat(mix(found.key + np.arange(len(found.key), dtype=np.uint64) - np.repeat(start, end - start).astype(np.uint64)), start))
+        place = (np.arange(len(found.key)) - np.repeat(start, end - start)).astype(np.uint64)  # of each word in its sentence
+        sentence = mix(np.add.reduceat(mix(found.key + place), start))
         row = np.searchsorted(found.row_start, start, "right") - 1
         count = len(start) - span + 1
         key = np.zeros(count, np.uint64)
