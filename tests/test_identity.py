@@ -52,3 +52,11 @@ def test_identity_groups_match_union_find(spark):
     got = {r["customer"]: (r["person_id"], r["group_size"]) for r in customer_identity_resolution(df).collect()}
     assert got == union_find(ROWS)
     assert got["c09"] == ("c03", 3) and got["c20"] == ("c01", 3) and got[" c05"] == (" c05", 1)
+
+
+def test_a_long_chain_is_one_person(spark):
+    # made-up codes, each sharing a uuid with the one before and a messenger id with the one after
+    rows = [dict(customer=f"c{k:04}", guid=f"g{k // 2}", line_id=f"L{(k + 1) // 2}", point=0, registered_at=ts("2020-01-01 00:00"))
+            for k in range(1000)]
+    got = customer_identity_resolution(frame(spark, CUSTOMERS, rows)).collect()
+    assert {(r["person_id"], r["group_size"]) for r in got} == {("c0000", 1000)}

@@ -48,9 +48,53 @@ def test_load_fails_on_a_changed_export(spark, root, scratch):
         read_table(spark, changed, "customers")
 
 
+def test_load_checks_every_file_of_an_export(spark, root, scratch):
+    t = pq.read_table(f"{root}/customers.parquet")
+    for kind, other in (("lacks", t.drop(["point"])), ("type", t.set_column(t.column_names.index("point"), "point", t["point"].cast("int32")))):
+        folder = f"{scratch}/{kind}/customers.parquet"
+        os.makedirs(folder)
+        pq.write_table(t, f"{folder}/part-0.parquet")
+        pq.write_table(other, f"{folder}/part-1.parquet")
+        with pytest.raises(SchemaMismatch, match=r"\['[^',]*part-1"):
+            LD.load_keyed_table(spark, f"{scratch}/{kind}", "customers", "customer", f"{scratch}/out-{kind}")
+
+
+def test_streams_read_exports_stored_as_folders(spark, root, scratch):
+    t = pq.read_table(f"{root}/coupons.parquet")
+    os.makedirs(f"{scratch}/in/coupons.parquet")
+    for i, start in enumerate(range(0, t.num_rows, t.num_rows // 2 + 1)):
+        pq.write_table(t.slice(start, t.num_rows // 2 + 1), f"{scratch}/in/coupons.parquet/part-{i}.parquet")
+    folder = canonical(ST.coupon_issue_stream(spark, f"{scratch}/in", f"{scratch}/a").collect())
+    assert folder == canonical(ST.coupon_issue_stream(spark, root, f"{scratch}/b").collect()) != []
+
+
+def test_change_stream_completes_a_base_load_that_stopped(spark, root, scratch):
+    whole = canonical(ST.order_line_changes_stream(spark, root, f"{scratch}/whole").collect())
+    # what a stop leaves: some buckets of the base table, and no mark that it is complete
+    part = f"{scratch}/part/order_lines_current"
+    os.makedirs(part)
+    for bucket in sorted(os.listdir(f"{scratch}/whole/order_lines_current"))[:20]:
+        if bucket.startswith("_bucket"):
+            shutil.copytree(f"{scratch}/whole/order_lines_current/{bucket}", f"{part}/{bucket}")
+    assert canonical(ST.order_line_changes_stream(spark, root, f"{scratch}/part").collect()) == whole
+    unknown = spark.read.parquet(f"{scratch}/part/order_line_changes_unknown_ids")
+    assert "received_at" in unknown.columns and unknown.count() > 0
+
+
+def test_an_empty_snapshot_counts_and_replaces(spark, scratch):
+    import datetime as dt
+
+    from tsumiki.sources import snapshots as SNAP
+
+    day, rows = dt.date(2021, 1, 1), spark.range(3)
+    SNAP.write_snapshot(rows, f"{scratch}/m", day)
+    SNAP.write_snapshot(rows.where("id < 0"), f"{scratch}/m", day)
+    assert SNAP.snapshot_exists(spark, f"{scratch}/m", day) and SNAP.read_snapshot(spark, f"{scratch}/m", day).count() == 0
+
+
 def test_load_quarantines_rows_without_a_key(spark, root, scratch):
     src = f"{scratch}/src"
-    shutil.copytree(root, src)
+    os.makedirs(src)
     t = pq.read_table(f"{root}/coupons.parquet")
     import pyarrow as pa
     ids = t.column("coupon").to_pylist()

@@ -64,8 +64,8 @@ def association_rules(order_lines: DataFrame, min_orders: int = 3, min_confidenc
                     (conf / (F.col("n_b") / n_baskets)).alias("lift")))
 
 
-def approx_distinct_buyers(order_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct buyers per SKU and shipping month (HyperLogLog++).
+def approx_distinct_buyers(order_lines: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Approximate distinct buyers per SKU and shipping month (HyperLogLog sketches, small for small groups).
 
     Copies of a line carry the same customer, so no de-duplication is needed:
     the sketch itself ignores repeats.
@@ -73,7 +73,7 @@ def approx_distinct_buyers(order_lines: DataFrame, rsd: float = 0.01) -> DataFra
     lines = L.valid_order_lines(order_lines).where(
         F.col("ship_dt").isNotNull() & F.col("goods").isNotNull() & F.col("customer").isNotNull())
     return (lines.groupBy("goods", F.trunc(F.to_date("ship_dt"), "month").alias("ship_month"))
-            .agg(F.approx_count_distinct("customer", rsd).alias("buyers_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer", log2_buckets)).alias("buyers_estimate")))
 
 
 def approx_order_value_quantiles(order_summary: DataFrame, accuracy: int = 10000) -> DataFrame:

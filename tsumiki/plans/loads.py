@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tsumiki.operators.orders import distinct_lines
 from tsumiki.sources import snapshots as SNAP
-from tsumiki.sources.tables import read_table
+from tsumiki.sources.tables import SCHEMAS, check_every_file, read_table
 
 STATE_COLUMNS = ["status", "ship_dt", "cancel_dt", "return_dt"]
 CURRENT_LINE_COLUMNS = ["id", "order_id", "customer", "goods", *STATE_COLUMNS, "updated_at"]
@@ -33,6 +33,7 @@ class LoadReport:
 def load_keyed_table(spark: SparkSession, root: str, name: str, key: str, target: str) -> LoadReport:
     """Schema-checked load of one export into ``target``/``name``, one row per ``key``."""
     raw = read_table(spark, root, name)
+    check_every_file(raw, SCHEMAS[name], name)
     quarantine = raw.where(F.col(key).isNull()).withColumn("reason", F.lit(f"null {key}"))
     clean = raw.where(F.col(key).isNotNull()).dropDuplicates([key])
     SNAP.replace_table(clean, f"{target}/{name}")
@@ -53,6 +54,7 @@ def load_keyed_table(spark: SparkSession, root: str, name: str, key: str, target
 def goods_catalog_load(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Writes the product master unchanged and a report of SKUs listed more than once."""
     goods = read_table(spark, root, "goods_work")
+    check_every_file(goods, SCHEMAS["goods_work"], "goods_work")
     SNAP.replace_table(goods, f"{target}/goods_work")
     counts = goods.groupBy("goods").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     report = goods.select("goods", "category_detail").join(counts, "goods", "inner")

@@ -126,6 +126,36 @@ def check_schema(df: DataFrame, declared: T.StructType, name: str) -> DataFrame:
     return df
 
 
+def check_every_file(df: DataFrame, declared: T.StructType, name: str) -> None:
+    """Fail if any of the export's files lacks a column, has one more, or stores another type.
+
+    Spark takes the schema of one file for all. Here tasks read the footers,
+    so many files are checked at once; the first few that differ are named.
+    """
+    wanted = sorted(_shape(declared))
+
+    def differing(batches):
+        import pyarrow as pa
+        from pyarrow import fs
+        from pyarrow import parquet as pq
+        from pyspark.sql.pandas.types import from_arrow_schema
+
+        for batch in batches:
+            found = []
+            for path in batch.column("path").to_pylist():
+                system, inner = fs.FileSystem.from_uri(path)
+                if sorted(_shape(from_arrow_schema(pq.read_schema(inner, filesystem=system), prefer_timestamp_ntz=True))) != wanted:
+                    found.append(path)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["path"])
+
+    spark, files = df.sparkSession, df.inputFiles()
+    tasks = min(len(files), 4 * spark.sparkContext.defaultParallelism)
+    paths = spark.createDataFrame([(f,) for f in files], "path string").repartition(max(1, tasks))
+    bad = [r["path"] for r in paths.mapInArrow(differing, "path string").limit(5).collect()]
+    if bad:
+        raise SchemaMismatch(f"{name}: files whose columns or types differ from the declaration: {bad}")
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

@@ -11,10 +11,12 @@ rewrites only the buckets it touches, with dynamic partition overwrite, so
 an update is one atomic partition swap per bucket and the table is updated
 in place without rewriting it whole. Update mode hands each batch the full
 new values of the changed keys (not deltas), so replaying a batch after a
-failure writes the same rows again.
+failure writes the same rows again, also where it had written some buckets.
 
 No watermark is set: rows arriving weeks late are still counted. The state
-therefore keeps one entry per key (per day, customer, campaign day or line).
+therefore keeps one entry per key (per day, customer, campaign day or line)
+and lives in RocksDB, on the executors' disks rather than their heaps. The
+change feed needs no state: each batch is compared with the stored lines.
 """
 
 from __future__ import annotations
@@ -33,18 +35,20 @@ from tsumiki.sources.tables import SCHEMAS, read_table
 BUCKETS = 64
 # files per micro-batch, so a large backlog is worked off in bounded batches
 FILES_PER_BATCH = 256
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def export_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """The export ``name`` under ``root`` as a file stream, oldest files first.
 
-    Every file named ``{name}*.parquet`` in the folder belongs to the export,
-    so later deliveries (``order_lines-2021-10-02.parquet``) join the stream.
+    Everything named ``{name}*.parquet`` in the folder belongs to the export,
+    be it a file or a folder of part files, so later deliveries
+    (``order_lines-2021-10-02.parquet``) join the stream.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: list[str]):
@@ -61,20 +65,23 @@ def bucket_of(keys: list[str], buckets: int = BUCKETS):
 
 
 def upsert_by_key(batch: DataFrame, table_path: str, keys: list[str], buckets: int = BUCKETS) -> None:
-    """Replaces the rows of ``keys`` found in ``batch`` and adds new ones (null keys match null)."""
+    """Replaces the rows of ``keys`` found in ``batch`` and adds new ones (null keys match null).
+
+    A folder in which an earlier run stopped before its first commit reads as
+    an empty table.
+    """
     spark = batch.sparkSession
     rows = batch.withColumn("_bucket", bucket_of(keys, buckets)).persist()
     try:
+        merged = rows
         if SNAP.path_exists(spark, table_path):
             # at most ``buckets`` values
             touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
             if not touched:
                 return
-            current = spark.read.parquet(table_path).where(F.col("_bucket").isin(touched))
+            current = spark.read.schema(rows.schema).parquet(table_path).where(F.col("_bucket").isin(touched))
             kept = current.join(rows.select(*keys), _key_match(current, rows, keys), "left_anti")
-            merged = kept.unionByName(rows.select(*current.columns))
-        else:
-            merged = rows
+            merged = kept.unionByName(rows)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(table_path))
     finally:
@@ -86,6 +93,7 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _run(query_df: DataFrame, checkpoint: str, handler) -> None:
+    query_df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     q = (query_df.writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint)
          .foreachBatch(handler)
@@ -133,45 +141,39 @@ def coupon_issue_stream(spark: SparkSession, root: str, store: str) -> DataFrame
 def order_line_changes_stream(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Applies the status change feed to the current order-line table as a stream.
 
-    The table starts as the line export (one row per id), written once. The
-    stream keeps, per id, the latest change seen so far; each batch reads
-    only the hash buckets of the current table that its ids fall in, and a
-    change replaces a line's status fields when it is strictly later than
-    the line's current time (on a tie the line keeps its values). The
-    current time only grows, so the result does not depend on arrival order,
-    and a replayed batch writes the same rows. Changes for ids absent from
-    the table are written to a side table, one partition per batch.
+    The table starts as the line export (one row per id); a marker is set once
+    it is complete, and until then a restart writes it again. Each batch takes
+    the latest change per id and reads only the hash buckets of the table that
+    its ids fall in. A change replaces a line's status fields when it is
+    strictly later than the line's current time (on a tie the line keeps its
+    values). That time only grows, so the result does not depend on arrival
+    order, and a replayed batch writes the same rows. Feed rows for ids absent
+    from the table go to a side table as they came, one partition per batch.
     """
     table = f"{store}/order_lines_current"
     side = f"{store}/order_line_changes_unknown_ids"
-    if not SNAP.path_exists(spark, table):
+    if not SNAP.is_marked(spark, table):
         base = distinct_lines(read_table(spark, root, "order_lines"),
                               ["order_id", "customer", "goods", *STATE_COLUMNS, "updated_at"])
         upsert_by_key(base.select(*CURRENT_LINE_COLUMNS), table, ["id"])
-
-    changes = export_stream(spark, root, "order_line_changes")
-    latest = (changes.groupBy("id")
-              .agg(F.max_by(F.struct(*STATE_COLUMNS), "changed_at").alias("_state"),
-                   F.max("changed_at").alias("changed_at")))
+        SNAP.mark(spark, table)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_bucket", bucket_of(["id"])).persist()
         try:
             # at most BUCKETS values
             touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
-            current = (spark.read.parquet(table).where(F.col("_bucket").isin(touched)).drop("_bucket")
-                       .withColumn("_known", F.lit(True)))
-            joined = rows.drop("_bucket").join(current, "id", "left")
-            (joined.where(F.col("_known").isNull()).select("id", "changed_at", "_state.*")
-             .withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-             .parquet(side))
-            winners = joined.where(F.col("_known") & (F.col("changed_at") > F.col("updated_at"))).select(
+            current = spark.read.parquet(table).where(F.col("_bucket").isin(touched)).drop("_bucket")
+            (rows.drop("_bucket").join(current.select("id"), "id", "left_anti").withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(side))
+            latest = rows.groupBy("id").agg(F.max_by(F.struct(*STATE_COLUMNS), "changed_at").alias("_state"),
+                                            F.max("changed_at").alias("changed_at"))
+            winners = latest.join(current, "id").where(F.col("changed_at") > F.col("updated_at")).select(
                 "id", "order_id", "customer", "goods", *[F.col(f"_state.{c}").alias(c) for c in STATE_COLUMNS],
                 F.col("changed_at").alias("updated_at"))
             upsert_by_key(winners, table, ["id"])
         finally:
             rows.unpersist()
 
-    _run(latest, f"{store}/_progress/order_line_changes", apply)
+    _run(export_stream(spark, root, "order_line_changes"), f"{store}/_progress/order_line_changes", apply)
     return read_current(spark, table).select(*CURRENT_LINE_COLUMNS)
