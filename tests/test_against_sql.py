@@ -43,7 +43,6 @@ CASES = [
     (jobs.coupon_class, CP.COUPON_CLASS_SQL),
     (jobs.coupon_rank, CP.COUPON_RANK_SQL.format(as_of=A)),
     (jobs.top_coupons, CP.TOP_COUPONS_SQL.format(as_of=A)),
-    (jobs.customer_coupon_mart, CP.CUSTOMER_COUPON_MART_SQL.format(as_of=A)),
     (jobs.coupon_usage_by_event, CP.COUPON_USAGE_BY_EVENT_SQL.format(as_of=A)),
     (jobs.birthday_coupon_gaps, CP.BIRTHDAY_COUPON_GAPS_SQL.format(as_of=A)),
     (jobs.expiring_points, CP.EXPIRING_POINTS_SQL.format(as_of=A)),

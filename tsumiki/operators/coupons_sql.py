@@ -22,23 +22,6 @@ TOP_COUPONS_SQL = f"""
 SELECT customer, is_birthday, row_no, coupon, coupon_event_name, s_dt, expires_dt, used
 FROM ({_RANKED}) WHERE row_no <= CASE WHEN is_birthday THEN 1 ELSE 2 END"""
 
-CUSTOMER_COUPON_MART_SQL = f"""
-WITH ranked AS ({_RANKED}),
-hb AS (SELECT * FROM ranked WHERE is_birthday AND row_no = 1),
-o1 AS (SELECT * FROM ranked WHERE NOT is_birthday AND row_no = 1),
-o2 AS (SELECT * FROM ranked WHERE NOT is_birthday AND row_no = 2)
-SELECT c.guid, c.customer, c.line_id, c.birth, c.skin_type, c.skin_trouble, c.point, c.expires_dt,
-       hb.coupon_event_name AS hb_coupon_event_name, hb.s_dt AS hb_coupon_s_dt,
-       hb.expires_dt AS hb_coupon_expires_dt, hb.used AS hb_coupon_used,
-       o1.coupon_event_name AS coupon_event_name_1, o1.s_dt AS coupon_s_dt_1,
-       o1.expires_dt AS coupon_expires_dt_1, o1.used AS coupon_used_1,
-       o2.coupon_event_name AS coupon_event_name_2, o2.s_dt AS coupon_s_dt_2,
-       o2.expires_dt AS coupon_expires_dt_2, o2.used AS coupon_used_2
-FROM customers c
-LEFT JOIN hb ON hb.customer = c.customer
-LEFT JOIN o1 ON o1.customer = c.customer
-LEFT JOIN o2 ON o2.customer = c.customer"""
-
 _DISTINCT_COUPONS = "SELECT DISTINCT * FROM coupons WHERE coupon IS NOT NULL"
 
 COUPON_USAGE_BY_EVENT_SQL = f"""

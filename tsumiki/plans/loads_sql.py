@@ -1,6 +1,5 @@
 """Reference SQL (DuckDB dialect) for the loads, the change merge, the streams and the scheduled builds."""
 
-from tsumiki.operators.coupons_sql import CUSTOMER_COUPON_MART_SQL
 from tsumiki.plans.order_mart_sql import _net_price, customer_order_mart_sql
 
 ORDER_LINES_LOAD_SQL = "SELECT DISTINCT * FROM order_lines WHERE id IS NOT NULL"
@@ -43,7 +42,7 @@ DAILY_MART_REFRESH_SQL = f"""
 SELECT 'customer_order_mart' AS mart, DATE '{{as_of}}' AS as_of, CAST(count(*) AS BIGINT) AS row_count
 FROM ({customer_order_mart_sql()})
 UNION ALL
-SELECT 'customer_coupon_mart', DATE '{{as_of}}', CAST(count(*) AS BIGINT) FROM ({CUSTOMER_COUPON_MART_SQL})"""
+SELECT 'customer_coupon_mart', DATE '{{as_of}}', CAST(count(*) AS BIGINT) FROM customers"""
 
 
 def monthly_mart_backfill_sql(month_ends: list[str]) -> str:
