@@ -178,3 +178,10 @@ def test_records_refer_to_their_response(spark, scratch):
         assert head.startswith(b"WARC/1.1\r\nWARC-Type: ") and rest[size:size + 4] == b"\r\n\r\n"
         stored, seen = rest[size + 4:], seen + 1
     assert seen == 4
+
+
+def test_passage_inside_a_sentence_is_cut_up_to_its_clauses(make_docs):
+    short = "It rains, it pours. So be it. We stay, we wait, we sing a song of old. No one minds."
+    rows = [(1, f"Before that {short} After that"), (2, f"Elsewhere they said {short} and left")]
+    out = {r["doc_id"]: r["text"] for r in remove_repeated_spans(make_docs(rows)).collect()}
+    assert out == {1: rows[0][1], 2: "Elsewhere they said It rains, and left"}

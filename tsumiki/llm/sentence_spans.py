@@ -1,10 +1,12 @@
 """Removal of passages that repeat within or across documents, by sliding spans of sentences.
 
-Every run of ``SPAN`` consecutive sentences gets a key. Keys found more than
-once anywhere are repeated spans; their first occurrence (by document id, then
-place) stays, and the sentences that any later occurrence covers are removed.
-A shared passage of more sentences than a span is covered by the spans sliding
-over it.
+From every sentence on, a run of consecutive sentences gets a key. It takes at
+least ``SPAN`` sentences, and more until it holds ``SPAN_WORDS`` words. Keys
+found more than once anywhere are repeated spans; their first occurrence (by
+document id, then place) stays, and the sentences that any later occurrence
+covers are removed. A longer shared passage is covered by the spans sliding
+over it. Clauses count as sentences, so that a passage pasted into the middle
+of a sentence is found but for the clauses at its two ends.
 
 Only keys and places travel: the first pass counts keys, the second keeps the
 occurrences of repeated ones. The tables that then meet on a key are stored
@@ -23,21 +25,21 @@ from pyspark.sql import functions as F
 
 from tsumiki.llm.words import Words, mix, small_batches, utf8, words
 
-#: Sentences in a span, and the fewest words that make a span worth removing.
+#: Fewest sentences and fewest words in a span.
 SPAN, SPAN_WORDS = 2, 12
 
 _ENDS_SENTENCE = np.zeros(256, bool)
-_ENDS_SENTENCE[list(b".!?")] = True
+_ENDS_SENTENCE[list(b".!?,;:")] = True
 
 
 def remove_repeated_spans(docs: DataFrame, span: int = SPAN, span_words: int = SPAN_WORDS,
                           doc_id: str = "doc_id", text: str = "text", removed: str = "removed_sentences") -> DataFrame:
     """``docs`` with repeated spans cut from ``text`` and the number of cut sentences in ``removed``.
 
-    A sentence ends after a word that ends in ``.``, ``!`` or ``?``, at a line
+    A sentence ends after a word that ends in one of ``.!?,;:``, at a line
     break, and at the end of the text; case and the amount of white space do
-    not matter. Spans of fewer than ``span_words`` words are left alone. What
-    is not cut stays as it is, white space included.
+    not matter. Repeats of fewer than ``span`` sentences or ``span_words``
+    words are left alone. What is not cut stays as it is, white space included.
 
     Null texts stay null, texts without a full span stay as they are, and a
     text that repeats earlier ones throughout becomes empty; no row is dropped.
@@ -48,13 +50,13 @@ def remove_repeated_spans(docs: DataFrame, span: int = SPAN, span_words: int = S
     keyed = docs.withColumn("_text_key", F.xxhash64(F.col(text))).withColumn("_id", F.col(doc_id).cast("long"))
     texts = keyed.select("_id", "_text_key", F.col(text).cast("string").alias("text")).where(F.length("text") > 0)
     spans = texts.mapInArrow(lambda batches: _spans(batches, span, span_words),
-                             "span long, unnamed boolean, doc_id long, text_key long, place int")
+                             "span long, unnamed boolean, doc_id long, text_key long, place int, until int")
     # copies of a row in one place are one occurrence, so a count above one may still be a single one
     repeated = spans.groupBy("span").count().where("count > 1").select("span").checkpoint()
     found = spans.join(repeated, "span").checkpoint()
     first = found.groupBy("span").agg(F.min(F.struct("unnamed", "doc_id", "text_key", "place")).alias("first")).checkpoint()
     later = found.join(first, "span").where(~F.struct("unnamed", "doc_id", "text_key", "place").eqNullSafe(F.col("first")))
-    cuts = (later.groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("_places"))
+    cuts = (later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("place", "until")).alias("_places"))
             .withColumnRenamed("text_key", "_cut_key").withColumnRenamed("doc_id", "_cut_id"))
 
     joined = keyed.join(cuts, (F.col("_text_key") == F.col("_cut_key")) & F.col("_id").eqNullSafe(F.col("_cut_id")), "left")
@@ -62,7 +64,7 @@ def remove_repeated_spans(docs: DataFrame, span: int = SPAN, span_words: int = S
     packed = joined.select(F.struct(*[F.col(f"`{c}`") for c in others], F.lit(0).alias("_")).alias("row"),
                            F.col(text).cast("string").alias("text"), F.col("_places").alias("places"))
     schema = packed.select("row", "text", F.lit(0).alias("removed")).schema
-    cut = packed.mapInArrow(lambda batches: _cut(batches, span), schema)
+    cut = packed.mapInArrow(_cut, schema)
     columns = [F.col("text").alias(text) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c != removed]
     return cut.select(*columns, F.col("removed").alias(removed))
 
@@ -87,21 +89,23 @@ def _spans(batches: Iterator[pa.RecordBatch], span: int, span_words: int) -> Ite
         place = (np.arange(len(found.key)) - np.repeat(start, end - start)).astype(np.uint64)  # of each word in its sentence
         sentence = mix(np.add.reduceat(mix(found.key + place), start))
         row = np.searchsorted(found.row_start, start, "right") - 1
-        count = len(start) - span + 1
-        key = np.zeros(count, np.uint64)
-        for i in range(span):
-            key = mix(key + sentence[i:i + count])
-        keep = np.flatnonzero((row[:count] == row[span - 1:]) & (end[span - 1:] - start[:count] >= span_words))
-        first_sentence = np.searchsorted(start, found.row_start[:-1])
+        last = np.maximum(np.arange(len(start)) + span - 1, np.searchsorted(end, start + span_words))
+        first_sentence = np.searchsorted(start, found.row_start)
+        keep = np.flatnonzero(last < first_sentence[row + 1])
+        key, open_runs = np.zeros(len(start), np.uint64), keep
+        for i in range(max(span, span_words)):  # a sentence has a word at least
+            key[open_runs] = mix(key[open_runs] + sentence[open_runs + i])
+            open_runs = open_runs[open_runs + i < last[open_runs]]
         of = pa.array(row[keep])
         ids = batch.column("_id").take(of)
         yield pa.RecordBatch.from_arrays(
             [pa.array(key[keep].view(np.int64)), ids.is_null(), ids, batch.column("_text_key").take(of),
-             pa.array((keep - first_sentence[row[keep]]).astype(np.int32))],
-            ["span", "unnamed", "doc_id", "text_key", "place"])
+             pa.array((keep - first_sentence[row[keep]]).astype(np.int32)),
+             pa.array((last[keep] + 1 - first_sentence[row[keep]]).astype(np.int32))],
+            ["span", "unnamed", "doc_id", "text_key", "place", "until"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         column = batch.column("text")
         texts, counts = column.to_pylist(), np.zeros(batch.num_rows, np.int32)
@@ -113,8 +117,8 @@ def _cut(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatc
             for row in rows.tolist():
                 of = starts[np.searchsorted(starts, found.row_start[row]):np.searchsorted(starts, found.row_start[row + 1])]
                 gone = np.zeros(len(of), bool)
-                for place in places[row].as_py():
-                    gone[place:place + span] = True
+                for cut in places[row].as_py():
+                    gone[cut["place"]:cut["until"]] = True
                 # a sentence reaches to the next one's first word; white space before the first belongs to it
                 bounds = np.concatenate([[offsets[row]], found.start[of[1:]], [offsets[row + 1]]])
                 kept = [data[bounds[i]:bounds[i + 1]].tobytes() for i in np.flatnonzero(~gone)]
