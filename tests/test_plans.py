@@ -52,3 +52,9 @@ def test_coupon_mart_scans_coupons_once(spark, root):
     opt = _optimized(C.customer_coupon_mart(src.customers, src.coupons, AS_OF))
     scans = [line for line in opt.splitlines() if "Relation" in line and "discount_yen" in line]
     assert len(scans) == 1
+
+
+def test_base_lines_are_read_for_lines_ranks_and_day_counts_only(spark, root):
+    opt = _optimized(jobs.order_base_lines(spark, root))
+    scans = [line for line in opt.splitlines() if "Relation" in line and "line_no" in line]
+    assert len(scans) == 3 and "Union" not in opt

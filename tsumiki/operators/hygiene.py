@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tsumiki.operators.joins import broadcast_if_small
+from tsumiki.operators.joins import broadcast_if_small, join_nullable_key
 from tsumiki.operators.orders import distinct_lines
 
 
@@ -22,7 +22,7 @@ def orphan_order_lines(order_lines: DataFrame, customers: DataFrame, goods_work:
         .withColumn("_known_customer", F.lit(True))
     known_g = goods_work.where(F.col("goods").isNotNull()).select("goods").distinct() \
         .withColumn("_known_goods", F.lit(True))
-    flagged = lines.join(known_c, "customer", "left").join(broadcast_if_small(known_g), "goods", "left")
+    flagged = join_nullable_key(lines, known_c, "customer", ["id"]).join(broadcast_if_small(known_g), "goods", "left")
     no_c = F.col("_known_customer").isNull()
     no_g = F.col("_known_goods").isNull()
     reason = F.when(no_c & no_g, "both").when(no_c, "customer").when(no_g, "goods")

@@ -3,7 +3,7 @@
 * Dimension tables of bounded size (the product master) are broadcast, but
   only after counting them: above the bound the join falls back to a shuffle.
 * Joins whose key can be null on most rows (a subscription code on ordinary
-  lines) route the null-key rows around the shuffle, because every null key
+  lines) spread the null-key rows by a second key, because every null key
   would otherwise hash to the same reducer.
 * Joins of the fact table on the customer code face one account holding a
   large share of lines; adaptive execution splits such skewed partitions, and
@@ -38,17 +38,15 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> D
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
-def join_nullable_key(left: DataFrame, right: DataFrame, key: str, null_fill: dict[str, Column]) -> DataFrame:
-    """Left join on ``key`` that keeps rows with a null key out of the shuffle.
+def join_nullable_key(left: DataFrame, right: DataFrame, key: str, spread_of: list[str], spread: int = 1024) -> DataFrame:
+    """Left join on ``key`` that spreads rows with a null key over tasks.
 
-    ``right`` must be unique on ``key``. Null-key rows can never match, so they
-    are unioned back with ``null_fill`` values (typed nulls) for the right-hand
-    columns.
+    Null-key rows match nothing. They carry a hash of their ``spread_of``
+    columns as a second key, so a recomputed partition places them alike.
     """
-    keyed = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    unkeyed = left.where(F.col(key).isNull()).select(
-        *left.columns, *[c.alias(n) for n, c in null_fill.items()])
-    return keyed.unionByName(unkeyed.select(*keyed.columns))
+    part = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*spread_of), F.lit(spread))).otherwise(F.lit(0).cast("long"))
+    joined = left.withColumn("_spread", part).join(right.withColumn("_spread", F.lit(0).cast("long")), [key, "_spread"], "left")
+    return joined.drop("_spread")
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, hot_keys: list, salts: int,

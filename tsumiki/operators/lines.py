@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tsumiki.config import DEFAULT, Config
 from tsumiki.functions import expressions as E
@@ -128,12 +127,12 @@ def subscription_contract_start(regulars: DataFrame) -> DataFrame:
 def with_contract(lines: DataFrame, regulars: DataFrame) -> DataFrame:
     """Adds ``regular_contract_date`` by subscription code.
 
-    Most lines carry no subscription code; those bypass the join instead of
-    all hashing to one reducer.
+    Most lines carry no subscription code; those are spread over all tasks
+    instead of meeting in one.
     """
     contracts = subscription_contract_start(regulars).where(F.col("regular_sales").isNotNull())
-    return join_nullable_key(lines, contracts, "regular_sales",
-                             {"regular_contract_date": F.lit(None).cast(T.TimestampNTZType())})
+    spread_of = [c for c in ("id", "order_id", "goods", "ship_dt") if c in lines.columns]
+    return join_nullable_key(lines, contracts, "regular_sales", spread_of)
 
 
 def first_subscription_flag_expr(ship_dt, contract_dt, cfg: Config = DEFAULT):
@@ -208,7 +207,8 @@ def order_base_lines(order_lines: DataFrame, customers: DataFrame, goods_work: D
     anchor are computed on one row per (customer, order day) rather than per
     line: a customer has at most one row per calendar day, so no window
     partition grows with the number of lines, not even the guest account's.
-    The day values are joined back on (customer, order_date).
+    The day values, with the customer's count of valid order days, are joined
+    back on (customer, order_date), so no join moves all lines by customer alone.
     """
     lines = order_lines_as_of(valid_order_lines(order_lines), as_of)
     lines = with_net_price(lines.select("id", "order_id", "customer", "goods", "order_dt", "ship_dt",
@@ -219,8 +219,8 @@ def order_base_lines(order_lines: DataFrame, customers: DataFrame, goods_work: D
     lines = goods_enriched_lines(lines, goods, ["goods_type", "product_kbn", "category_line", "product_name"])
     lines = known_customer_lines(lines, customers, cfg)
 
-    lines = lines.join(order_day_ranks(lines), ["customer", "order_date"], "inner")
-    lines = lines_with_order_days(lines, order_lines)
+    days = lines_with_order_days(order_day_ranks(lines), order_lines)
+    lines = lines.join(days, ["customer", "order_date"], "inner")
     lines = with_contract(lines, regulars)
     return lines.select(
         "id", "order_id", "customer", "goods", "order_date", "ship_date", "qty", "net_price",
