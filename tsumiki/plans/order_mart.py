@@ -5,15 +5,17 @@ shared guest account alone holds a tenth of them):
 
 1. Valid lines are joined to the broadcast product master (left join, so
    lines of unknown SKUs still count toward the customer's order days).
-2. Lines are aggregated into *cells*, one per (customer, order_date,
-   ship_date). Every mart measure is additive, a min or max, or a set of
-   product attributes, so it folds into cells with a map-side partial
-   aggregate before the first shuffle. A customer has at most one cell per
-   pair of calendar days, whatever its number of lines.
+2. Surviving lines are aggregated into *cells*, one per (customer,
+   order_date, ship_date). Every measure but the baskets is additive, a min or
+   a max, so it folds into cells with a map-side partial aggregate before the
+   first shuffle. A customer has at most one cell per pair of calendar days,
+   whatever its number of lines.
 3. Order ranks and the running first-shipment anchor are window functions
-   over the surviving cells of a customer (bounded by the calendar).
-4. The windowed cells are already partitioned by customer, so the final
-   aggregate needs no further shuffle.
+   over the cells of a customer (bounded by the calendar). The windowed cells
+   are already partitioned by customer, so their aggregate needs no shuffle.
+4. Baskets are reduced to one row per (customer, SKU) that says in which of
+   the basket windows the SKU was bought. Lists are built from these rows, so
+   a customer never fills more of them than the catalogue has SKUs.
 5. Distinct-order counts are taken on a second, order-level aggregate of
    (customer, order_id) flags, and the first-subscription revenue on the
    lines shipped in the month of ``as_of`` only (the ship-date range reaches
@@ -84,45 +86,64 @@ class OrderMartPlan:
 
     @cached_property
     def cells(self) -> DataFrame:
-        """One row per (customer, order_date, ship_date) with every measure folded in."""
-        m, surv, rev = self.cfg.mart, F.col("surv"), F.col("revenue")
+        """Surviving lines as one row per (customer, order_date, ship_date) with the measures folded in."""
+        m, rev = self.cfg.mart, F.col("revenue")
         gt, kbn = F.col("goods_type"), F.col("product_kbn")
         aggs = [
-            F.max(surv).alias("surv"),
-            E.sum_if(surv, rev).alias("rev"),
-            E.sum_if(surv & E.contains_any(gt, m.skincare_segment), rev).alias("rev_skincare"),
-            E.sum_if(surv & gt.contains(m.make_segment), rev).alias("rev_make"),
-            E.sum_if(surv & gt.contains(m.point_make_segment), rev).alias("rev_point_make"),
-            E.sum_if(surv & gt.contains(m.base_make_segment), rev).alias("rev_base_make"),
-            E.sum_if(surv & gt.contains(m.regular_segment), rev).alias("rev_regular"),
-            F.max(surv & kbn.contains(m.skincare_kbn)).alias("has_skincare"),
-            F.max(surv & kbn.contains(m.make_kbn)).alias("has_make"),
+            F.sum(rev).alias("rev"),
+            E.sum_if(E.contains_any(gt, m.skincare_segment), rev).alias("rev_skincare"),
+            E.sum_if(gt.contains(m.make_segment), rev).alias("rev_make"),
+            E.sum_if(gt.contains(m.point_make_segment), rev).alias("rev_point_make"),
+            E.sum_if(gt.contains(m.base_make_segment), rev).alias("rev_base_make"),
+            E.sum_if(gt.contains(m.regular_segment), rev).alias("rev_regular"),
+            F.max(kbn.contains(m.skincare_kbn)).alias("has_skincare"),
+            F.max(kbn.contains(m.make_kbn)).alias("has_make"),
         ]
-        aggs += [F.max(surv & (gt == F.lit(label))).alias(f"has_{name}") for name, label in m.trial_kits]
-        aggs += [F.collect_set(F.when(surv, F.col(src))).alias(f"set_{dst}") for src, dst in BASKET_ATTRS]
-        return self.lines.groupBy("customer", "order_date", "ship_date").agg(*aggs)
+        aggs += [F.max(gt == F.lit(label)).alias(f"has_{name}") for name, label in m.trial_kits]
+        return self.lines.where(F.col("surv")).groupBy("customer", "order_date", "ship_date").agg(*aggs)
 
     @cached_property
     def ranked_cells(self) -> DataFrame:
-        """Surviving cells with order-day rank, running first-ship anchor and last order day.
-
-        Before the non-surviving cells are dropped, every cell learns whether
-        its customer lost an order day (a valid day whose lines all fall
-        after the date cut-off or name unknown SKUs); the latest basket needs
-        it. Both windows share the customer partitioning, so this costs no
-        shuffle and no second scan of the lines.
-        """
-        same_day = Window.partitionBy("customer", "order_date")
-        whole = Window.partitionBy("customer")
+        """Cells with their order-day rank and running first-ship anchor."""
         by_day = Window.partitionBy("customer").orderBy("order_date")
-        marked = self.cells.withColumn("_day_survives", F.max("surv").over(same_day))
-        marked = marked.withColumn("lost_order_day", F.max(~F.col("_day_survives")).over(whole))
-        return marked.where(F.col("surv")).select(
+        return self.cells.select(
             "*",
             F.dense_rank().over(by_day).cast("long").alias("order_rank"),
             # default frame: all cells ordered on or before this cell's day, peers included
-            F.min("ship_date").over(by_day).alias("ltv_anchor"),
-            F.max("order_date").over(whole).alias("last_order_day"))
+            F.min("ship_date").over(by_day).alias("ltv_anchor"))
+
+    @cached_property
+    def order_days(self) -> DataFrame:
+        """Each customer's surviving order days with their rank and ``valid_days``.
+
+        ``valid_days`` also counts the days whose lines all fall after the date
+        cut-off or name unknown SKUs.
+        """
+        whole = Window.partitionBy("customer")
+        days = (self.lines.where(F.col("order_date").isNotNull())
+                .groupBy("customer", "order_date").agg(F.max("surv").alias("surv")))
+        return (days.withColumn("valid_days", F.count(F.lit(1)).over(whole)).where(F.col("surv"))
+                .select("customer", "order_date", "valid_days",
+                        F.row_number().over(whole.orderBy("order_date")).cast("long").alias("order_rank")))
+
+    @cached_property
+    def baskets(self) -> DataFrame:
+        """The basket lists of each customer, from one row per (customer, SKU)."""
+        m, rank = self.cfg.mart, F.col("order_rank")
+        windows = {
+            "first": rank == m.basket_days[0],
+            "second": rank == m.basket_days[1],
+            "third": rank == m.basket_days[2],
+            "one_year": F.datediff(self.as_of_col, F.col("order_date")) < m.recent_basket_days,
+            # no surviving day has the last rank if an order day was lost
+            "latest": rank == F.col("valid_days"),
+            "all": F.lit(True),
+        }
+        bought = self.lines.where(F.col("surv")).select("customer", "order_date", "goods").distinct()
+        skus = (bought.join(self.order_days, ["customer", "order_date"]).groupBy("customer", "goods")
+                .agg(*[F.max(windows[w]).alias(f"in_{w}") for w in BASKET_WINDOWS]))
+        return skus.join(self.goods, "goods").groupBy("customer").agg(
+            *[E.list_if(F.col(f"in_{w}"), F.col(src)).alias(f"{w}_{dst}") for src, dst in BASKET_ATTRS for w in BASKET_WINDOWS])
 
     @cached_property
     def copies(self) -> DataFrame:
@@ -163,8 +184,6 @@ class OrderMartPlan:
                 .agg(F.sum("revenue").alias("total_in_a_month_first_regular")))
 
 
-
-
 # Measure families. Each returns the aggregates it needs over ranked cells and
 # its named output columns. ``k`` is the customer's number of rows in the
 # customer table: each of its lines repeats k times, so sums scale by k.
@@ -229,32 +248,9 @@ def _recency(p: OrderMartPlan) -> tuple[list[Column], Outputs]:
     ]
 
 
-def _union_sets(cond: Column, col: str) -> Column:
-    """Union of the cells' attribute sets where ``cond`` holds (bounded by the catalogue)."""
-    return F.array_distinct(F.flatten(F.collect_list(F.when(cond, F.col(col)))))
-
-
 def _baskets(p: OrderMartPlan) -> tuple[list[Column], Outputs]:
-    m, rank = p.cfg.mart, F.col("order_rank")
-    conds = {
-        "first": rank == m.basket_days[0],
-        "second": rank == m.basket_days[1],
-        "third": rank == m.basket_days[2],
-        "one_year": F.datediff(p.as_of_col, F.col("order_date")) < m.recent_basket_days,
-        "latest": F.col("order_date") == F.col("last_order_day"),
-        "all": F.lit(True),
-    }
-    aggs, outs = [F.max("lost_order_day").alias("_lost_order_day")], []
-    for _, dst in BASKET_ATTRS:
-        for w in BASKET_WINDOWS:
-            name = f"{w}_{dst}"
-            aggs.append(_union_sets(conds[w], f"set_{dst}").alias(f"_{name}"))
-            listed = E.sorted_list(F.col(f"_{name}"))
-            if w == "latest":
-                # the last surviving day has rank max_order_rank only if no order day was lost
-                listed = F.when(~F.col("_lost_order_day"), listed)
-            outs.append((name, listed))
-    return aggs, outs
+    names = [f"{w}_{dst}" for _, dst in BASKET_ATTRS for w in BASKET_WINDOWS]
+    return [], [(n, F.col(n)) for n in names]
 
 
 def _ltv(p: OrderMartPlan) -> tuple[list[Column], Outputs]:
@@ -312,8 +308,8 @@ def snapshot_stamp(df: DataFrame, as_of: dt.date) -> DataFrame:
 def customer_measures(plan: OrderMartPlan, families: list[str], layout: list[str] | None = None) -> DataFrame:
     """Measures of the chosen families, one row per buyer with a surviving line.
 
-    Only the pieces the families need are joined in: order-level flags for
-    distinct-order counts and the month's first-subscription revenue.
+    Only the pieces the families need are joined in: baskets, order-level flags
+    for distinct-order counts and the month's first-subscription revenue.
     """
     aggs: list[Column] = []
     outs: dict[str, Column] = {}
@@ -323,6 +319,8 @@ def customer_measures(plan: OrderMartPlan, families: list[str], layout: list[str
         outs.update(o)
     per = plan.ranked_cells.groupBy("customer").agg(*(aggs or [F.count(F.lit(1)).alias("_cells")]))
     per = per.join(plan.copies.withColumnRenamed("copies", "k"), "customer", "inner")
+    if "baskets" in families:
+        per = per.join(plan.baskets, "customer", "left")
     if "month_revenue" in families:
         per = per.join(plan.first_regular_revenue, "customer", "left")
     if "month_revenue" in families or "order_counts" in families:
