@@ -1,8 +1,11 @@
 """Streams resume without loss or double counting; loads enforce the declared schemas."""
 
+import glob
 import os
 import shutil
+from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +42,26 @@ def test_change_stream_matches_batch_merge(spark, root, scratch):
     assert streamed == merged
 
 
+def test_merge_rewrites_only_the_buckets_of_changed_lines(spark, root, scratch):
+    export, table = f"{scratch}/export", f"{scratch}/t/order_lines_merged"
+    os.makedirs(export)
+    for name in ("order_lines", "order_line_changes"):
+        shutil.copyfile(f"{root}/{name}.parquet", f"{export}/{name}.parquet")
+    files = lambda: set(glob.glob(f"{table}/_bucket=*/*.parquet"))
+    first = canonical(LD.order_line_changes_merge(spark, export, f"{scratch}/t").collect())
+    written = files()
+    assert canonical(LD.order_line_changes_merge(spark, export, f"{scratch}/t").collect()) == first and files() == written
+    # a later status of one line, made up for the test
+    changes = pq.read_table(f"{root}/order_line_changes.parquet")
+    known = {r[0] for r in first}
+    at = next(i for i, x in enumerate(changes["id"].to_pylist()) if x in known)
+    late = changes.slice(at, 1).to_pylist()[0] | {"status": "保留", "changed_at": datetime(2022, 1, 1)}
+    pq.write_table(pa.concat_tables([changes, pa.Table.from_pylist([late], changes.schema)]), f"{export}/order_line_changes.parquet")
+    merged = LD.order_line_changes_merge(spark, export, f"{scratch}/t")
+    assert merged.where((F.col("id") == late["id"]) & (F.col("status") == "保留")).count() == 1 and merged.count() == len(first)
+    assert len({os.path.dirname(f) for f in files() ^ written}) == 1
+
+
 def test_load_fails_on_a_changed_export(spark, root, scratch):
     changed = f"{scratch}/changed"
     os.makedirs(changed)
@@ -96,7 +119,6 @@ def test_load_quarantines_rows_without_a_key(spark, root, scratch):
     src = f"{scratch}/src"
     os.makedirs(src)
     t = pq.read_table(f"{root}/coupons.parquet")
-    import pyarrow as pa
     ids = t.column("coupon").to_pylist()
     ids[0] = None  # a coupon row exported without its id, made up for the test
     t = t.set_column(0, "coupon", pa.array(ids, pa.int64()))
@@ -124,7 +146,6 @@ def test_change_stream_is_independent_of_arrival_order(spark, root, scratch):
 
 def test_backfill_resumes_without_rewriting_finished_months(spark, root, scratch):
     import datetime as dt
-    import glob
 
     from tsumiki.plans import refresh as R
     from tsumiki.sources.tables import scan_sources
@@ -142,7 +163,6 @@ def test_backfill_resumes_without_rewriting_finished_months(spark, root, scratch
 
 def test_refresh_restart_finishes_only_the_missing_snapshot(spark, root, scratch):
     import datetime as dt
-    import glob
 
     from tsumiki.operators.coupons import COUPON_MART_COLUMNS, customer_coupon_mart
     from tsumiki.plans import refresh as R

@@ -400,6 +400,4 @@ def goods_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 def current_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """The order lines with the change feed applied, as a lazy plan (not stored)."""
-    lines = O.distinct_lines(read_table(spark, root, "order_lines"),
-                             ["order_id", "customer", "goods", *LD.STATE_COLUMNS, "updated_at"])
-    return LD.latest_line_state(lines, read_table(spark, root, "order_line_changes"))
+    return LD.latest_line_state(read_table(spark, root, "order_lines"), read_table(spark, root, "order_line_changes"))

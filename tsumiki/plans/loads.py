@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tsumiki.operators.orders import distinct_lines
 from tsumiki.sources import snapshots as SNAP
 from tsumiki.sources.tables import SCHEMAS, check_every_file, read_table
 
@@ -62,40 +63,45 @@ def goods_catalog_load(spark: SparkSession, root: str, target: str) -> DataFrame
     return spark.read.parquet(f"{target}/goods_work_repeated")
 
 
-def latest_line_state(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Current status fields per line id: the latest of its own row and its changes.
+def latest_line_state(order_lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """Current status fields per line id: the latest of its own rows and its changes.
 
-    ``base`` holds one row per id with its ``updated_at``; ``changes`` holds
-    feed rows timed by ``changed_at``. The winner is the candidate with the
-    latest time, and on equal times the line's own row; a stale change (older
-    than ``updated_at``) therefore changes nothing. Copies and arrival order
-    have no effect, so applying the feed in batches gives the same result as
-    applying it at once. Changes for ids absent from ``base`` are dropped.
+    The line's own rows are timed by ``updated_at``, feed rows by
+    ``changed_at``. The winner is the candidate with the latest time, and on
+    equal times the line's own row; a stale change (older than ``updated_at``)
+    therefore changes nothing. Copies and arrival order have no effect, so
+    applying the feed in batches gives the same result as applying it at once.
+    Changes for ids without a line are dropped. Both inputs are read once and
+    meet in one aggregate.
     """
-    own = base.select("id", F.struct(F.col("updated_at").alias("t"), F.lit(1).alias("own")).alias("_rank"),
-                      F.struct(*STATE_COLUMNS).alias("_state"))
-    feed = changes.join(base.select("id"), "id", "left_semi").select(
-        "id", F.struct(F.col("changed_at").alias("t"), F.lit(0).alias("own")).alias("_rank"),
-        F.struct(*STATE_COLUMNS).alias("_state"))
-    best = (own.unionByName(feed).groupBy("id")
-            .agg(F.max_by("_state", "_rank").alias("_state"), F.max("_rank").alias("_rank")))
-    return (base.select("id", "order_id", "customer", "goods").join(best, "id", "inner")
-            .select("id", "order_id", "customer", "goods", *[F.col(f"_state.{c}").alias(c) for c in STATE_COLUMNS],
-                    F.col("_rank.t").alias("updated_at")))
+    line, state = F.struct("order_id", "customer", "goods"), F.struct(*STATE_COLUMNS).alias("_state")
+    own = order_lines.where(F.col("id").isNotNull()).select(
+        "id", F.struct(F.col("updated_at").alias("t"), F.lit(1).alias("own")).alias("_rank"), state, line.alias("_line"))
+    feed = changes.select(
+        "id", F.struct(F.col("changed_at").alias("t"), F.lit(0).alias("own")).alias("_rank"), state,
+        F.lit(None).cast(own.schema["_line"].dataType).alias("_line"))
+    latest = own.unionByName(feed).groupBy("id").agg(
+        F.max_by("_state", "_rank").alias("_state"), F.max("_rank").alias("_rank"), F.max("_line").alias("_line"))
+    return latest.where(F.col("_line").isNotNull()).select(
+        "id", "_line.*", "_state.*", F.col("_rank.t").alias("updated_at"))
 
 
 def order_line_changes_merge(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Upserts the change feed into the current order-line table at ``target``/order_lines_current.
+    """Upserts the line export and its change feed into the keyed table ``target``/order_lines_merged.
 
-    The result depends only on the two inputs, so a rerun or a restart after
-    a stop rebuilds the same table. Feed rows naming unknown ids go to a side
-    table.
+    Only lines that are new or differ from the stored ones are written, and
+    with them the hash buckets they fall in. A run that stopped half-way left
+    some buckets as they were; the next one finds and writes the rest. Feed
+    rows naming unknown ids go to a side table.
     """
-    lines = distinct_lines(read_table(spark, root, "order_lines"),
-                           ["order_id", "customer", "goods", *STATE_COLUMNS, "updated_at"])
-    changes = read_table(spark, root, "order_line_changes")
+    table = f"{target}/order_lines_merged"
+    lines, changes = read_table(spark, root, "order_lines"), read_table(spark, root, "order_line_changes")
     current = latest_line_state(lines, changes)
-    SNAP.replace_table(current, f"{target}/order_lines_current")
+    if SNAP.path_exists(spark, table):
+        stored = spark.read.schema(current.schema).parquet(table)
+        same = [current[c].eqNullSafe(stored[c]) for c in current.columns if c != "id"]
+        current = current.join(stored, reduce(and_, same, current["id"] == stored["id"]), "left_anti")
+    SNAP.upsert_by_key(current, table, ["id"])
     unknown = changes.join(lines.select("id"), "id", "left_anti")
     SNAP.replace_table(unknown, f"{target}/order_line_changes_unknown_ids")
-    return spark.read.parquet(f"{target}/order_lines_current")
+    return SNAP.read_keyed_table(spark, table).select(*CURRENT_LINE_COLUMNS)

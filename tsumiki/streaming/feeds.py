@@ -30,9 +30,9 @@ from tsumiki.operators import lines as L
 from tsumiki.operators.orders import distinct_lines
 from tsumiki.plans.loads import CURRENT_LINE_COLUMNS, STATE_COLUMNS
 from tsumiki.sources import snapshots as SNAP
+from tsumiki.sources.snapshots import bucket_of, read_keyed_table, upsert_by_key
 from tsumiki.sources.tables import SCHEMAS, read_table
 
-BUCKETS = 64
 # files per micro-batch, so a large backlog is worked off in bounded batches
 FILES_PER_BATCH = 256
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,47 +51,6 @@ def export_stream(spark: SparkSession, root: str, name: str, files_per_batch: in
     return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: list[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def bucket_of(keys: list[str], buckets: int = BUCKETS):
-    """The hash bucket a key falls in, as stored in the keyed result tables."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
-def upsert_by_key(batch: DataFrame, table_path: str, keys: list[str], buckets: int = BUCKETS) -> None:
-    """Replaces the rows of ``keys`` found in ``batch`` and adds new ones (null keys match null).
-
-    A folder in which an earlier run stopped before its first commit reads as
-    an empty table.
-    """
-    spark = batch.sparkSession
-    rows = batch.withColumn("_bucket", bucket_of(keys, buckets)).persist()
-    try:
-        merged = rows
-        if SNAP.path_exists(spark, table_path):
-            # at most ``buckets`` values
-            touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
-            if not touched:
-                return
-            current = spark.read.schema(rows.schema).parquet(table_path).where(F.col("_bucket").isin(touched))
-            kept = current.join(rows.select(*keys), _key_match(current, rows, keys), "left_anti")
-            merged = kept.unionByName(rows)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(table_path))
-    finally:
-        rows.unpersist()
-
-
-def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop("_bucket")
-
-
 def _run(query_df: DataFrame, checkpoint: str, handler) -> None:
     query_df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     q = (query_df.writeStream.outputMode("update")
@@ -112,7 +71,7 @@ def daily_shipped_revenue_stream(spark: SparkSession, root: str, store: str, cfg
     table = f"{store}/daily_shipped_revenue"
     _run(agg, f"{store}/_progress/daily_shipped_revenue",
          lambda df, _: upsert_by_key(df, table, ["ship_date"]))
-    return read_current(spark, table).select("ship_date", "revenue", "lines")
+    return read_keyed_table(spark, table).select("ship_date", "revenue", "lines")
 
 
 def customer_recency_stream(spark: SparkSession, root: str, store: str) -> DataFrame:
@@ -123,7 +82,7 @@ def customer_recency_stream(spark: SparkSession, root: str, store: str) -> DataF
            .groupBy("customer").agg(F.max("ship_dt").alias("last_ship_dt"), F.count(F.lit(1)).alias("lines")))
     table = f"{store}/customer_recency"
     _run(agg, f"{store}/_progress/customer_recency", lambda df, _: upsert_by_key(df, table, ["customer"]))
-    return read_current(spark, table).select("customer", "last_ship_dt", "lines")
+    return read_keyed_table(spark, table).select("customer", "last_ship_dt", "lines")
 
 
 def coupon_issue_stream(spark: SparkSession, root: str, store: str) -> DataFrame:
@@ -135,7 +94,7 @@ def coupon_issue_stream(spark: SparkSession, root: str, store: str) -> DataFrame
     table = f"{store}/coupon_issue_counts"
     _run(agg, f"{store}/_progress/coupon_issue_counts",
          lambda df, _: upsert_by_key(df, table, ["coupon_event", "issue_date"]))
-    return read_current(spark, table).select("coupon_event", "issue_date", "issued", "used")
+    return read_keyed_table(spark, table).select("coupon_event", "issue_date", "issued", "used")
 
 
 def order_line_changes_stream(spark: SparkSession, root: str, store: str) -> DataFrame:
@@ -161,7 +120,7 @@ def order_line_changes_stream(spark: SparkSession, root: str, store: str) -> Dat
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_bucket", bucket_of(["id"])).persist()
         try:
-            # at most BUCKETS values
+            # at most one value per bucket
             touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
             current = spark.read.parquet(table).where(F.col("_bucket").isin(touched)).drop("_bucket")
             (rows.drop("_bucket").join(current.select("id"), "id", "left_anti").withColumn("batch_id", F.lit(batch_id))
@@ -176,4 +135,4 @@ def order_line_changes_stream(spark: SparkSession, root: str, store: str) -> Dat
             rows.unpersist()
 
     _run(export_stream(spark, root, "order_line_changes"), f"{store}/_progress/order_line_changes", apply)
-    return read_current(spark, table).select(*CURRENT_LINE_COLUMNS)
+    return read_keyed_table(spark, table).select(*CURRENT_LINE_COLUMNS)
