@@ -1,12 +1,19 @@
 """Approximate jobs against exact brute force, and model quality on held-out data."""
 
+import datetime as dt
 import math
+from decimal import Decimal
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tsumiki.operators import lines as L
+from tsumiki.operators import orders as O
 from tsumiki.plans import jobs
+from tsumiki.plans import models as MD
+from tsumiki.sources.tables import GOODS_WORK, SCHEMAS, Sources
+
+from helpers import frame
 
 
 def test_approx_distinct_buyers_within_bounds(spark, root, duck):
@@ -94,8 +101,41 @@ def test_recommendations_skip_bought_goods(spark, root):
     assert recs.where(F.col("rank") > 5).count() == 0
 
 
-def test_clusters_and_forecasts_cover_buyers(spark, root):
+def test_clusters_cover_buyers(spark, root):
     clusters = jobs.customer_clusters(spark, root)
     assert clusters.count() == jobs.customer_frequency_rank(spark, root).count()
-    forecast = jobs.ltv_forecast(spark, root)
-    assert forecast.where(F.col("forecast_revenue") < 0).count() == 0
+
+
+def test_revenue_forecast_holds_for_the_following_year(spark, root):
+    forecast = {r["customer"]: r["forecast_revenue"] for r in jobs.ltv_forecast(spark, root, as_of=dt.date(2020, 9, 30)).collect()}
+    lines = O.valid_distinct_lines(jobs._lines(spark, root), ["customer"])
+    year = lines.where(F.col("order_date").between(dt.date(2020, 10, 1), dt.date(2021, 9, 30)))
+    spent = {r[0]: r[1] or 0.0 for r in year.groupBy("customer").agg(F.sum("revenue")).collect()}
+    pairs = sorted((f, spent.get(c, 0.0)) for c, f in forecast.items())
+    mean = sum(s for _, s in pairs) / len(pairs)
+    error = sum(abs(f - s) for f, s in pairs)
+    assert error < 0.8 * sum(abs(mean - s) for _, s in pairs)
+    # nine in ten buyers spend ordinary sums; their forecasts must add up to about what they spent
+    usual = pairs[:len(pairs) * 9 // 10]
+    assert 0.7 < sum(f for f, _ in usual) / sum(s for _, s in usual) < 1.4
+
+
+def test_trial_conversion_follows_the_kit(spark):
+    """Invented trials: buyers of one kit subscribe a month later in four of five cases, those of the other never."""
+    goods = frame(spark, GOODS_WORK, [dict(goods=g, category_medium=m, product_kbn="トライアル", regular_flg="0", product_name=g)
+                                      for g, m in (("M", "メイクトライアル"), ("B", "バランシングトライアル"), ("S", "化粧水"))])
+    rows, people = [], range(240)
+    for i in people:
+        day = dt.datetime(2021, 1, 1) + dt.timedelta(days=i)
+        bought = [("M" if i % 2 else "B", 0, day)]
+        if i % 2 and i % 5:
+            bought.append(("S", 1, day + dt.timedelta(days=30)))
+        rows += [dict(id=len(rows) + n, order_id=f"O{i}-{n}", customer=f"C{i}", goods=g, qty=1.0, price=Decimal(1100), regular=r,
+                      order_dt=t, ship_dt=t, created_at=t, updated_at=t) for n, (g, r, t) in enumerate(bought)]
+    tables = {name: frame(spark, schema, []) for name, schema in SCHEMAS.items()}
+    tables |= {"goods_work": goods, "order_lines": frame(spark, SCHEMAS["order_lines"], rows),
+               "customers": frame(spark, SCHEMAS["customers"], [dict(customer=f"C{i}", point=0) for i in people])}
+    scored = MD.trial_conversion_model(Sources(**tables), dt.date(2021, 8, 28)).collect()
+    # trials of the last 90 days are open
+    assert {r["customer"] for r in scored} == {f"C{i}" for i in people if i > 149}
+    assert all((r["conversion_probability"] > 0.5) == (r["trial_kit"] == "メイクトライアル") for r in scored)
