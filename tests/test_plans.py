@@ -58,3 +58,9 @@ def test_base_lines_are_read_for_lines_ranks_and_day_counts_only(spark, root):
     opt = _optimized(jobs.order_base_lines(spark, root))
     scans = [line for line in opt.splitlines() if "Relation" in line and "line_no" in line]
     assert len(scans) == 3 and "Union" not in opt
+
+
+def test_order_reports_shuffle_lines_once(spark, root):
+    for job in (jobs.order_summary, jobs.basket_size_distribution):
+        plan = _plan(job(spark, root))
+        assert plan.count("hashpartitioning(order_id") == 1 and "hashpartitioning(id" not in plan

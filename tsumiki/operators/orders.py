@@ -22,6 +22,17 @@ def distinct_lines(order_lines: DataFrame, columns: list[str]) -> DataFrame:
     return order_lines.where(F.col("id").isNotNull()).select(*cols).dropDuplicates(["id"])
 
 
+def distinct_order_lines(order_lines: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per line id of each order, partitioned by the order for what follows.
+
+    Copies of a line share its order, so one shuffle serves both the removal of
+    copies and an aggregate per order.
+    """
+    cols = ["order_id", "id", *[c for c in columns if c not in ("order_id", "id")]]
+    return (order_lines.where(F.col("order_id").isNotNull() & F.col("id").isNotNull()).select(*cols)
+            .repartition("order_id").dropDuplicates(["order_id", "id"]))
+
+
 def priced(lines: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Adds order_date, net_price and revenue (net unit price times quantity)."""
     return (L.with_net_price(lines, cfg)
@@ -36,9 +47,8 @@ def valid_distinct_lines(order_lines: DataFrame, columns: list[str], cfg: Config
 
 def order_summary(order_lines: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """One row per order: customer, date, line counts, quantity, net revenue, cancellation."""
-    lines = priced(distinct_lines(order_lines.where(F.col("order_id").isNotNull()),
-                                  ["order_id", "customer", "order_dt", "ship_dt", "cancel_dt", "return_dt",
-                                   "qty", "price"]), cfg)
+    lines = priced(distinct_order_lines(order_lines, ["customer", "order_dt", "ship_dt", "cancel_dt", "return_dt",
+                                                      "qty", "price"]), cfg)
     valid = F.col("cancel_dt").isNull() & F.col("return_dt").isNull()
     return (lines.groupBy("order_id")
             .agg(F.min("customer").alias("customer"),
@@ -53,7 +63,7 @@ def order_summary(order_lines: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
 
 def basket_size_distribution(order_lines: DataFrame) -> DataFrame:
     """Number of orders by their count of valid lines."""
-    lines = distinct_lines(L.valid_order_lines(order_lines).where(F.col("order_id").isNotNull()), ["order_id"])
+    lines = distinct_order_lines(L.valid_order_lines(order_lines), [])
     sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
     return sizes.groupBy("size").agg(F.count(F.lit(1)).alias("orders"))
 
