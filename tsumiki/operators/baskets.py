@@ -18,8 +18,8 @@ from tsumiki.operators.orders import distinct_lines
 
 def order_baskets(order_lines: DataFrame) -> DataFrame:
     """One row per order with valid lines: its sorted set of distinct non-null SKUs."""
-    lines = distinct_lines(L.valid_order_lines(order_lines).where(F.col("order_id").isNotNull()),
-                           ["order_id", "goods"])
+    # copies of a line add nothing to a set, so they need no removal of their own
+    lines = L.valid_order_lines(order_lines).where(F.col("order_id").isNotNull() & F.col("id").isNotNull())
     return (lines.groupBy("order_id")
             .agg(F.sort_array(F.collect_set("goods")).alias("items")))
 
