@@ -51,6 +51,20 @@ def test_items_with_changed_values_are_found(make_docs, spark):
     assert contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_each_occurrence_of_an_item_counts_by_itself(make_docs, spark):
+    apples = "If Anna buys 12 apples for 3 euros and gives Anna Smith 12 more, how many apples does the shop sell in 5 days?"
+    variant = apples.replace("buys 12", "buys 31").replace("3 euros", "8 dollars").replace("Anna Smith 12", "Peter Jones 77").replace("5 days", "9 weeks")
+    tea = ("On Monday Anna sold 12 cups of tea, on Tuesday Anna sold 15 cups of tea and on Friday Anna sold 20 cups of tea. "
+           "How many cups did Anna sell?")
+    items = spark.createDataFrame([(1, apples), (2, tea)], "item_id long, text string")
+    half = len(tea) // 2
+    docs = make_docs([(1, f"{variant} {apples} {variant}"), (2, f"A sheet of sums. {tea}"), (3, f"{tea} {apples}"),
+                      (4, f"{tea[:half]} (see the table on the next page) {tea[half:]}"), (5, "On Monday Anna sold 12 cups of tea.")])
+    found = {(r["doc_id"], r["item_id"]): (r["coverage"], r["consistency"]) for r in contaminated(docs, items).collect()}
+    assert set(found) == {(1, 1), (2, 2), (3, 1), (3, 2), (4, 2)}
+    assert found[2, 2] == (100, 100) and found[1, 1][1] == 100
+
+
 def test_shards_are_even_and_slots_gapless(make_docs):
     rows = [(k if k % 3 else 7, f"text {k}") for k in range(900)] + [(None, None), (None, "")]
     out = ring.assign_shards(make_docs(rows), 24).collect()
