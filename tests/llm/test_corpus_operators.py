@@ -65,6 +65,15 @@ def test_each_occurrence_of_an_item_counts_by_itself(make_docs, spark):
     assert found[2, 2] == (100, 100) and found[1, 1][1] == 100
 
 
+def test_names_that_open_sentences_may_change(make_docs, spark):
+    often = "Tom has 5 apples. Tom buys 3 more apples at the market. How many apples does Tom have now?"
+    once = "Tom has 5 red apples. He buys 3 more at the market. Then he eats one of them. How many are left?"
+    items = spark.createDataFrame([(1, often), (2, once)], "item_id long, text string")
+    docs = make_docs([(1, f"Some text. {often.replace('Tom', 'Mary')}"), (2, once.replace("Tom", "Mary")), (3, once.lower()),
+                      (4, "Tom has 5 apples. Mary buys 3 more pears in a shop. How many does Tom have now?")])
+    assert {(r["doc_id"], r["item_id"]) for r in contaminated(docs, items).collect()} == {(1, 1), (2, 2), (3, 2)}
+
+
 def test_shards_are_even_and_slots_gapless(make_docs):
     rows = [(k if k % 3 else 7, f"text {k}") for k in range(900)] + [(None, None), (None, "")]
     out = ring.assign_shards(make_docs(rows), 24).collect()
