@@ -57,6 +57,26 @@ def test_families_over_one_block_lose_no_link(make_docs, monkeypatch):
     assert got == components(rows, 2)
 
 
+def test_texts_of_one_template_are_compared_in_bounded_groups(make_docs, monkeypatch):
+    r = random.Random(4)
+    shared = [f"s{k}" for k in range(150)]
+    rows = [(i, " ".join(shared + [f"w{r.randrange(5000)}" for _ in range(50)])) for i in range(300)]
+    rows += [(i + 1000, f"{text} more") for i, text in rows[:20]]
+    groups, links = [], N._links
+
+    def measured(blocks, percent):
+        groups.append(max((n for n, in blocks.agg(N.F.count(N.F.lit(1))).select("count(1)").collect()), default=0))
+        return links(blocks, percent)
+
+    monkeypatch.setattr(N, "BLOCK_SETS", 20)
+    monkeypatch.setattr(N, "_links", measured)
+    for short_list in (64, 10_000, 0):  # most links by rare shingles, all of them, none
+        monkeypatch.setattr(N, "SHORT_LIST", short_list)
+        got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in N.near_duplicates(make_docs(rows), 2).collect()}
+        assert got == components(rows, 2)
+    assert len(groups) == 6 and max(groups) < 100
+
+
 def test_missing_ids_repeats_and_no_rows(make_docs):
     text = "a text that two rows without and one row with an id share"
     out = N.near_duplicates(make_docs([(None, text), (None, text), (4, text), (9, "b"), (9, "b")])).collect()

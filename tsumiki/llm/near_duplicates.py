@@ -17,7 +17,11 @@ bounded block of one:
 * posting lists are range-partitioned, so a very long list spans many tasks;
 * a family over the block size is dealt out at random several times, and what
   then still stands apart from its largest component is compared with every
-  block, so that no link is missed.
+  block, so that no link is missed;
+* if more than a block stands apart, as with texts from one template, links are
+  first sought by rare shingles: similar sets share several of those that come
+  first in an order that puts the family's common shingles last. Only sets with
+  common shingles among their first ones are left to compare, block by block.
 """
 
 from __future__ import annotations
@@ -39,6 +43,8 @@ MATCHES = 40
 BLOCK_SETS, BLOCK_SHINGLES, LIST_CHUNK = 2000, 2_000_000, 4096
 #: Times a family that is larger than one block is dealt out at random.
 DEALS = 3
+#: A shingle is common if more sets of its family have it, or more than one in ``MOST_COMMON`` of all shingles looked at.
+SHORT_LIST, MOST_COMMON = 64, 2_000_000
 
 _SEEDS = mix(np.arange(1, 2 * COORDINATES * HASHES + 1, dtype=np.uint64)).reshape(2, 1, -1)
 _SKETCH = "doc_id long, text_key long, n_shingles long, set_key binary, coordinates array<long>, marks binary"
@@ -205,17 +211,102 @@ def _linked_classes(source: DataFrame, sets: DataFrame, families: DataFrame, shi
 
 
 def _rest_links(full: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Links of large families' sets outside the family's largest class, sought in every block."""
-    large = (full.where("blocks > 1").join(classes.withColumnRenamed("node", "set_key"), "set_key", "left")
+    """Links of large families' sets outside the family's largest class."""
+    large = (full.where("blocks > 1").withColumn("size", F.octet_length("shingles") / 8)
+             .join(classes.withColumnRenamed("node", "set_key"), "set_key", "left")
              .withColumn("component", F.coalesce("component", "set_key")))
     largest = (large.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("family").agg(F.max(F.struct("n", "component")).alias("top"))
                .select("family", F.col("top.component").alias("largest")))
-    rest = large.join(largest, "family").where(F.col("component") != F.col("largest"))
-    everywhere = rest.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    here = large.withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
-    columns = ["family", "block", "set_key", "shingles"]
-    return _links(here.select(columns).unionByName(everywhere.select(columns)).groupBy("family", "block"), percent)
+    large = large.join(largest, "family").withColumn("rest", F.col("component") != F.col("largest"))
+    rest = large.where("rest")
+    if _strips(rest).where("strips > 1").isEmpty():
+        return _block_links(large, rest, percent)
+    firsts = _first_shingles(large, percent).checkpoint()
+    left = rest.join(firsts.where("common").select("set_key"), "set_key", "left_semi")
+    return _rare_links(full, firsts, percent).unionByName(_block_links(large, left, percent))
+
+
+def _strips(rest: DataFrame) -> DataFrame:
+    return rest.groupBy("family").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("strips"))
+
+
+def _block_links(large: DataFrame, rest: DataFrame, percent: int) -> DataFrame:
+    """Links between ``rest`` and all sets of its families; each group compares one block of both."""
+    columns = ["family", "block", "strip", "set_key", "shingles"]
+    strips = _strips(rest)
+    here = (large.join(strips, "family").withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
+            .withColumn("strip", F.explode(F.sequence(F.lit(0).cast("long"), F.col("strips") - 1))))
+    everywhere = (rest.join(strips, "family").withColumn("strip", F.pmod(F.xxhash64("set_key", F.lit("strip")), F.col("strips")))
+                  .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    return _links(here.select(columns).unionByName(everywhere.select(columns)).groupBy("family", "block", "strip"), percent)
+
+
+def _first_shingles(large: DataFrame, percent: int) -> DataFrame:
+    """(set_key, rest, common, shared, firsts): the first shingles of each set, without common ones.
+
+    Sets that are similar enough share at least ``shared`` of their first
+    shingles, the smaller number of both. ``common`` tells that common ones
+    were among them.
+    """
+    rows = large.select("set_key", "rest", "shingles", F.xxhash64("family").alias("home"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                keys, n = np.unique(np.concatenate(_family_shingles(batch)), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+
+    counts = rows.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > SHORT_LIST).checkpoint()
+    most = (large.agg(F.sum("size")).first()[0] or 0) / MOST_COMMON
+    common = np.sort(counts.where(F.col("n") > most).select("key").toArrow().column("key").to_numpy())
+    shared = large.sparkSession.sparkContext.broadcast(common)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            has_common, least, firsts = [], [], []
+            for keys in _family_shingles(batch):
+                is_common = known[np.searchsorted(known, keys) % len(known)] == keys if len(known) else np.zeros(len(keys), bool)
+                least.append(max(1, len(keys) // 20))
+                order = np.lexsort((keys, is_common))[:len(keys) * (100 - percent) // 100 + least[-1]]
+                has_common.append(bool(is_common[order].any()))
+                firsts.append(keys[order][~is_common[order]])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("set_key"), batch.column("rest"), pa.array(has_common, pa.bool_()), pa.array(least, pa.int64()),
+                 pa.array(firsts, pa.list_(pa.int64()))], ["set_key", "rest", "common", "shared", "firsts"])
+
+    return rows.mapInArrow(first, "set_key binary, rest boolean, common boolean, shared long, firsts array<long>")
+
+
+def _family_shingles(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The shingles of each set as keys that differ between families."""
+    homes = batch.column("home").to_numpy().view(np.uint64)
+    return [mix(np.frombuffer(x, np.uint64) + home).view(np.int64) for x, home in zip(batch.column("shingles").to_pylist(), homes)]
+
+
+def _rare_links(full: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """All links of those sets of the rest that have no common shingle among their first ones."""
+    posted = firsts.select("set_key", "shared", (F.col("rest") & ~F.col("common")).alias("seeks"), F.explode("firsts").alias("key"))
+    seeking = posted.where("seeks").select(F.col("set_key").alias("src"), F.col("shared").alias("src_shared"), "key")
+    pairs = (seeking.join(posted.withColumnRenamed("set_key", "dst"), "key").where(~F.col("seeks") | (F.col("src") < F.col("dst")))
+             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"), F.min(F.least("shared", "src_shared")).alias("least"))
+             .where(F.col("n") >= F.col("least")).select("src", "dst"))
+    sets = full.where("blocks > 1")
+    both = (pairs.join(sets.select(F.col("set_key").alias("src"), F.col("shingles").alias("left")), "src")
+            .join(sets.select(F.col("set_key").alias("dst"), F.col("shingles").alias("right")), "dst"))
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for left, right in zip(batch.column("left"), batch.column("right")):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                keep.append(100 * common >= percent * (len(a) + len(b) - common))
+            yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
+
+    return both.select("src", "dst", "left", "right").mapInArrow(near, "src binary, dst binary")
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
