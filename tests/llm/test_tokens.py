@@ -32,6 +32,13 @@ def test_tokens_match_the_library_and_decode(make_docs, corpus, library, ranks_p
         assert bytes(r["data"]) == texts[r["doc_id"]].encode()
 
 
+def test_every_character_is_cut_as_in_the_library(vocabulary, library):
+    encoder = bpe.TextEncoder(vocabulary)
+    texts = [f"a{chr(c)}b 1{chr(c)} {chr(c)}" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for at in range(0, len(texts), 50_000):
+        assert [t.tolist() for t in encoder.encode(texts[at:at + 50_000])] == library.encode_ordinary_batch(texts[at:at + 50_000])
+
+
 def test_any_bytes_edits_and_appends(vocabulary, library):
     r = random.Random(1)
     for _ in range(400):

@@ -17,16 +17,16 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tsumiki.llm.letters import SplitPattern
 from tsumiki.llm.words import small_batches
 
 #: How the public GPT-2 style rank files cut text before merging.
@@ -164,7 +164,7 @@ class TextEncoder:
     """Encodes texts piece by piece; tokens of short pieces are kept for later texts."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
-        self.vocabulary, self._split, self._kept = vocabulary, regex.compile(pattern).findall, {}
+        self.vocabulary, self._split, self._kept = vocabulary, SplitPattern(pattern), {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         pieces = [self._split(text) for text in texts]
@@ -217,20 +217,24 @@ def encode(docs: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT_
     kept; a column that has the name ``tokens`` already is replaced. The rank
     file (under 1 MB) is read once and sent to the executors.
     """
-    spark = docs.sparkSession
-    ranks = read_ranks(spark, ranks_path or default_ranks())
+    ranks = read_ranks(docs.sparkSession, ranks_path or default_ranks())
+    return with_tokens(docs, text, tokens, lambda: _encoder(ranks.value, pattern))
+
+
+def with_tokens(docs: DataFrame, text: str, tokens: str, encoder: Callable) -> DataFrame:
+    """``docs`` with ``tokens`` in place of ``text``, as the encoder that a task gets from ``encoder`` gives them."""
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, tokens)]
     packed = docs.select(F.struct(*others, F.lit(0).alias("_")).alias("row"), F.col(text).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks.value, pattern)
+        own = encoder()
         for batch in small_batches(batches, most=3 << 20):
-            encoded = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
+            encoded = own.encode([t or "" for t in batch.column("text").to_pylist()])
             ends = np.cumsum([0, *map(len, encoded)])
             values = pa.array(np.concatenate(encoded), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["row", "tokens"])
-        encoder.forget()
+        own.forget()
 
     schema = packed.select("row", F.array().cast("array<int>").alias("tokens")).schema
     return packed.mapInArrow(run, schema).select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in (text, tokens)],

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tsumiki.llm import bpe, lengths, ring
+from tsumiki.llm import bpe, lengths, ring, word_lexicon
 from tsumiki.llm.class_model import score_texts
 from tsumiki.llm.decontamination import contaminated
 from tsumiki.llm.near_duplicates import near_duplicates
@@ -35,6 +39,19 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("data", 256).alias("decoded_sha256"))
 
 
+@F.pandas_udf(T.StringType())
+def _ids_digest(tokens: pd.Series) -> pd.Series:
+    """SHA-256 of token ids stored as little-endian 32-bit integers."""
+    return tokens.map(lambda ids: hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
+
+
+def word_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token count by the word vocabulary, with digests of its ids and of the text decoded from them."""
+    encoded = word_lexicon.decode(word_lexicon.encode(_table(spark, root, "documents").select("doc_id", "text")))
+    return encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                          _ids_digest("tokens").alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the passages cut that an earlier document or place holds already."""
     return remove_repeated_spans(_table(spark, root, "documents"))
