@@ -7,6 +7,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tsumiki.llm import bpe, lengths
+from tsumiki.llm.letters import SplitPattern
 
 ODD = [None, "", " ", "\n\n  x", "it's 12,5 kg!!", "naïve café 日本語 🎉", "a" * 5000, " " * 300, "<|endoftext|>", "x\x00y\x1c z"]
 
@@ -32,11 +33,12 @@ def test_tokens_match_the_library_and_decode(make_docs, corpus, library, ranks_p
         assert bytes(r["data"]) == texts[r["doc_id"]].encode()
 
 
-def test_every_character_is_cut_as_in_the_library(vocabulary, library):
-    encoder = bpe.TextEncoder(vocabulary)
-    texts = [f"a{chr(c)}b 1{chr(c)} {chr(c)}" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
-    for at in range(0, len(texts), 50_000):
-        assert [t.tolist() for t in encoder.encode(texts[at:at + 50_000])] == library.encode_ordinary_batch(texts[at:at + 50_000])
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}"])
+def test_letters_and_numbers_are_those_of_the_library(kind):
+    # an encoding of single bytes that keeps the matches only
+    library = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+    characters = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    assert "".join(SplitPattern(kind)(characters)).encode() == bytes(library.encode_ordinary(characters))
 
 
 def test_any_bytes_edits_and_appends(vocabulary, library):

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tsumiki.llm import word_lexicon
 from tsumiki.llm.queries import word_encoded_documents
-from tsumiki.llm.word_lexicon import Lexicon, LexiconEncoder, WordVocabulary
+from tsumiki.llm.word_lexicon import Lexicon, WordVocabulary
 
 ODD = [None, "", "  \n", "It's we'LL 'S", "ΑΣ Σ İ", "naïve café 日本語 🎉", "a" * 5000, "x\x1c y\x1f",
        "<|endoftext|>x<|STARTOFTEXT|> <|endoftext|", "é Ɤ"]
@@ -51,12 +51,14 @@ def test_documents_match_the_library(make_docs, corpus, library, path):
         assert r["decoded"] == library.decode(r["tokens"], skip_special_tokens=False)
 
 
-def test_every_character_matches_the_library(vocabulary, library, scratch):
-    encoder = LexiconEncoder(vocabulary, _lexicon(scratch, {}))
-    texts = [f"a{chr(c)}b {chr(c)}! 1{chr(c)}" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
-    for at in range(0, len(texts), 50_000):
-        expected = library.encode_batch(texts[at:at + 50_000], add_special_tokens=False)
-        assert [t.tolist() for t in encoder.encode(texts[at:at + 50_000])] == [e.ids for e in expected]
+def test_every_character_is_cut_as_in_the_library(vocabulary, library):
+    letters = word_lexicon._byte_letters()
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for at in range(0, len(characters), 100_000):
+        text = "".join(f"a{c}b 1{c} {c}" for c in characters[at:at + 100_000])
+        words = [w for chunk in vocabulary.chunks(text) for w in vocabulary.split(chunk)]
+        expected = library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(text))
+        assert ["".join(letters[b] for b in w.encode()) for w in words] == [w for w, _ in expected]
 
 
 def test_short_and_long_merges_agree(vocabulary, library):

@@ -13,6 +13,7 @@ from tsumiki.llm import bpe, lengths, ring, word_lexicon
 from tsumiki.llm.class_model import score_texts
 from tsumiki.llm.decontamination import contaminated
 from tsumiki.llm.near_duplicates import near_duplicates
+from tsumiki.llm.part_codes import codebooks_digest, compress, with_label_error
 from tsumiki.llm.quality_model import score_quality
 from tsumiki.llm.quality_rules import judge
 from tsumiki.llm.sentence_spans import remove_repeated_spans
@@ -75,6 +76,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "item_id", "coverage", "consistency")
 
 
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding's code and what it leaves of the vector, with the total per label."""
+    coded = compress(_table(spark, root, "embeddings"))
+    errors = with_label_error(coded.vectors.select("vec_id", "label", "code", "error"))
+    return errors.select("vec_id", "code", "error", "label_error", F.lit(codebooks_digest(coded.codebooks)).alias("codebooks_sha256"))
+
+
 def rule_checked_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's rule measures, and whether the quality rules keep it."""
     judged = judge(_table(spark, root, "documents"), _table(spark, root, "labels"))
