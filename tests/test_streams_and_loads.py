@@ -30,6 +30,16 @@ def test_daily_revenue_stream_resumes_across_arrivals(spark, root, scratch, duck
     assert_same_as_sql(out, duck, LS.DAILY_SHIPPED_REVENUE_SQL)
 
 
+@pytest.mark.parametrize("job", [ST.order_line_changes_stream, ST.customer_recency_stream, ST.coupon_issue_stream,
+                                 ST.daily_shipped_revenue_stream, LD.order_line_changes_merge])
+def test_exports_without_rows_give_empty_tables(spark, root, scratch, job):
+    for name in ("order_lines", "order_line_changes", "coupons"):
+        os.makedirs(f"{scratch}/in/{name}.parquet")
+        pq.write_table(pq.read_table(f"{root}/{name}.parquet").slice(0, 0), f"{scratch}/in/{name}.parquet/part-0.parquet")
+    out = job(spark, f"{scratch}/in", f"{scratch}/out")
+    assert out.count() == 0 and len(out.columns) >= 3
+
+
 def test_stream_rerun_after_finish_changes_nothing(spark, root, scratch):
     first = canonical(ST.customer_recency_stream(spark, root, scratch).collect())
     second = canonical(ST.customer_recency_stream(spark, root, scratch).collect())
@@ -42,15 +52,18 @@ def test_change_stream_matches_batch_merge(spark, root, scratch):
     assert streamed == merged
 
 
-def test_merge_rewrites_only_the_buckets_of_changed_lines(spark, root, scratch):
+def _rows_written(table):
+    return sum(pq.ParquetFile(f).metadata.num_rows for f in glob.glob(f"{table}/data-*/*.parquet"))
+
+
+def test_merge_writes_only_changed_lines(spark, root, scratch):
     export, table = f"{scratch}/export", f"{scratch}/t/order_lines_merged"
     os.makedirs(export)
     for name in ("order_lines", "order_line_changes"):
         shutil.copyfile(f"{root}/{name}.parquet", f"{export}/{name}.parquet")
-    files = lambda: set(glob.glob(f"{table}/_bucket=*/*.parquet"))
     first = canonical(LD.order_line_changes_merge(spark, export, f"{scratch}/t").collect())
-    written = files()
-    assert canonical(LD.order_line_changes_merge(spark, export, f"{scratch}/t").collect()) == first and files() == written
+    written = _rows_written(table)
+    assert canonical(LD.order_line_changes_merge(spark, export, f"{scratch}/t").collect()) == first and _rows_written(table) == written
     # a later status of one line, made up for the test
     changes = pq.read_table(f"{root}/order_line_changes.parquet")
     known = {r[0] for r in first}
@@ -59,7 +72,7 @@ def test_merge_rewrites_only_the_buckets_of_changed_lines(spark, root, scratch):
     pq.write_table(pa.concat_tables([changes, pa.Table.from_pylist([late], changes.schema)]), f"{export}/order_line_changes.parquet")
     merged = LD.order_line_changes_merge(spark, export, f"{scratch}/t")
     assert merged.where((F.col("id") == late["id"]) & (F.col("status") == "保留")).count() == 1 and merged.count() == len(first)
-    assert len({os.path.dirname(f) for f in files() ^ written}) == 1
+    assert _rows_written(table) == written + 1
 
 
 def test_load_fails_on_a_changed_export(spark, root, scratch):
@@ -93,12 +106,10 @@ def test_streams_read_exports_stored_as_folders(spark, root, scratch):
 
 def test_change_stream_completes_a_base_load_that_stopped(spark, root, scratch):
     whole = canonical(ST.order_line_changes_stream(spark, root, f"{scratch}/whole").collect())
-    # what a stop leaves: some buckets of the base table, and no mark that it is complete
-    part = f"{scratch}/part/order_lines_current"
+    # what a stop leaves: data of the base table, and no version that names it
+    part = f"{scratch}/part/order_lines_current/data-stopped"
     os.makedirs(part)
-    for bucket in sorted(os.listdir(f"{scratch}/whole/order_lines_current"))[:20]:
-        if bucket.startswith("_bucket"):
-            shutil.copytree(f"{scratch}/whole/order_lines_current/{bucket}", f"{part}/{bucket}")
+    shutil.copy(glob.glob(f"{scratch}/whole/order_lines_current/data-*/*.parquet")[0], part)
     assert canonical(ST.order_line_changes_stream(spark, root, f"{scratch}/part").collect()) == whole
     unknown = spark.read.parquet(f"{scratch}/part/order_line_changes_unknown_ids")
     assert "received_at" in unknown.columns and unknown.count() > 0
@@ -153,9 +164,9 @@ def test_backfill_resumes_without_rewriting_finished_months(spark, root, scratch
     src = scan_sources(spark, root)
     table = f"{scratch}/order_mart_monthly"
     R.monthly_mart_backfill(spark, src, dt.date(2021, 1, 1), dt.date(2021, 2, 1), scratch)
-    before = {m: sorted(glob.glob(f"{table}/as_of={m}/*.parquet")) for m in ("2021-01-31", "2021-02-28")}
+    before = {m: sorted(glob.glob(f"{table}/as_of={m}/*/*.parquet")) for m in ("2021-01-31", "2021-02-28")}
     out = R.monthly_mart_backfill(spark, src, dt.date(2021, 1, 1), dt.date(2021, 3, 1), scratch)
-    after = {m: sorted(glob.glob(f"{table}/as_of={m}/*.parquet")) for m in ("2021-01-31", "2021-02-28")}
+    after = {m: sorted(glob.glob(f"{table}/as_of={m}/*/*.parquet")) for m in ("2021-01-31", "2021-02-28")}
     assert before == after and all(before.values())
     assert {r["as_of"] for r in out.select("as_of").distinct().collect()} == {
         dt.date(2021, 1, 31), dt.date(2021, 2, 28), dt.date(2021, 3, 31)}
@@ -174,10 +185,10 @@ def test_refresh_restart_finishes_only_the_missing_snapshot(spark, root, scratch
     # a run that stopped after committing the coupon mart only
     SNAP.write_snapshot(customer_coupon_mart(src.customers, src.coupons, as_of).select(*COUPON_MART_COLUMNS),
                         f"{scratch}/customer_coupon_mart", as_of)
-    coupon_files = sorted(glob.glob(f"{scratch}/customer_coupon_mart/as_of=2021-06-15/*.parquet"))
+    coupon_files = sorted(glob.glob(f"{scratch}/customer_coupon_mart/as_of=2021-06-15/*/*.parquet"))
     assert not SNAP.snapshot_exists(spark, f"{scratch}/customer_order_mart", as_of)
     counts = {r["mart"]: r["row_count"] for r in R.daily_mart_refresh(spark, src, as_of, scratch).collect()}
-    assert sorted(glob.glob(f"{scratch}/customer_coupon_mart/as_of=2021-06-15/*.parquet")) == coupon_files
+    assert sorted(glob.glob(f"{scratch}/customer_coupon_mart/as_of=2021-06-15/*/*.parquet")) == coupon_files
     assert counts["customer_coupon_mart"] == src.customers.count()
     assert counts["customer_order_mart"] == SNAP.read_snapshot(spark, f"{scratch}/customer_order_mart", as_of).count() > 0
     assert spark.read.parquet(f"{scratch}/_runs").count() == 2

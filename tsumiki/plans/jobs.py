@@ -24,6 +24,8 @@ from tsumiki.plans import loads as LD
 from tsumiki.plans import models as MD
 from tsumiki.plans import order_mart as M
 from tsumiki.plans import refresh as R
+from tsumiki.plans.coupon_history import coupon_slot_history
+from tsumiki.plans.mart_update import update_order_mart
 from tsumiki.session import work_folder
 from tsumiki.sources import snapshots as SNAP
 from tsumiki.sources.tables import read_table, scan_sources
@@ -144,6 +146,16 @@ def customer_coupon_mart(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
     return SNAP.read_snapshot(spark, table, as_of).select(*C.COUPON_MART_COLUMNS)
 
 
+HISTORY_FIRST = dt.date(2021, 5, 1)
+HISTORY_LAST = dt.date(2021, 6, 30)
+
+
+def coupon_mart_history(spark: SparkSession, root: str, first_day: dt.date = HISTORY_FIRST,
+                        last_day: dt.date = HISTORY_LAST, cfg: Config = DEFAULT) -> DataFrame:
+    """The coupon in each filled slot of each customer, for every day of the range."""
+    return coupon_slot_history(read_table(spark, root, "customers"), read_table(spark, root, "coupons"), first_day, last_day, cfg)
+
+
 def coupon_usage_by_event(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return C.coupon_usage_by_event(read_table(spark, root, "coupons"), as_of)
 
@@ -339,6 +351,12 @@ def daily_mart_refresh(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
     return R.daily_mart_refresh(spark, scan_sources(spark, root), as_of, work_folder(spark, "marts", root), cfg)
 
 
+def order_mart_incremental_update(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                                  cfg: Config = DEFAULT) -> DataFrame:
+    """Applies the change feed to a stored order mart of its own; returns the buyers whose lines changed."""
+    return update_order_mart(spark, scan_sources(spark, root), as_of, work_folder(spark, "updated_marts", root), cfg)
+
+
 def monthly_mart_backfill(spark: SparkSession, root: str, first_month: dt.date = BACKFILL_FIRST,
                           last_month: dt.date = BACKFILL_LAST, cfg: Config = DEFAULT) -> DataFrame:
     return R.monthly_mart_backfill(spark, scan_sources(spark, root), first_month, last_month,

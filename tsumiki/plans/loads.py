@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tsumiki.sources import snapshots as SNAP
 from tsumiki.sources.tables import SCHEMAS, check_every_file, read_table
+from tsumiki.sources.versioned import StoredTable
 
 STATE_COLUMNS = ["status", "ship_dt", "cancel_dt", "return_dt"]
 CURRENT_LINE_COLUMNS = ["id", "order_id", "customer", "goods", *STATE_COLUMNS, "updated_at"]
@@ -89,19 +90,18 @@ def latest_line_state(order_lines: DataFrame, changes: DataFrame) -> DataFrame:
 def order_line_changes_merge(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Upserts the line export and its change feed into the keyed table ``target``/order_lines_merged.
 
-    Only lines that are new or differ from the stored ones are written, and
-    with them the hash buckets they fall in. A run that stopped half-way left
-    some buckets as they were; the next one finds and writes the rest. Feed
-    rows naming unknown ids go to a side table.
+    Only lines that are new or differ from the stored ones are written, in one
+    switch; a run that stopped half-way changed nothing. Feed rows naming
+    unknown ids go to a side table.
     """
-    table = f"{target}/order_lines_merged"
+    table = StoredTable(spark, f"{target}/order_lines_merged", ["id"])
     lines, changes = read_table(spark, root, "order_lines"), read_table(spark, root, "order_line_changes")
     current = latest_line_state(lines, changes)
-    if SNAP.path_exists(spark, table):
-        stored = spark.read.schema(current.schema).parquet(table)
+    if table.exists():
+        stored = table.read()
         same = [current[c].eqNullSafe(stored[c]) for c in current.columns if c != "id"]
         current = current.join(stored, reduce(and_, same, current["id"] == stored["id"]), "left_anti")
-    SNAP.upsert_by_key(current, table, ["id"])
+    table.change(current)
     unknown = changes.join(lines.select("id"), "id", "left_anti")
     SNAP.replace_table(unknown, f"{target}/order_line_changes_unknown_ids")
-    return SNAP.read_keyed_table(spark, table).select(*CURRENT_LINE_COLUMNS)
+    return table.read().select(*CURRENT_LINE_COLUMNS)

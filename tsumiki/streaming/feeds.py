@@ -6,12 +6,10 @@ folder, so a restart resumes exactly where the last committed batch ended),
 and upserts every micro-batch's changed keys into a table that readers can
 query at any time.
 
-The result table is partitioned by a hash bucket of its key. A batch
-rewrites only the buckets it touches, with dynamic partition overwrite, so
-an update is one atomic partition swap per bucket and the table is updated
-in place without rewriting it whole. Update mode hands each batch the full
-new values of the changed keys (not deltas), so replaying a batch after a
-failure writes the same rows again, also where it had written some buckets.
+A batch writes its changed keys only, and readers see all of them at once (see
+``tsumiki.sources.versioned``). Update mode hands each batch the full new values
+of the changed keys (not deltas), so replaying a batch after a failure leaves
+the same table. An export without rows gives an empty table.
 
 No watermark is set: rows arriving weeks late are still counted. The state
 therefore keeps one entry per key (per day, customer, campaign day or line)
@@ -27,11 +25,11 @@ from pyspark.sql import functions as F
 from tsumiki.config import DEFAULT, Config
 from tsumiki.functions import expressions as E
 from tsumiki.operators import lines as L
+from tsumiki.operators.joins import broadcast_if_small
 from tsumiki.operators.orders import distinct_lines
 from tsumiki.plans.loads import CURRENT_LINE_COLUMNS, STATE_COLUMNS
-from tsumiki.sources import snapshots as SNAP
-from tsumiki.sources.snapshots import bucket_of, read_keyed_table, upsert_by_key
 from tsumiki.sources.tables import SCHEMAS, read_table
+from tsumiki.sources.versioned import StoredTable
 
 # files per micro-batch, so a large backlog is worked off in bounded batches
 FILES_PER_BATCH = 256
@@ -51,16 +49,26 @@ def export_stream(spark: SparkSession, root: str, name: str, files_per_batch: in
     return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
-def _run(query_df: DataFrame, checkpoint: str, handler) -> None:
+def _run(query_df: DataFrame, table: StoredTable, handler) -> None:
+    """Work off all new files; progress and state live beside the table's data."""
     query_df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     q = (query_df.writeStream.outputMode("update")
-         .option("checkpointLocation", checkpoint)
+         .option("checkpointLocation", f"{table.path}/_progress")
          .foreachBatch(handler)
          .trigger(availableNow=True)
          .start())
     q.awaitTermination()
 
 
+def _keep_current(agg: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """The table at ``path`` with the running aggregate ``agg`` of a stream, after all new files."""
+    table = StoredTable(agg.sparkSession, path, keys)
+    if not table.exists():
+        table.replace(agg.sparkSession.createDataFrame([], agg.schema))
+    _run(agg, table, lambda rows, _: table.change(rows))
+    return table.read()
+
+
 def daily_shipped_revenue_stream(spark: SparkSession, root: str, store: str, cfg: Config = DEFAULT) -> DataFrame:
     """Net revenue and line count shipped per day, each copy of a line counted."""
     lines = export_stream(spark, root, "order_lines")
@@ -68,10 +76,7 @@ def daily_shipped_revenue_stream(spark: SparkSession, root: str, store: str, cfg
     lines = L.with_net_price(lines, cfg).withColumn("revenue", E.line_revenue(F.col("net_price"), F.col("qty")))
     agg = (lines.groupBy(F.to_date("ship_dt").alias("ship_date"))
            .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")))
-    table = f"{store}/daily_shipped_revenue"
-    _run(agg, f"{store}/_progress/daily_shipped_revenue",
-         lambda df, _: upsert_by_key(df, table, ["ship_date"]))
-    return read_keyed_table(spark, table).select("ship_date", "revenue", "lines")
+    return _keep_current(agg, f"{store}/daily_shipped_revenue", ["ship_date"])
 
 
 def customer_recency_stream(spark: SparkSession, root: str, store: str) -> DataFrame:
@@ -80,9 +85,7 @@ def customer_recency_stream(spark: SparkSession, root: str, store: str) -> DataF
     lines = L.valid_order_lines(lines).where(F.col("customer").isNotNull() & F.col("id").isNotNull())
     agg = (lines.select("id", "customer", "ship_dt").dropDuplicates(["id"])
            .groupBy("customer").agg(F.max("ship_dt").alias("last_ship_dt"), F.count(F.lit(1)).alias("lines")))
-    table = f"{store}/customer_recency"
-    _run(agg, f"{store}/_progress/customer_recency", lambda df, _: upsert_by_key(df, table, ["customer"]))
-    return read_keyed_table(spark, table).select("customer", "last_ship_dt", "lines")
+    return _keep_current(agg, f"{store}/customer_recency", ["customer"])
 
 
 def coupon_issue_stream(spark: SparkSession, root: str, store: str) -> DataFrame:
@@ -91,48 +94,42 @@ def coupon_issue_stream(spark: SparkSession, root: str, store: str) -> DataFrame
     agg = (coupons.select("coupon", "coupon_event", "issued_at", "used").dropDuplicates(["coupon"])
            .groupBy("coupon_event", F.to_date("issued_at").alias("issue_date"))
            .agg(F.count(F.lit(1)).alias("issued"), F.count_if(F.col("used")).alias("used")))
-    table = f"{store}/coupon_issue_counts"
-    _run(agg, f"{store}/_progress/coupon_issue_counts",
-         lambda df, _: upsert_by_key(df, table, ["coupon_event", "issue_date"]))
-    return read_keyed_table(spark, table).select("coupon_event", "issue_date", "issued", "used")
+    return _keep_current(agg, f"{store}/coupon_issue_counts", ["coupon_event", "issue_date"])
 
 
 def order_line_changes_stream(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Applies the status change feed to the current order-line table as a stream.
 
-    The table starts as the line export (one row per id); a marker is set once
-    it is complete, and until then a restart writes it again. Each batch takes
-    the latest change per id and reads only the hash buckets of the table that
-    its ids fall in. A change replaces a line's status fields when it is
-    strictly later than the line's current time (on a tie the line keeps its
-    values). That time only grows, so the result does not depend on arrival
-    order, and a replayed batch writes the same rows. Feed rows for ids absent
-    from the table go to a side table as they came, one partition per batch.
+    The table starts as the line export (one row per id), stored whole before
+    the first batch. Each batch takes the latest change per id. A change replaces
+    a line's status fields when it is strictly later than the line's current time
+    (on a tie the line keeps its values). That time only grows, so the result
+    does not depend on arrival order, and a replayed batch changes nothing more.
+    Feed rows for ids absent from the table go to a side table as they came, one
+    partition per batch.
     """
-    table = f"{store}/order_lines_current"
+    table = StoredTable(spark, f"{store}/order_lines_current", ["id"])
     side = f"{store}/order_line_changes_unknown_ids"
-    if not SNAP.is_marked(spark, table):
+    if not table.exists():
         base = distinct_lines(read_table(spark, root, "order_lines"),
                               ["order_id", "customer", "goods", *STATE_COLUMNS, "updated_at"])
-        upsert_by_key(base.select(*CURRENT_LINE_COLUMNS), table, ["id"])
-        SNAP.mark(spark, table)
+        table.replace(base.select(*CURRENT_LINE_COLUMNS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_bucket", bucket_of(["id"])).persist()
+        rows = batch.persist()
+        rows.count()  # with the batch in memory its size is known, and small ones are broadcast
+        latest = rows.groupBy("id").agg(F.max_by(F.struct(*STATE_COLUMNS), "changed_at").alias("_state"),
+                                        F.max("changed_at").alias("changed_at"))
+        named = table.read().join(broadcast_if_small(latest), "id").persist()
         try:
-            # at most one value per bucket
-            touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
-            current = spark.read.parquet(table).where(F.col("_bucket").isin(touched)).drop("_bucket")
-            (rows.drop("_bucket").join(current.select("id"), "id", "left_anti").withColumn("batch_id", F.lit(batch_id))
+            (rows.join(named.select("id"), "id", "left_anti").withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(side))
-            latest = rows.groupBy("id").agg(F.max_by(F.struct(*STATE_COLUMNS), "changed_at").alias("_state"),
-                                            F.max("changed_at").alias("changed_at"))
-            winners = latest.join(current, "id").where(F.col("changed_at") > F.col("updated_at")).select(
+            table.change(named.where(F.col("changed_at") > F.col("updated_at")).select(
                 "id", "order_id", "customer", "goods", *[F.col(f"_state.{c}").alias(c) for c in STATE_COLUMNS],
-                F.col("changed_at").alias("updated_at"))
-            upsert_by_key(winners, table, ["id"])
+                F.col("changed_at").alias("updated_at")))
         finally:
+            named.unpersist()
             rows.unpersist()
 
-    _run(export_stream(spark, root, "order_line_changes"), f"{store}/_progress/order_line_changes", apply)
-    return read_keyed_table(spark, table).select(*CURRENT_LINE_COLUMNS)
+    _run(export_stream(spark, root, "order_line_changes"), table, apply)
+    return table.read()
