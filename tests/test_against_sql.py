@@ -49,6 +49,10 @@ CASES = [
     (jobs.customer_identity_resolution, CA.CUSTOMER_IDENTITY_RESOLUTION_SQL),
     (jobs.order_summary, OS.ORDER_SUMMARY_SQL),
     (jobs.basket_size_distribution, OS.BASKET_SIZE_DISTRIBUTION_SQL),
+    (jobs.basket_value_by_channel, OS.BASKET_VALUE_BY_CHANNEL_SQL),
+    (jobs.order_mart_reconciliation, OS.ORDER_MART_RECONCILIATION_SQL.format(as_of=A)),
+    (jobs.subscription_cycle_adherence, CA.SUBSCRIPTION_CYCLE_ADHERENCE_SQL),
+    (jobs.subscription_shipment_plan, CA.SUBSCRIPTION_SHIPMENT_PLAN_SQL.format(as_of=A)),
     (jobs.promotion_code_revenue, OS.PROMOTION_CODE_REVENUE_SQL),
     (jobs.daily_orders_by_channel, OS.DAILY_ORDERS_BY_CHANNEL_SQL),
     (jobs.ship_lead_time, OS.SHIP_LEAD_TIME_SQL),

@@ -105,6 +105,8 @@ class Config:
     # guest account shared by anonymous buyers; it holds a large share of lines
     guest_customer: str = "9000000000"
     subscription_cancel_event: str = "解約"  # subscription cancelled
+    subscription_pause_event: str = "休止"  # subscription paused
+    subscription_skip_event: str = "スキップ"  # one shipment skipped
 
 
 DEFAULT = Config()

@@ -1,12 +1,16 @@
-"""Input health checks: copies, orphans, late arrivals and a column profile."""
+"""Input health checks: copies, orphans, late arrivals, a column profile and an account of all order lines."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tsumiki.config import DEFAULT, Config
+from tsumiki.functions import expressions as E
 from tsumiki.operators.joins import broadcast_if_small, join_nullable_key
-from tsumiki.operators.orders import distinct_lines
+from tsumiki.operators.orders import distinct_lines, priced
 
 
 def duplicate_order_lines(order_lines: DataFrame) -> DataFrame:
@@ -64,3 +68,34 @@ def source_table_profile(tables: dict[str, DataFrame]) -> DataFrame:
         prof = table_profile(df, name)
         out = prof if out is None else out.unionByName(prof)
     return out
+
+
+def order_mart_reconciliation(order_lines: DataFrame, customers: DataFrame, goods_work: DataFrame, as_of: dt.date,
+                              cfg: Config = DEFAULT) -> DataFrame:
+    """What becomes of every exported line in the order mart of ``as_of``, per order month and outcome.
+
+    The mart repeats a line for every copy of it and for every row of its
+    customer and SKU in the masters; ``mart_rows`` and ``mart_revenue`` count
+    these repeats, ``lines`` and ``revenue`` each id once. Lines are folded to
+    (customer, SKU, month) before they meet the masters, so an account has no
+    more rows in the join than catalogue and calendar allow.
+    """
+    revenue, rows = F.col("revenue"), F.col("export_rows")
+    by_dates = (F.when(F.col("cancel_dt").isNotNull(), "cancelled").when(F.col("return_dt").isNotNull(), "returned")
+                .when(F.col("order_date") > E.as_date(as_of), "future"))
+    ids = (priced(order_lines, cfg)
+           .groupBy("id", "customer", "goods", E.month_start(F.col("order_date")).alias("order_month"), by_dates.alias("dropped"))
+           .agg(F.count(F.lit(1)).alias("export_rows"), F.max("revenue").alias("revenue")))
+    key = ["customer", "goods", "order_month", "dropped"]
+    cells = ids.groupBy(*key).agg(F.sum(rows).alias("export_rows"), F.count("id").alias("lines"), F.sum(revenue).alias("revenue"),
+                                  F.sum(revenue * rows).alias("rows_revenue"))
+    buyers = customers.where(F.col("customer").isNotNull()).groupBy("customer").agg(F.count(F.lit(1)).alias("_customers"))
+    skus = goods_work.where(F.col("goods").isNotNull()).groupBy("goods").agg(F.count(F.lit(1)).alias("_skus"))
+    cells = cells.join(buyers, "customer", "left").join(broadcast_if_small(skus), "goods", "left")
+    outcome = (F.when(F.col("dropped").isNotNull(), F.col("dropped")).when(F.col("_customers").isNull(), "unknown_customer")
+               .when(F.col("_skus").isNull(), "unknown_goods").otherwise("counted"))
+    repeats = F.when(F.col("outcome") == "counted", F.col("_customers") * F.col("_skus"))
+    return (cells.withColumn("outcome", outcome).groupBy("order_month", "outcome")
+            .agg(F.sum(rows).alias("export_rows"), F.sum("lines").alias("lines"), F.sum(revenue).alias("revenue"),
+                 F.coalesce(F.sum(rows * repeats), F.lit(0)).alias("mart_rows"),
+                 F.sum(F.col("rows_revenue") * repeats).alias("mart_revenue")))

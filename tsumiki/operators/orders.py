@@ -14,6 +14,7 @@ from tsumiki.config import DEFAULT, Config
 from tsumiki.functions import expressions as E
 from tsumiki.operators import lines as L
 from tsumiki.operators.joins import broadcast_if_small
+from tsumiki.operators.ranking import exact_percentiles
 
 
 def distinct_lines(order_lines: DataFrame, columns: list[str]) -> DataFrame:
@@ -45,10 +46,13 @@ def valid_distinct_lines(order_lines: DataFrame, columns: list[str], cfg: Config
     return priced(distinct_lines(L.valid_order_lines(order_lines), needed), cfg)
 
 
-def order_summary(order_lines: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """One row per order: customer, date, line counts, quantity, net revenue, cancellation."""
+def order_summary(order_lines: DataFrame, cfg: Config = DEFAULT, smallest: tuple[str, ...] = ()) -> DataFrame:
+    """One row per order: customer, date, line counts, quantity, net revenue, cancellation.
+
+    Columns named in ``smallest`` follow, each with its smallest value among all lines of the order.
+    """
     lines = priced(distinct_order_lines(order_lines, ["customer", "order_dt", "ship_dt", "cancel_dt", "return_dt",
-                                                      "qty", "price"]), cfg)
+                                                      "qty", "price", *smallest]), cfg)
     valid = F.col("cancel_dt").isNull() & F.col("return_dt").isNull()
     return (lines.groupBy("order_id")
             .agg(F.min("customer").alias("customer"),
@@ -58,7 +62,22 @@ def order_summary(order_lines: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
                  E.sum_if(valid, F.col("qty")).alias("qty"),
                  E.sum_if(valid, F.col("revenue")).alias("net_revenue"),
                  F.max(F.when(valid, F.to_date("ship_dt"))).alias("last_ship_date"),
-                 F.max(F.col("cancel_dt").isNotNull()).alias("cancelled")))
+                 F.max(F.col("cancel_dt").isNotNull()).alias("cancelled"),
+                 *[F.min(c).alias(c) for c in smallest]))
+
+
+def basket_value_by_channel(order_lines: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Distribution of order values per order month and sales channel; orders without a value are left out."""
+    orders = (order_summary(order_lines, cfg, smallest=("site",)).where(F.col("net_revenue").isNotNull())
+              .select(E.month_start(F.col("order_date")).alias("order_month"), "site", F.col("net_revenue").alias("value"))
+              .checkpoint())
+    group = ["order_month", "site"]
+    totals = orders.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("value").alias("total_value"), F.avg("value").alias("mean_value"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    percents = [25, 50, 75, 90]
+    return totals.join(exact_percentiles(orders, group, "value", percents), group).select(
+        *group, "orders", "total_value", "mean_value", "min_value", *[f"p{p}" for p in percents], "max_value")
 
 
 def basket_size_distribution(order_lines: DataFrame) -> DataFrame:

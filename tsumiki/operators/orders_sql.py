@@ -69,3 +69,31 @@ SELECT date_trunc('month', CAST(v.ship_dt AS DATE))::DATE AS ship_month, g.goods
        CAST(count(DISTINCT v.customer) AS BIGINT) AS buyers
 FROM ({_VALID}) v JOIN (SELECT goods, {GOODS_TYPE_SQL} AS goods_type FROM goods_work) g ON g.goods = v.goods
 WHERE v.ship_dt IS NOT NULL GROUP BY ALL"""
+
+BASKET_VALUE_BY_CHANNEL_SQL = f"""
+WITH orders AS (
+  SELECT date_trunc('month', CAST(min(order_dt) AS DATE))::DATE AS order_month, min(site) AS site,
+         sum(revenue) FILTER (WHERE cancel_dt IS NULL AND return_dt IS NULL) AS value
+  FROM ({_PRICED}) WHERE order_id IS NOT NULL GROUP BY order_id),
+lists AS (SELECT order_month, site, list_sort(list(value)) AS v FROM orders WHERE value IS NOT NULL GROUP BY ALL)
+SELECT order_month, site, CAST(len(v) AS BIGINT) AS orders, list_sum(v) AS total_value, list_avg(v) AS mean_value,
+       v[1] AS min_value, v[(25 * len(v) + 99) // 100] AS p25, v[(50 * len(v) + 99) // 100] AS p50,
+       v[(75 * len(v) + 99) // 100] AS p75, v[(90 * len(v) + 99) // 100] AS p90, v[len(v)] AS max_value
+FROM lists"""
+
+ORDER_MART_RECONCILIATION_SQL = f"""
+WITH matched AS (
+  SELECT *, (SELECT count(*) FROM customers c WHERE c.customer = o.customer) AS buyers,
+         (SELECT count(*) FROM goods_work g WHERE g.goods = o.goods) AS skus
+  FROM order_lines o),
+lines AS (
+  SELECT id, date_trunc('month', CAST(order_dt AS DATE))::DATE AS order_month, buyers * skus AS repeats,
+         CAST({_net_price('price', 'CAST(order_dt AS DATE)')} AS DOUBLE) * qty AS revenue,
+         CASE WHEN cancel_dt IS NOT NULL THEN 'cancelled' WHEN return_dt IS NOT NULL THEN 'returned'
+              WHEN CAST(order_dt AS DATE) > DATE '{{as_of}}' THEN 'future' WHEN buyers = 0 THEN 'unknown_customer'
+              WHEN skus = 0 THEN 'unknown_goods' ELSE 'counted' END AS outcome
+  FROM matched)
+SELECT order_month, outcome, CAST(sum(n) AS BIGINT) AS export_rows, CAST(count(*) AS BIGINT) AS lines, sum(revenue) AS revenue,
+       CAST(sum(CASE WHEN outcome = 'counted' THEN n * repeats ELSE 0 END) AS BIGINT) AS mart_rows,
+       sum(CASE WHEN outcome = 'counted' THEN revenue * n * repeats END) AS mart_revenue
+FROM (SELECT *, count(*) AS n FROM lines GROUP BY ALL) GROUP BY order_month, outcome"""

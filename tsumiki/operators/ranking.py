@@ -69,3 +69,31 @@ def spread_row_number(df: DataFrame, group: list[str], order: list[str], name: s
     out = ranged.join(offsets, cond, "inner")
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
         "_part", "_local", "_offset", "_g_part", *[f"_g_{c}" for c in group])
+
+
+def exact_percentiles(df: DataFrame, group: list[str], value: str, percents: list[int], partitions: int | None = None) -> DataFrame:
+    """Per ``group``, the value at position ceil(p * n / 100) of its sorted values, as ``p{percent}``; never interpolated.
+
+    Values are folded to counts and range-partitioned on (group, value). Each
+    range adds up the counts of its part of a group, and the group's counts in
+    earlier ranges give the offset, so no task sorts a large group. Null values
+    are left out. ``group`` columns hold no nulls.
+    """
+    parts = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    # stored once: range bounds are sampled per evaluation, and both branches below must see the same ranges
+    ranged = counts.repartitionByRange(parts, *group, value).withColumn("_part", F.spark_partition_id()).checkpoint()
+    up_to = Window.partitionBy("_part", *group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = ranged.groupBy("_part", *group).agg(F.sum("_n").alias("_total"))
+    whole = Window.partitionBy(*group)
+    offsets = totals.select(
+        "_part", *group, F.sum("_total").over(whole).alias("_rows"),
+        (F.sum("_total").over(whole.orderBy("_part")) - F.col("_total")).alias("_offset"))
+    placed = (ranged.withColumn("_local", F.sum("_n").over(up_to)).join(offsets, ["_part", *group])
+              .withColumn("_end", F.col("_offset") + F.col("_local")))
+
+    def at(percent: int):
+        place = F.floor((F.col("_rows") * percent + 99) / 100)
+        return F.max(F.when((F.col("_end") - F.col("_n") < place) & (place <= F.col("_end")), F.col(value)))
+
+    return placed.groupBy(*group).agg(*[at(p).alias(f"p{p}") for p in percents])

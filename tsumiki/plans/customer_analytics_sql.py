@@ -156,3 +156,37 @@ SELECT p.a AS antecedent, p.b2 AS consequent, CAST(p.ab AS BIGINT) AS orders, p.
        p.ab / sa.c AS confidence, (p.ab / sa.c) / (sb.c / nb.n) AS lift
 FROM p JOIN s sa ON sa.goods = p.a JOIN s sb ON sb.goods = p.b2, nb
 WHERE p.ab / sa.c >= 0.1"""
+
+SUBSCRIPTION_CYCLE_ADHERENCE_SQL = """
+WITH days AS (
+  SELECT DISTINCT regular_sales, CAST(ship_dt AS DATE) AS day FROM order_lines
+  WHERE cancel_dt IS NULL AND return_dt IS NULL AND regular > 0 AND ship_dt IS NOT NULL),
+pairs AS (SELECT *, lag(day) OVER (PARTITION BY regular_sales ORDER BY day) AS before FROM days),
+judged AS (
+  SELECT regular_sales, day - before AS gap,
+         coalesce((SELECT cycle_days FROM regulars r WHERE r.regular_sales = p.regular_sales AND CAST(create_dt AS DATE) <= day
+                   ORDER BY create_dt DESC, cycle_days LIMIT 1),
+                  (SELECT min(cycle_days) FROM regulars r WHERE r.regular_sales = p.regular_sales)) AS cycle,
+         EXISTS (SELECT 1 FROM regulars r WHERE r.regular_sales = p.regular_sales AND event = 'スキップ'
+                 AND CAST(create_dt AS DATE) > before AND CAST(create_dt AS DATE) <= day) AS skip
+  FROM pairs p WHERE before IS NOT NULL)
+SELECT regular_sales, CAST(count(*) FILTER (WHERE gap <= cycle) AS BIGINT) AS on_time,
+       CAST(count(*) FILTER (WHERE gap > cycle AND NOT skip) AS BIGINT) AS late,
+       CAST(count(*) FILTER (WHERE gap > cycle AND skip) AS BIGINT) AS skipped,
+       on_time / nullif(on_time + late + skipped, 0) AS on_time_rate
+FROM (SELECT DISTINCT regular_sales FROM regulars) LEFT JOIN judged USING (regular_sales) GROUP BY regular_sales"""
+
+SUBSCRIPTION_SHIPMENT_PLAN_SQL = """
+WITH known AS (SELECT * FROM regulars WHERE CAST(create_dt AS DATE) <= DATE '{as_of}'),
+current_rows AS (SELECT * FROM known k WHERE create_dt = (SELECT max(create_dt) FROM known m WHERE m.regular_sales = k.regular_sales)),
+terms AS (
+  SELECT regular_sales, arg_max(struct_pack(n := next_ship_date, c := cycle_days, g := goods),
+                                struct_pack(n := coalesce(next_ship_date, DATE '0001-01-01'), c := cycle_days, g := goods)) AS t
+  FROM current_rows GROUP BY regular_sales HAVING NOT bool_or(event = '休止')),
+running AS (
+  SELECT t.n AS next_day, t.c AS cycle, t.g AS goods FROM terms WHERE regular_sales NOT IN (
+    SELECT regular_sales FROM regulars WHERE event = '解約' AND (create_dt IS NULL OR CAST(create_dt AS DATE) <= DATE '{as_of}')))
+SELECT goods, due_date, CAST(count(*) AS BIGINT) AS shipments
+FROM running, (SELECT DATE '{as_of}' + CAST(i AS INTEGER) AS due_date FROM range(1, 31) r(i))
+WHERE due_date = next_day OR (cycle >= 1 AND due_date > next_day AND (due_date - next_day) % cycle = 0)
+GROUP BY ALL"""

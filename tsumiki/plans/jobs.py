@@ -187,6 +187,10 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     return O.basket_size_distribution(_lines(spark, root))
 
 
+def basket_value_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return O.basket_value_by_channel(_lines(spark, root))
+
+
 def promotion_code_revenue(spark: SparkSession, root: str) -> DataFrame:
     return O.promotion_code_revenue(_lines(spark, root))
 
@@ -243,6 +247,19 @@ def subscription_churn_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     return SU.subscription_churn_by_cohort(subscription_shipments(spark, root))
 
 
+def subscription_cycle_adherence(spark: SparkSession, root: str) -> DataFrame:
+    return SU.subscription_cycle_adherence(read_table(spark, root, "regulars"), _lines(spark, root))
+
+
+def subscription_shipment_plan(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    return SU.subscription_shipment_plan(read_table(spark, root, "regulars"), as_of, days)
+
+
+def order_mart_reconciliation(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, cfg: Config = DEFAULT) -> DataFrame:
+    return H.order_mart_reconciliation(_lines(spark, root), read_table(spark, root, "customers"),
+                                       read_table(spark, root, "goods_work"), as_of, cfg)
+
+
 def duplicate_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return H.duplicate_order_lines(_lines(spark, root))
 
