@@ -1,5 +1,9 @@
 """Identity resolution against a union-find on invented customer rows."""
 
+from pyspark.sql import functions as F
+
+from tsumiki.operators import components
+from tsumiki.operators.components import connected_components
 from tsumiki.operators.customers import customer_identity_resolution
 from tsumiki.sources.tables import CUSTOMERS
 
@@ -60,3 +64,30 @@ def test_a_long_chain_is_one_person(spark):
             for k in range(1000)]
     got = customer_identity_resolution(frame(spark, CUSTOMERS, rows)).collect()
     assert {(r["person_id"], r["group_size"]) for r in got} == {("c0000", 1000)}
+
+
+def test_links_of_a_hub_spread_over_tasks(spark):
+    star = spark.range(1, 100_001).select(F.col("id").alias("u"), F.lit(0).cast("long").alias("v"))
+    assert components._hubs(star, 100_000) == [0]
+    both = components._both_ways(star)
+    smallest = both.groupBy("u").agg(F.min("v").alias("m"))
+    # as with tables too large to broadcast or to put together in one task
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = components._with_smallest(both.where("v > u"), smallest, [0]).groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(joined) == 8 and max(r["count"] for r in joined) < 25_000
+    found = connected_components(star.withColumnsRenamed({"u": "src", "v": "dst"}))
+    assert found.where("component = 0").count() == found.count() == 100_001
+
+
+def test_hubs_with_binary_keys(spark, monkeypatch):
+    monkeypatch.setattr(components, "TASK_LINKS", 5)
+    links = [(b"hub", bytes([200, i])) for i in range(40)] + [(b"zz", bytes([200, i])) for i in range(0, 40, 2)] + [(b"a", b"b"), (b"b", b"c"), (None, b"a")]
+    found = {bytes(r[0]): bytes(r[1]) for r in connected_components(spark.createDataFrame(links, "src binary, dst binary")).collect()}
+    assert found == {n: b"hub" for link in links[:60] for n in link} | {n: b"a" for n in (b"a", b"b", b"c")}
