@@ -33,10 +33,12 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates; of repeated rows, one."""
-    copies = near_duplicates(docs).where(~F.col("kept"))
-    single = docs.withColumn("_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_key"]).drop("_key")
-    return _with_rows(single, copies, "left_anti")
+    """One document of each group of near duplicates; of repeated rows, one. Null and empty texts stay."""
+    # one key without nulls serves both the join and the removal of repeats, so that texts are shuffled once
+    key = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id")]
+    kept = near_duplicates(docs).where("kept").select(*key, F.col("text_key").alias("_key"))
+    keyed = docs.select("*", *key, F.xxhash64("text").alias("_key"))
+    return keyed.join(kept, ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
