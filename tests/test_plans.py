@@ -64,3 +64,17 @@ def test_order_reports_shuffle_lines_once(spark, root):
     for job in (jobs.order_summary, jobs.basket_size_distribution):
         plan = _plan(job(spark, root))
         assert plan.count("hashpartitioning(order_id") == 1 and "hashpartitioning(id" not in plan
+
+
+def test_order_mart_reads_the_lines_twice(spark, root, monkeypatch):
+    src = scan_sources(spark, root)
+    stored = []
+
+    def checkpoint(df):
+        stored.append(df)
+        return spark.createDataFrame([], df.schema)
+
+    monkeypatch.setattr(type(src.order_lines), "checkpoint", checkpoint)
+    mart = M.customer_order_mart(src.order_lines, src.customers, src.goods_work, src.regulars, AS_OF)
+    scans = [line for df in [*stored, mart] for line in _optimized(df).splitlines() if "Relation" in line and "line_no" in line]
+    assert len(stored) == 2 and len(scans) == 2

@@ -3,23 +3,24 @@
 Plan, designed so that no task ever holds all lines of one customer (the
 shared guest account alone holds a tenth of them):
 
-1. Valid lines are joined to the broadcast product master (left join, so
-   lines of unknown SKUs still count toward the customer's order days).
-2. Surviving lines are aggregated into *cells*, one per (customer,
-   order_date, ship_date). Every measure but the baskets is additive, a min or
-   a max, so it folds into cells with a map-side partial aggregate before the
-   first shuffle. A customer has at most one cell per pair of calendar days,
-   whatever its number of lines.
+1. The product master is broadcast to the valid lines (left join, so that
+   unknown SKUs still count toward the customer's order days). The whole mart
+   first aggregates the lines to *purchases*, one row per (customer, order_date,
+   ship_date, SKU), and stores them; cells, order days and baskets then come
+   from these. Single measure families read the lines themselves.
+2. Surviving purchases are aggregated into *cells*, one per (customer,
+   order_date, ship_date): every measure but the baskets is additive, a min or
+   a max. A customer has at most one cell per pair of calendar days, whatever
+   its number of lines.
 3. Order ranks and the running first-shipment anchor are window functions
    over the cells of a customer (bounded by the calendar). The windowed cells
    are already partitioned by customer, so their aggregate needs no shuffle.
 4. Baskets are reduced to one row per (customer, SKU) that says in which of
    the basket windows the SKU was bought. Lists are built from these rows, so
    a customer never fills more of them than the catalogue has SKUs.
-5. Distinct-order counts are taken on a second, order-level aggregate of
-   (customer, order_id) flags, and the first-subscription revenue on the
-   lines shipped in the month of ``as_of`` only (the ship-date range reaches
-   the Parquet scan).
+5. Distinct-order counts and the month's first-subscription revenue come from
+   a second aggregate over the lines, of flags per (customer, order_id), so
+   that the lines are read twice in all.
 6. Customer codes listed k times in the customer table repeat each of their
    lines k times; this is one 1:1 join at the end that multiplies the sums.
 """
@@ -27,6 +28,7 @@ shared guest account alone holds a tenth of them):
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -81,12 +83,29 @@ class OrderMartPlan:
             "*",
             F.to_date("ship_dt").alias("ship_date"),
             E.line_revenue(F.col("net_price"), F.col("qty")).alias("revenue"),
-            F.coalesce(F.col("_known_goods") & (F.col("order_date") <= self.as_of_col),
-                       F.lit(False)).alias("surv"))
+            self._survives().alias("surv"))
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        """What cells, order days and baskets are made of: the lines, or what ``store_shared`` stored of them."""
+        return self.lines
+
+    def store_shared(self) -> None:
+        """Store what several pieces of the whole mart read, so that all come from two passes over the lines."""
+        lines = L.with_net_price(L.valid_order_lines(self.order_lines), self.cfg).select(
+            "customer", "order_date", F.to_date("ship_dt").alias("ship_date"), "goods",
+            E.line_revenue(F.col("net_price"), F.col("qty")).alias("revenue"))
+        bought = lines.groupBy("customer", "order_date", "ship_date", "goods").agg(F.sum("revenue").alias("revenue"))
+        with ThreadPoolExecutor(2) as both:
+            bought, self.orders = both.map(lambda df: df.checkpoint(), [bought, self.orders])
+        self.purchases = bought.join(self.goods, "goods", "left").withColumn("surv", self._survives())
+
+    def _survives(self) -> Column:
+        return F.coalesce(F.col("_known_goods") & (F.col("order_date") <= self.as_of_col), F.lit(False))
 
     @cached_property
     def cells(self) -> DataFrame:
-        """Surviving lines as one row per (customer, order_date, ship_date) with the measures folded in."""
+        """Surviving purchases as one row per (customer, order_date, ship_date) with the measures folded in."""
         m, rev = self.cfg.mart, F.col("revenue")
         gt, kbn = F.col("goods_type"), F.col("product_kbn")
         aggs = [
@@ -100,7 +119,7 @@ class OrderMartPlan:
             F.max(kbn.contains(m.make_kbn)).alias("has_make"),
         ]
         aggs += [F.max(gt == F.lit(label)).alias(f"has_{name}") for name, label in m.trial_kits]
-        return self.lines.where(F.col("surv")).groupBy("customer", "order_date", "ship_date").agg(*aggs)
+        return self.purchases.where(F.col("surv")).groupBy("customer", "order_date", "ship_date").agg(*aggs)
 
     @cached_property
     def ranked_cells(self) -> DataFrame:
@@ -120,7 +139,7 @@ class OrderMartPlan:
         cut-off or name unknown SKUs.
         """
         whole = Window.partitionBy("customer")
-        days = (self.lines.where(F.col("order_date").isNotNull())
+        days = (self.purchases.where(F.col("order_date").isNotNull())
                 .groupBy("customer", "order_date").agg(F.max("surv").alias("surv")))
         return (days.withColumn("valid_days", F.count(F.lit(1)).over(whole)).where(F.col("surv"))
                 .select("customer", "order_date", "valid_days",
@@ -139,7 +158,7 @@ class OrderMartPlan:
             "latest": rank == F.col("valid_days"),
             "all": F.lit(True),
         }
-        bought = self.lines.where(F.col("surv")).select("customer", "order_date", "goods").distinct()
+        bought = self.purchases.where(F.col("surv")).select("customer", "order_date", "goods").distinct()
         skus = (bought.join(self.order_days, ["customer", "order_date"]).groupBy("customer", "goods")
                 .agg(*[F.max(windows[w]).alias(f"in_{w}") for w in BASKET_WINDOWS]))
         return skus.join(self.goods, "goods").groupBy("customer").agg(
@@ -150,11 +169,11 @@ class OrderMartPlan:
         return L.customer_copies(self.customers)
 
     @cached_property
-    def order_flags(self) -> DataFrame:
-        """Distinct-order counts per customer, from one row per (customer, order_id)."""
+    def order_tests(self) -> dict[str, Column]:
+        """What an order has if one of its lines has it, by the name of the count of such orders."""
         m = self.cfg.mart
         kbn, name, line = F.col("product_kbn"), F.col("product_name"), F.col("category_line")
-        flags = {
+        return {
             "order_count_in_a_month": E.in_month_of(F.col("ship_date"), self.as_of_col),
             "make_order_times": kbn.contains(m.make_kbn),
             "make_product_order_time": kbn == F.lit(m.make_product_kbn),
@@ -166,21 +185,34 @@ class OrderMartPlan:
             "mat_found_times": name == F.lit(m.matte_foundation),
             "ground_night_times": name == F.lit(m.night_foundation),
         }
-        orders = (self.lines.where(F.col("surv") & F.col("order_id").isNotNull())
-                  .groupBy("customer", "order_id")
-                  .agg(*[F.max(c).alias(n) for n, c in flags.items()]))
-        return orders.groupBy("customer").agg(*[F.count_if(F.col(n)).alias(n) for n in flags])
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """Surviving lines as one row per (customer, order_id) with the tests' results.
+
+        An order's subscription shipments in the month of ``as_of`` have rows of
+        their own, one per subscription code and ship time, with their revenue.
+        """
+        lo, hi = _month_bounds(self.as_of)
+        shipment = F.when((F.col("ship_dt") >= lo) & (F.col("ship_dt") < hi) & F.col("regular_sales").isNotNull()
+                          & F.col("goods_type").contains(self.cfg.mart.regular_segment), F.struct("regular_sales", "ship_dt"))
+        return (self.lines.where(F.col("surv")).groupBy("customer", "order_id", shipment.alias("shipment"))
+                .agg(*[F.max(c).alias(n) for n, c in self.order_tests.items()], F.sum("revenue").alias("revenue")))
+
+    @cached_property
+    def order_flags(self) -> DataFrame:
+        """Distinct-order counts per customer."""
+        orders = (self.orders.where(F.col("order_id").isNotNull()).groupBy("customer", "order_id")
+                  .agg(*[F.max(n).alias(n) for n in self.order_tests]))
+        return orders.groupBy("customer").agg(*[F.count_if(F.col(n)).alias(n) for n in self.order_tests])
 
     @cached_property
     def first_regular_revenue(self) -> DataFrame:
         """Revenue of first-subscription shipments in the month of ``as_of``, per customer."""
-        lo, hi = _month_bounds(self.as_of)
-        lines = self.lines.where((F.col("ship_dt") >= lo) & (F.col("ship_dt") < hi) & F.col("surv")
-                                 & F.col("goods_type").contains(self.cfg.mart.regular_segment)
-                                 & F.col("regular_sales").isNotNull())
-        lines = L.with_contract(lines, self.regulars)
+        shipments = self.orders.where(F.col("shipment").isNotNull()).select("customer", "order_id", "shipment.*", "revenue")
+        shipments = L.with_contract(shipments, self.regulars)
         flag = L.first_subscription_flag_expr(F.col("ship_dt"), F.col("regular_contract_date"), self.cfg)
-        return (lines.where(flag == 1).groupBy("customer")
+        return (shipments.where(flag == 1).groupBy("customer")
                 .agg(F.sum("revenue").alias("total_in_a_month_first_regular")))
 
 
@@ -311,6 +343,8 @@ def customer_measures(plan: OrderMartPlan, families: list[str], layout: list[str
     Only the pieces the families need are joined in: baskets, order-level flags
     for distinct-order counts and the month's first-subscription revenue.
     """
+    if {"baskets", "month_revenue"} <= set(families):
+        plan.store_shared()
     aggs: list[Column] = []
     outs: dict[str, Column] = {}
     for fam in families:
