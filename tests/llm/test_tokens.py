@@ -76,6 +76,21 @@ def test_limits_match_counted_lengths(make_docs, corpus, library, ranks_path):
     assert lengths.quantile(limits, 0.5).first()["length"] == sorted(counted)[(len(counted) + 1) // 2 - 1]
 
 
+def test_a_million_blanks_are_counted(make_docs, library, ranks_path):
+    # runs of 9,000 are within the library's reach; in this vocabulary, every further blank is one more token
+    short = len(library.encode_ordinary("a" + " " * 9000 + "b"))
+    rows = lengths.length_histogram(make_docs([(1, "a" + " " * 1_000_000 + "b"), (2, "a" + " " * 9000 + "b")]), ranks_path).collect()
+    assert sorted(r["length"] for r in rows) == [short, short + 991_000]
+
+
+@pytest.mark.parametrize("blank", [" ", "\n", " \n\t"])
+def test_long_blanks_count_as_in_the_library(library, ranks_path, blank):
+    with open(ranks_path, "rb") as file:
+        ranks = file.read()
+    text = "word" + blank * 12_000 + "word"
+    assert lengths._long_blank(text) and lengths._count(text, ranks) == len(library.encode_ordinary(text))
+
+
 def test_no_documents(make_docs, ranks_path):
     none = make_docs([])
     assert bpe.encode(none, ranks_path).count() == 0

@@ -8,6 +8,7 @@ and how many tokens are left if each text is cut there.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,11 +17,14 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tsumiki.llm.bpe import SPLIT_PATTERN, default_ranks, parse_ranks, read_ranks
+from tsumiki.llm.bpe import SPLIT_PATTERN, TextEncoder, Vocabulary, default_ranks, parse_ranks, read_ranks
 from tsumiki.llm.words import small_batches
 
 #: Lengths summed in one window: no task sorts more rows than this, however long the longest text.
 LENGTH_BLOCK = 4096
+#: White space in a row from which on the library might overflow its stack.
+LONG_BLANK = 10_000
+_long_blank = re.compile(rf"\s{{{LONG_BLANK}}}").search
 
 
 @lru_cache(maxsize=2)
@@ -28,6 +32,17 @@ def _tokenizer(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(ranks), special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def _encoder(ranks: bytes) -> TextEncoder:
+    return TextEncoder(Vocabulary(ranks))
+
+
+def _count(text: str, ranks: bytes) -> int:
+    if len(text) >= LONG_BLANK and _long_blank(text):
+        return len(_encoder(ranks).encode([text])[0])
+    return len(_tokenizer(ranks).encode_ordinary(text))
+
+
 def length_histogram(docs: DataFrame, ranks_path: str | None = None, text: str = "text") -> DataFrame:
     """(length, n_docs): how many documents encode to each number of tokens.
 
@@ -37,10 +52,8 @@ def length_histogram(docs: DataFrame, ranks_path: str | None = None, text: str =
     ranks = read_ranks(docs.sparkSession, ranks_path or default_ranks())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(ranks.value)
         for batch in small_batches(batches, most=2 << 20):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            lengths = [len(tokenizer.encode_ordinary(t)) for t in texts]
+            lengths = [_count(t or "", ranks.value) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], ["length"])
 
     lengths = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(count, "length long")
