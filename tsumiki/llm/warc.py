@@ -13,7 +13,9 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,18 +24,63 @@ from pyspark.sql import functions as F
 RECORDS = """warc_type string, record_id string, refers_to string, target_uri string, date string, content_type string,
 source_digest string, block_digest string, block string"""
 
-_UNSEEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|tr|table|h[1-6]|article|section|header|footer|nav|pre|blockquote)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Elements whose content no reader of a page sees, and those that begin and end a line of text.
+UNSEEN = {"script", "style", "noscript", "template", "head"}
+BLOCKS = set("p div br hr li ul ol tr table h1 h2 h3 h4 h5 h6 article section header footer nav pre blockquote".split())
+
+_TAG = re.compile(r"<(/?)(?:([a-z][a-z0-9]*)|[/!?])", re.I)
+_CLOSING = {"!--": re.compile("-->")} | {name: re.compile(rf"</{name}\s*>", re.I) for name in UNSEEN}
+_TITLE, _TITLE_END = re.compile(r"<title\b", re.I), re.compile(r"</title\s*>", re.I)
+_LINK = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[^\r\n]*\r?\n")
+
+
+class Page(NamedTuple):
+    """What an HTML page shows: its text, one line for each block and none of them empty, its title and its links."""
 
+    text: str
+    title: str | None
+    links: list[str]
 
-def html_text(page: str) -> str:
-    """The text a reader of the page sees, one line for each block and none of them empty."""
-    page = _TAG.sub("", _BREAK.sub("\n", re.sub(r"\s+", " ", _UNSEEN.sub(" ", page))))
-    return "\n".join(line for line in (" ".join(line.split()) for line in html.unescape(page).split("\n")) if line)
+
+def read_page(page: str) -> Page:
+    """Read an HTML page in one pass, in time proportional to its length however malformed it is.
+
+    A tag ends at the next ``>``; without one, the rest of the page is text.
+    Comments and unseen elements that are never closed hide only their tag.
+    """
+    pieces, links = [], []
+    unclosed = set()  # what has no end after one place has none after a later one
+    at = 0
+    while tag := _TAG.search(page, at):
+        pieces.append(page[at:tag.start()].replace("\n", " "))
+        name = "!--" if page.startswith("<!--", tag.start()) else (tag[2] or "").lower()
+        if name in _CLOSING and not tag[1] and name not in unclosed:
+            if closing := _CLOSING[name].search(page, tag.end()):
+                pieces.append(" ")
+                at = closing.end()
+                continue
+            unclosed.add(name)
+        end = page.find(">", tag.end())
+        if end < 0:
+            at = tag.start()
+            break
+        if name in BLOCKS:
+            pieces.append("\n")
+        elif name == "a" and not tag[1] and (link := _LINK.search(page, tag.end(), end)):
+            links.append(html.unescape(next(filter(None, link.groups()), "")))
+        at = end + 1
+    pieces.append(page[at:].replace("\n", " "))
+    lines = (" ".join(line.split()) for line in html.unescape("".join(pieces)).split("\n"))
+    return Page("\n".join(filter(None, lines)), _title(page), links)
+
+
+def _title(page: str) -> str | None:
+    tag = _TITLE.search(page)
+    begin = page.find(">", tag.end()) if tag else -1
+    end = _TITLE_END.search(page, begin) if begin >= 0 else None
+    return html.unescape(page[begin + 1:end.start()]) if end else None
 
 
 def digest(data: bytes) -> str:
@@ -47,11 +94,50 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, _, value in (line.partition(":") for line in lines) if name], payload
 
 
+def _joined_chunks(payload: bytes) -> bytes:
+    """The content of a chunked payload; what does not follow the format stays as it is."""
+    pieces, at = [], 0
+    while size := _CHUNK_SIZE.match(payload, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(pieces)
+        pieces.append(payload[size.end():size.end() + length])
+        at = size.end() + length
+        at += 2 if payload.startswith(b"\r\n", at) else payload.startswith(b"\n", at)
+    return b"".join([*pieces, payload[at:]])
+
+
+def _inflated(payload: bytes) -> bytes:
+    """The content of a gzip or deflate payload, up to its first damaged byte; plain payloads stay as they are."""
+    for form in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):  # with either header, then without one
+        reader, pieces = zlib.decompressobj(form), []
+        try:
+            for at in range(0, len(payload), 1 << 16):
+                pieces.append(reader.decompress(payload[at:at + (1 << 16)]))
+        except zlib.error:
+            pass
+        if any(pieces):
+            return b"".join(pieces)
+    return payload
+
+
 def payload_text(headers: list[tuple[str, str]], payload: bytes) -> str | None:
-    """The payload as text if its type is text; bytes that are not valid in its character set become U+FFFD."""
-    kind = next((value for name, value in headers if name.lower() == "content-type"), "")
+    """The payload as text if its type is text; bytes that are not valid in its character set become U+FFFD.
+
+    Chunks are joined, and gzip and deflate are undone. Payloads in other
+    encodings give no text.
+    """
+    header = {name.lower(): value for name, value in reversed(headers)}  # of repeated headers, the first
+    kind = header.get("content-type", "")
     if not re.match(r"text/|application/xhtml", kind, re.I):
         return None
+    if "chunked" in header.get("transfer-encoding", "").lower():
+        payload = _joined_chunks(payload)
+    encoding = header.get("content-encoding", "").strip().lower()
+    if encoding in ("gzip", "x-gzip", "deflate"):
+        payload = _inflated(payload)
+    elif encoding not in ("", "identity"):
+        return None
     charset = _CHARSET.search(kind)
     try:
         return payload.decode(charset[1] if charset else "utf-8", "replace")
@@ -88,17 +174,17 @@ _ARROW = pa.schema([(field.split()[0], pa.string()) for field in RECORDS.split("
 def _records(record_id: str | None, target_uri: str | None, date: str | None, block: bytes | None) -> Iterator[dict]:
     status, headers, payload = split_response(block or b"")
     text = payload_text(headers, payload)
-    page = text is not None and any("html" in value.lower() for name, value in headers if name.lower() == "content-type")
+    page = None
+    if text is not None and any("html" in value.lower() for name, value in headers if name.lower() == "content-type"):
+        page = read_page(text)
     fields = [("http-status-line", status)] if status else []
     fields += [(f"http-header-{name.lower()}", value) for name, value in headers]
     if page:
-        title = _TITLE.search(text)
-        fields += [("title", html.unescape(title[1]))] if title else []
-        body = _UNSEEN.sub(" ", text)
-        fields += [("outlink", html.unescape(next(filter(None, link.groups()), ""))) for link in _LINK.finditer(body)]
+        fields += [("title", page.title)] if page.title is not None else []
+        fields += [("outlink", link) for link in page.links]
     metadata = "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in fields)
     derived = [("metadata", "application/warc-fields", metadata)]
-    if plain := html_text(text) if page else text:
+    if plain := page.text if page else text:
         derived.append(("conversion", "text/plain; charset=utf-8", plain))
     for kind, content_type, content in derived:
         content_bytes = content.encode("utf-8", "replace")
