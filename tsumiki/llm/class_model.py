@@ -1,17 +1,20 @@
 """Text scoring with a Brown class bigram model.
 
 The probability of a word is that of its class after the previous word's class,
-times that of the word within its class. Exchange clustering finds the classes:
-units move, one at a time, to the class that raises the likelihood of the
-training text most. The ``CORE`` most frequent words are units of their own;
-all others, unseen ones too, belong to the unit of their ending.
-
-Class statistics have a fixed size; word counts grow with the corpus and are
-never gathered. To score, each block of texts sums up all that follows from
-classes and frequent words on the spot and lists its remaining distinct words
-once. Those meet the word counts in a join, and the counts go back to their
-block. A word is frequent if it makes up one in ``FREQUENT`` training tokens,
-so there are at most ``FREQUENT`` such words in any corpus.
+times that of the word within its class. Classes come from exchange clustering,
+in two steps. First the ``CORE`` most frequent words and the endings of all
+others move, one at a time, to the class that raises the likelihood of the
+training text most. Then every other word that occurs ``CLUSTERED`` times or
+more moves to the class under which its own neighbours are likeliest: one
+aggregate of (word, class beside it) counts, from which tasks choose. Rarer and
+unseen words keep the class of their ending.
+
+The vocabulary, with the count and class of each word, grows with the corpus
+and is never gathered. Each block of texts lists its distinct words once, those
+meet the vocabulary in a join, and what it says goes back to their block. Only
+frequent words are sent to every task instead. A word is frequent if it makes
+up one in ``FREQUENT`` training tokens, so there are at most ``FREQUENT`` such
+words in any corpus.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from tsumiki.llm.words import mix, small_batches, utf8, words
 
 CORE, ENDINGS, CLASSES, SWEEPS = 511, 256, 48, 8
+CLUSTERED = 5
 FREQUENT = 500_000
 #: Added to class transitions, and the values tried for what is added to word counts.
 TRANSITION_PRIOR, WORD_PRIORS = 0.1, (1.0, 0.7, 0.5, 0.35, 0.25, 0.15)
@@ -55,17 +59,15 @@ def tokens(column: pa.Array) -> Tokens:
 
 
 class ClassModel(NamedTuple):
-    """What scoring needs of the training text, apart from the counts of rarer words."""
+    """What every task needs to know of the training text."""
 
     total: int  # training tokens
     distinct: int
     prior: float
     frequent: np.ndarray  # keys, sorted
     frequent_counts: np.ndarray
-    core: np.ndarray  # keys, sorted
-    core_units: np.ndarray
-    classes: np.ndarray  # of each unit
-    transitions: np.ndarray  # log10 P(class | previous class)
+    frequent_classes: np.ndarray
+    unit_classes: np.ndarray  # of the endings, for words that the training text lacks
     class_sizes: np.ndarray  # log10 of what word counts of a class are divided by
 
 
@@ -153,33 +155,73 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
     return of
 
 
-def fit(training: DataFrame, counts: DataFrame) -> ClassModel:
-    """The model of the training texts, given their stored ``word_counts``."""
+def classes_by_neighbours(training: DataFrame, core: np.ndarray, core_units: np.ndarray, classes: np.ndarray, follows: np.ndarray) -> DataFrame:
+    """(stem, class) of words outside the core with ``CLUSTERED`` occurrences or more; a stem is a word's key without its last 7 bits.
+
+    ``classes`` holds the class of each unit and ``follows`` how often a class
+    follows another. The last bits of a key make room for the class beside the
+    word (from ``CLASSES`` on: after it), so that one number is counted.
+    """
+    end = classes[_END_UNIT]
+    chances = np.log10(follows / follows.sum(axis=1, keepdims=True))
+    sizes = np.log10(follows.sum(axis=0))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = tokens(batch.column("text"))
+            unit = _units(found, core, core_units)
+            of = classes[unit]
+            other = np.flatnonzero((unit >= CORE) & (unit != _END_UNIT))  # a text ends in the end token, so each has a next one
+            stem = found.key[other] & ~np.int64(127)
+            beside = np.concatenate([stem | np.concatenate([[end], of])[other], stem | (of[other + 1] + CLASSES)])
+            key, n = np.unique(beside, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["beside", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            beside = batch.column("beside")
+            row, flat = np.repeat(np.arange(len(beside)), beside.value_lengths().to_numpy()), beside.flatten()
+            table = np.bincount(row * 2 * CLASSES + flat.field("at").to_numpy(), flat.field("n").to_numpy(), len(beside) * 2 * CLASSES)
+            before, after = np.hsplit(table.reshape(-1, 2 * CLASSES), 2)
+            likelihood = before @ chances + after @ chances.T - before.sum(axis=1, keepdims=True) * sizes
+            yield pa.RecordBatch.from_arrays([batch.column("stem"), pa.array(likelihood.argmax(axis=1).astype(np.int32))], ["stem", "class"])
+
+    counts = training.mapInArrow(count, "beside long, n long").groupBy("beside").agg(F.sum("n").alias("n"))
+    at = F.col("beside").bitwiseAND(F.lit(127)).cast("int")
+    words_beside = (counts.groupBy(F.shiftright("beside", 7).alias("stem"))  # two rows a class at most
+                    .agg(F.collect_list(F.struct(at.alias("at"), "n")).alias("beside"), F.sum("n").alias("n")))
+    return words_beside.where(F.col("n") >= 2 * CLUSTERED).select("stem", "beside").mapInArrow(choose, "stem long, class int")
+
+
+def fit(training: DataFrame, counts: DataFrame, core_words: int = CORE) -> tuple[ClassModel, DataFrame]:
+    """The model of the training texts, given their stored ``word_counts``, and the vocabulary (word, n, class)."""
     left_out = [F.sum(F.col("n") * F.log(F.col("n") - 1 + a)).alias(f"a{i}") for i, a in enumerate(WORD_PRIORS)]
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("distinct"), *left_out).first()
     total, distinct = sums["total"], sums["distinct"]
     # each token is scored as if it had not been counted; the prior that does best stays
     prior = max(enumerate(WORD_PRIORS), key=lambda x: (sums[f"a{x[0]}"] or 0) - total * np.log(max(total - 1 + x[1] * (distinct + 1), 1)))[1]
-    frequent = counts.where(F.col("n") * FREQUENT >= total).select("word", "n").toArrow().sort_by("word")
-    top = counts.where(F.col("word") != _END_KEY).orderBy(F.desc("n"), "word").limit(CORE).toArrow().sort_by("word")
+
+    top = counts.where(F.col("word") != _END_KEY).orderBy(F.desc("n"), "word").limit(min(core_words, CORE)).toArrow().sort_by("word")
     core, core_units = top.column("word").to_numpy(), np.arange(len(top))
     bigrams = unit_bigrams(training, core, core_units)
     classes = exchange_classes(bigrams)
-
-    size = _END_UNIT + 1
-    n_unit, v_unit = np.zeros(size), np.zeros(size)
-    for ending, n, v in counts.groupBy("ending").agg(F.sum("n"), F.count(F.lit(1))).collect():  # one row for each ending
-        n_unit[ending], v_unit[ending] = n, v
-    endings, n_core = top.column("ending").to_numpy(), top.column("n").to_numpy()
-    np.subtract.at(n_unit, endings, n_core)
-    np.subtract.at(v_unit, endings, 1)
-    n_unit[core_units] += n_core
-    v_unit[core_units] += 1
-    n_class, v_class = np.bincount(classes, n_unit, CLASSES), np.bincount(classes, v_unit, CLASSES)
     member = np.eye(CLASSES)[classes]
-    follows = member.T @ bigrams @ member + TRANSITION_PRIOR
-    return ClassModel(total, distinct, prior, frequent.column("word").to_numpy(), frequent.column("n").to_numpy(), core, core_units, classes,
-                      np.log10(follows / follows.sum(axis=1, keepdims=True)), np.log10(n_class + prior * (v_class + 1)))
+    own = classes_by_neighbours(training, core, core_units, classes, member.T @ bigrams @ member + TRANSITION_PRIOR)
+    of_core = pa.table({"stem": core >> 7, "class": classes[core_units].astype(np.int32)})
+    own = own.unionByName(training.sparkSession.createDataFrame(of_core))
+    of_ending = F.element_at(F.lit(classes.tolist()), F.col("ending") + 1)
+    vocabulary = (counts.withColumn("stem", F.shiftright("word", 7)).join(own, "stem", "left")
+                  .select("word", "n", F.coalesce("class", of_ending).cast("int").alias("class"))).checkpoint()
+
+    frequent = vocabulary.where(F.col("n") * FREQUENT >= total).toArrow().sort_by("word")
+    n_class, v_class = np.zeros(CLASSES), np.zeros(CLASSES)
+    for of, n, v in vocabulary.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():  # one row for each class
+        n_class[of], v_class[of] = n, v
+    return ClassModel(total, distinct, prior, *(frequent.column(c).to_numpy() for c in ("word", "n", "class")), classes,
+                      np.log10(n_class + prior * (v_class + 1))), vocabulary
+
+
+_SUMS = "array<struct<doc_id: bigint, held_out: boolean, n_tokens: bigint, n_known: bigint, base: double, score: double>>"
 
 
 def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -189,7 +231,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     on ``doc_id``. ``score`` is the text's log10 probability, end token
     included; ``base_score`` that of single words with one added to each count;
     ``n_known`` counts tokens that the training texts hold. A word that they
-    lack is scored like one more word of its class.
+    lack is scored like one more word of its ending's class.
 
     Null and empty texts consist of the end token. Documents without an id are
     learned from; repeated rows get equal scores and count each time. Without
@@ -198,62 +240,113 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     source = source.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
     training = source.where(~F.col("held_out")).select("text")
-    counts = word_counts(training).checkpoint()
-    model = fit(training, counts)
+    model, vocabulary = fit(training, word_counts(training).checkpoint())
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    blocks = source.mapInArrow(lambda batches: _blocks(batches, shared.value), """docs array<struct<doc_id: bigint, held_out: boolean,
-        n_tokens: bigint, n_known: bigint, base: double, score: double, rare: int>>, rare array<int>, words array<bigint>""")
+    blocks = source.mapInArrow(lambda batches: _blocks(batches, shared.value),
+                               f"docs {_SUMS}, classes binary, rare array<int>, words array<bigint>")
     blocks = blocks.withColumn("block", F.monotonically_increasing_id()).checkpoint()
     asked = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    known = (asked.join(counts.select("word", "n"), "word").groupBy("block")
-             .agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("counts")))
-    return blocks.drop("words").join(known, "block", "left").mapInArrow(
-        lambda batches: _finish(batches, shared.value), """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
-        base_score double, score double""")
+    known = (asked.join(vocabulary, "word").groupBy("block")
+             .agg(F.collect_list(F.struct("place", "n", "class")).alias("known")))
+    classed = blocks.drop("words").join(known, "block", "left").mapInArrow(
+        lambda batches: _with_vocabulary(batches, shared.value), f"docs {_SUMS}, classes binary").checkpoint()
+    transitions = class_transitions(classed, int(model.unit_classes[_END_UNIT]))
+    return classed.mapInArrow(lambda batches: _with_transitions(batches, shared.value, transitions), """doc_id long, held_out boolean,
+        n_tokens long, n_known long, train_tokens long, base_score double, score double""")
+
+
+def _whole(values: pa.Array) -> pa.ListArray:
+    """All values as a single row."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _replaced(docs: pa.StructArray, **columns: np.ndarray) -> pa.StructArray:
+    names = [field.name for field in docs.type]
+    return pa.StructArray.from_arrays([pa.array(columns[name]) if name in columns else docs.field(name) for name in names], names)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], model: ClassModel) -> Iterator[pa.RecordBatch]:
-    """One row for each block of texts: sums over classes and frequent words, and the places of all other words."""
+    """One row for each block of texts: sums over frequent words, a class for each token, and the places of all other words.
+
+    A token that is still to be looked up has the class of its ending, marked by the highest bit.
+    """
     for batch in small_batches(batches):
         found, rows = tokens(batch.column("text")), batch.num_rows
-        of = model.classes[_units(found, model.core, model.core_units)]
-        begin = np.full(1, model.classes[_END_UNIT])
-        score = model.transitions[np.concatenate([begin, of[:-1]]), of] - model.class_sizes[of]
-        count = np.zeros(len(of), np.int64)
+        count, of = np.zeros(len(found.key), np.int64), model.unit_classes[found.ending]
         if len(model.frequent):
             at = np.searchsorted(model.frequent, found.key) % len(model.frequent)
-            count = np.where(model.frequent[at] == found.key, model.frequent_counts[at], 0)
-        frequent = count > 0
-        base = np.where(frequent, np.log10(count + 1), 0)
-        score += np.where(frequent, np.log10(count + model.prior), 0)
-        rare = found.row[~frequent]
-        listed, place = np.unique(found.key[~frequent], return_inverse=True)
+            same = model.frequent[at] == found.key
+            count, of = np.where(same, model.frequent_counts[at], 0), np.where(same, model.frequent_classes[at], of)
+        rare = count == 0
+        listed, place = np.unique(found.key[rare], return_inverse=True)
         docs = pa.StructArray.from_arrays(
             [batch.column("doc_id"), batch.column("held_out"), pa.array(np.bincount(found.row, minlength=rows)),
-             pa.array(np.bincount(found.row[frequent], minlength=rows)), pa.array(np.bincount(found.row, base, rows)),
-             pa.array(np.bincount(found.row, score, rows)), pa.array(np.bincount(rare, minlength=rows).astype(np.int32))],
-            ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
-        whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-        yield pa.RecordBatch.from_arrays([whole(docs), whole(pa.array(place.astype(np.int32))), whole(pa.array(listed))], ["docs", "rare", "words"])
+             pa.array(np.bincount(found.row[~rare], minlength=rows)),
+             pa.array(np.bincount(found.row, np.where(rare, 0, np.log10(count + 1)), rows)),
+             pa.array(np.bincount(found.row, np.where(rare, 0, np.log10(count + model.prior)), rows))],
+            ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
+        classes = pa.array([(of + 128 * rare).astype(np.uint8).tobytes()], pa.binary())
+        yield pa.RecordBatch.from_arrays([_whole(docs), classes, _whole(pa.array(place.astype(np.int32))), _whole(pa.array(listed))],
+                                         ["docs", "classes", "rare", "words"])
 
 
-def _finish(batches: Iterator[pa.RecordBatch], model: ClassModel) -> Iterator[pa.RecordBatch]:
-    """Add what the counts of rarer words say to each text's sums."""
+def _tokens_of(batch: pa.RecordBatch, at: int) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
+    """The documents of a block, and the class and document of each token."""
+    docs = batch.column("docs")[at].values
+    return docs, np.frombuffer(batch.column("classes")[at].as_buffer(), np.uint8), np.repeat(np.arange(len(docs)), docs.field("n_tokens").to_numpy())
+
+
+def _with_vocabulary(batches: Iterator[pa.RecordBatch], model: ClassModel) -> Iterator[pa.RecordBatch]:
+    """Add what the vocabulary says of rarer words to each text's sums and classes."""
     for batch in batches:
         for at in range(batch.num_rows):
-            docs, place = batch.column("docs")[at].values, batch.column("rare")[at].values.to_numpy()
+            docs, of, row = _tokens_of(batch, at)
+            place, rare = batch.column("rare")[at].values.to_numpy(), of >= 128
             count = np.zeros(place.max() + 1 if len(place) else 0, np.int64)
-            if batch.column("places")[at].is_valid:
-                count[batch.column("places")[at].values.to_numpy()] = batch.column("counts")[at].values.to_numpy()
-            count, rows = count[place], len(docs)
-            row = np.repeat(np.arange(rows), docs.field("rare").to_numpy())
+            looked_up = np.zeros(len(count), np.uint8)
+            if batch.column("known")[at].is_valid:
+                known = batch.column("known")[at].values
+                where = known.field("place").to_numpy()
+                count[where], looked_up[where] = known.field("n").to_numpy(), known.field("class").to_numpy()
+            of, row, count = of.copy(), row[rare], count[place]
+            of[rare] = np.where(count > 0, looked_up[place], of[rare] & 127)
+            docs = _replaced(docs, n_known=docs.field("n_known").to_numpy() + np.bincount(row[count > 0], minlength=len(docs)),
+                             base=docs.field("base").to_numpy() + np.bincount(row, np.log10(count + 1), len(docs)),
+                             score=docs.field("score").to_numpy() + np.bincount(row, np.log10(count + model.prior), len(docs)))
+            yield pa.RecordBatch.from_arrays([_whole(docs), pa.array([of.tobytes()], pa.binary())], ["docs", "classes"])
+
+
+def class_transitions(classed: DataFrame, end: int) -> np.ndarray:
+    """log10 P(class | class before) in the training texts of the blocks; ``end`` is the class before a text's first word."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            for at in range(batch.num_rows):
+                docs, of, row = _tokens_of(batch, at)
+                learned = ~docs.field("held_out").to_numpy(zero_copy_only=False)[row]
+                pair = np.concatenate([[end], of[:-1]]).astype(np.int64) * CLASSES + of
+                table += np.bincount(pair[learned], minlength=CLASSES * CLASSES)
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(table)), pa.array(table[table > 0])], ["pair", "n"])
+
+    pairs = classed.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    follows = np.full(CLASSES * CLASSES, TRANSITION_PRIOR)  # one row for each pair of classes at most
+    follows[pairs.column("pair").to_numpy()] += pairs.column("n").to_numpy()
+    follows = follows.reshape(CLASSES, CLASSES)
+    return np.log10(follows / follows.sum(axis=1, keepdims=True))
+
+
+def _with_transitions(batches: Iterator[pa.RecordBatch], model: ClassModel, transitions: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The scores of each text, from its sums and the classes of its tokens."""
+    end = model.unit_classes[_END_UNIT]
+    for batch in batches:
+        for at in range(batch.num_rows):
+            docs, of, row = _tokens_of(batch, at)
             n_tokens = docs.field("n_tokens").to_numpy()
-            base = docs.field("base").to_numpy() + np.bincount(row, np.log10(count + 1), rows)
-            base -= n_tokens * np.log10(model.total + model.distinct + 1)
-            score = docs.field("score").to_numpy() + np.bincount(row, np.log10(count + model.prior), rows)
-            known = docs.field("n_known").to_numpy() + np.bincount(row[count > 0], minlength=rows)
+            chance = transitions[np.concatenate([[end], of[:-1]]), of] - model.class_sizes[of]
             yield pa.RecordBatch.from_arrays(
-                [docs.field("doc_id"), docs.field("held_out"), pa.array(n_tokens), pa.array(known), pa.array(np.full(rows, model.total)),
-                 pa.array(base), pa.array(score)],
+                [docs.field("doc_id"), docs.field("held_out"), docs.field("n_tokens"), docs.field("n_known"),
+                 pa.array(np.full(len(docs), model.total)),
+                 pa.array(docs.field("base").to_numpy() - n_tokens * np.log10(model.total + model.distinct + 1)),
+                 pa.array(docs.field("score").to_numpy() + np.bincount(row, chance, len(docs)))],
                 ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
