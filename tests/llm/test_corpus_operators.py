@@ -74,6 +74,16 @@ def test_names_that_open_sentences_may_change(make_docs, spark):
     assert {(r["doc_id"], r["item_id"]) for r in contaminated(docs, items).collect()} == {(1, 1), (2, 2), (3, 2)}
 
 
+def test_verbatim_items_are_found_in_any_case_and_length(make_docs, spark):
+    named = "The village near Lake Orta sent Maria Rossi and Paolo Conti to the fair in Turin with nine goats."
+    items = {1: named, 2: "Who wrote Hamlet?", 3: "What is 12 + 30 - 4 * 7?", 4: "谁写了这本关于北方大河的书？", 5: "Welche Farbe hat der Himmel über Bremen?", 6: "Yes", 7: ""}
+    texts = {10: f"Before. {named.lower()} After.", 11: named.upper(), 12: "A quiz! Who wrote Hamlet? No one knows.", 13: "I know who wrote Hamlet and when.",
+             14: "Sums: what is 12 + 30 - 4 * 7?", 15: "他问：谁写了这本关于北方大河的书？没有人知道。", 16: "WELCHE FARBE HAT DER HIMMEL ÜBER BREMEN?".replace("Ü", "ü"),
+             17: "Yes, we can. Or so they say", 18: "word " * 300_000 + named, 19: "What is 13 + 30?"}
+    found = contaminated(make_docs(list(texts.items())), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(10, 1), (11, 1), (12, 2), (14, 3), (15, 4), (16, 5), (18, 1)}
+
+
 def test_shards_are_even_and_slots_gapless(make_docs):
     rows = [(k if k % 3 else 7, f"text {k}") for k in range(900)] + [(None, None), (None, "")]
     out = ring.assign_shards(make_docs(rows), 24).collect()

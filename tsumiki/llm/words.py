@@ -24,6 +24,8 @@ _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 #: Also takes ASCII punctuation as a gap between words.
 SPACE_OR_PUNCTUATION = _IS_SPACE.copy()
 SPACE_OR_PUNCTUATION[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
+_UNSPACED = np.zeros(256, bool)
+_UNSPACED[0xE3:0xEA] = True
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_VALUE = _RANDOM.integers(1, 2**64 - 1, 256, dtype=np.uint64)
 _FOLDED_VALUE = _BYTE_VALUE.copy()
@@ -75,8 +77,19 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text",
             at = end
 
 
-def words(column: pa.Array, fold_case: bool = True, gaps: np.ndarray = _IS_SPACE) -> Words:
-    """All words of the column's rows, in order; ``fold_case`` reads A-Z as a-z, ``gaps`` marks the bytes between words."""
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Where a character begins whose script puts no spaces between words: Chinese and Japanese with their
+    punctuation and full-width forms, Thai and Lao. All of them take three bytes."""
+    lead = _UNSPACED[data]
+    lead[:-1] |= (data[:-1] == 0xE0) & (data[1:] >= 0xB8) & (data[1:] <= 0xBB) | (data[:-1] == 0xEF) & (data[1:] >= 0xBC) & (data[1:] <= 0xBD)
+    return lead
+
+
+def words(column: pa.Array, fold_case: bool = True, gaps: np.ndarray = _IS_SPACE, cut_unspaced: bool = False) -> Words:
+    """All words of the column's rows, in order; ``fold_case`` reads A-Z as a-z, ``gaps`` marks the bytes between words.
+
+    With ``cut_unspaced``, each character of a script without spaces is a word.
+    """
     data, offsets = utf8(column)
     space = gaps[data]
     inner = offsets[1:-1][offsets[1:-1] < len(data)]
@@ -90,6 +103,9 @@ def words(column: pa.Array, fold_case: bool = True, gaps: np.ndarray = _IS_SPACE
         first[1:] &= space[at:stop - 1]
         cut = inner[np.searchsorted(inner, at):np.searchsorted(inner, stop)] - at
         first[cut] = solid[cut]
+        if cut_unspaced and (single := _unspaced(data[at:stop])).any():
+            first |= single
+            first[3:] |= single[:-3] & solid[3:]
         last = solid.copy()
         last[:-1] &= ~solid[1:] | first[1:]
         start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
