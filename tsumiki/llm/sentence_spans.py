@@ -30,15 +30,19 @@ SPAN, SPAN_WORDS = 2, 12
 
 _ENDS_SENTENCE = np.zeros(256, bool)
 _ENDS_SENTENCE[list(b".!?,;:")] = True
+#: The same marks in other scripts; each takes three bytes.
+WIDE_ENDS = "。！？，、；：।॥።"
+_WIDE_ENDS = np.array([int.from_bytes(mark.encode()) for mark in WIDE_ENDS])
 
 
 def remove_repeated_spans(docs: DataFrame, span: int = SPAN, span_words: int = SPAN_WORDS,
                           doc_id: str = "doc_id", text: str = "text", removed: str = "removed_sentences") -> DataFrame:
     """``docs`` with repeated spans cut from ``text`` and the number of cut sentences in ``removed``.
 
-    A sentence ends after a word that ends in one of ``.!?,;:``, at a line
-    break, and at the end of the text; case and the amount of white space do
-    not matter. Repeats of fewer than ``span`` sentences or ``span_words``
+    A sentence ends after a word that ends in one of ``.!?,;:`` or of
+    ``WIDE_ENDS``, at a line break, and at the end of the text; case and the
+    amount of white space do not matter. In scripts without spaces, each
+    character counts as a word. Repeats of fewer than ``span`` sentences or ``span_words``
     words are left alone. What is not cut stays as it is, white space included.
 
     Null texts stay null, texts without a full span stay as they are, and a
@@ -69,19 +73,26 @@ def remove_repeated_spans(docs: DataFrame, span: int = SPAN, span_words: int = S
     return cut.select(*columns, F.col("removed").alias(removed))
 
 
+def _ends_wide(data: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is one of ``WIDE_ENDS``."""
+    last = [data[np.maximum(end - k, 0)].astype(np.int64) for k in (3, 2, 1)]
+    return np.isin(last[0] << 16 | last[1] << 8 | last[2], _WIDE_ENDS)
+
+
 def _sentence_starts(column: pa.Array, found: Words) -> np.ndarray:
     """The index of each sentence's first word, over all rows."""
     data, _ = utf8(column)
     breaks = np.concatenate([[0], np.cumsum(data == 10)])
     starts = np.ones(len(found.key), bool)
-    starts[1:] = _ENDS_SENTENCE[data[found.end[:-1] - 1]] | (breaks[found.start[1:]] > breaks[found.end[:-1]])
+    end = found.end[:-1]
+    starts[1:] = _ENDS_SENTENCE[data[end - 1]] | _ends_wide(data, end) | (breaks[found.start[1:]] > breaks[found.end[:-1]])
     starts[found.row_start[:-1][found.row_start[:-1] < len(starts)]] = True
     return np.flatnonzero(starts)
 
 
 def _spans(batches: Iterator[pa.RecordBatch], span: int, span_words: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        found = words(batch.column("text"))
+        found = words(batch.column("text"), cut_unspaced=True)
         start = _sentence_starts(batch.column("text"), found)
         if len(start) < span:
             continue
@@ -112,7 +123,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = batch.column("places")
         rows = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
         if len(rows):
-            found, (data, offsets) = words(column), utf8(column)
+            found, (data, offsets) = words(column, cut_unspaced=True), utf8(column)
             starts = _sentence_starts(column, found)
             for row in rows.tolist():
                 of = starts[np.searchsorted(starts, found.row_start[row]):np.searchsorted(starts, found.row_start[row + 1])]
