@@ -31,7 +31,7 @@ SPAN, SPAN_WORDS = 2, 12
 _ENDS_SENTENCE = np.zeros(256, bool)
 _ENDS_SENTENCE[list(b".!?,;:")] = True
 #: The same marks in other scripts; each takes three bytes.
-WIDE_ENDS = "。！？，、；：।॥።"
+WIDE_ENDS = "。！？，、；：।॥"
 _WIDE_ENDS = np.array([int.from_bytes(mark.encode()) for mark in WIDE_ENDS])
 
 
