@@ -5,9 +5,9 @@ times that of the word within its class. Classes come from exchange clustering,
 in two steps. First the ``CORE`` most frequent words and the endings of all
 others move, one at a time, to the class that raises the likelihood of the
 training text most. Then every other word that occurs ``CLUSTERED`` times or
-more moves to the class under which its own neighbours are likeliest: one
-aggregate of (word, class beside it) counts, from which tasks choose. Rarer and
-unseen words keep the class of their ending.
+more moves to the class under which its own neighbours are likeliest, chosen
+from counts of the classes beside it. Rarer and unseen words keep the class of
+their ending.
 
 The vocabulary, with the count and class of each word, grows with the corpus
 and is never gathered. Each block of texts lists its distinct words once, those
@@ -159,8 +159,9 @@ def classes_by_neighbours(training: DataFrame, core: np.ndarray, core_units: np.
     """(stem, class) of words outside the core with ``CLUSTERED`` occurrences or more; a stem is a word's key without its last 7 bits.
 
     ``classes`` holds the class of each unit and ``follows`` how often a class
-    follows another. The last bits of a key make room for the class beside the
-    word (from ``CLASSES`` on: after it), so that one number is counted.
+    follows another. Each block of texts sends one short row for each of its
+    words. Sorted by word, these are added up as they arrive, so that no task
+    holds all rows of a frequent word.
     """
     end = classes[_END_UNIT]
     chances = np.log10(follows / follows.sum(axis=1, keepdims=True))
@@ -172,25 +173,45 @@ def classes_by_neighbours(training: DataFrame, core: np.ndarray, core_units: np.
             unit = _units(found, core, core_units)
             of = classes[unit]
             other = np.flatnonzero((unit >= CORE) & (unit != _END_UNIT))  # a text ends in the end token, so each has a next one
-            stem = found.key[other] & ~np.int64(127)
+            stem = found.key[other] & ~np.int64(127)  # makes room for the class beside the word; from CLASSES on, after it
             beside = np.concatenate([stem | np.concatenate([[end], of])[other], stem | (of[other + 1] + CLASSES)])
             key, n = np.unique(beside, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["beside", "n"])
+            # pairs of bytes: class and count; a count above 255 takes several
+            times = (n + 254) // 255
+            part = np.full(times.sum(), 255)
+            part[np.cumsum(times) - 1] = n - 255 * (times - 1)
+            key = np.repeat(key, times)
+            stem, first = np.unique(key >> 7, return_index=True)
+            offsets = 2 * np.append(first, len(key)).astype(np.int32)
+            data = np.stack([key & 127, part], axis=1).astype(np.uint8)
+            packed = pa.Array.from_buffers(pa.binary(), len(stem), [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(stem), packed], ["stem", "beside"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def chosen(stems: np.ndarray, table: np.ndarray) -> pa.RecordBatch:
+            before, after = np.hsplit(table, 2)
+            n = before.sum(axis=1)
+            likelihood = before @ chances + after @ chances.T - n[:, None] * sizes
+            kept = n >= CLUSTERED
+            return pa.RecordBatch.from_arrays([pa.array(stems[kept]), pa.array(likelihood.argmax(axis=1)[kept].astype(np.int32))], ["stem", "class"])
+
+        last_stem, last_row = np.zeros(0, np.int64), np.zeros((0, 2 * CLASSES))  # more rows of this word may follow
         for batch in batches:
-            beside = batch.column("beside")
-            row, flat = np.repeat(np.arange(len(beside)), beside.value_lengths().to_numpy()), beside.flatten()
-            table = np.bincount(row * 2 * CLASSES + flat.field("at").to_numpy(), flat.field("n").to_numpy(), len(beside) * 2 * CLASSES)
-            before, after = np.hsplit(table.reshape(-1, 2 * CLASSES), 2)
-            likelihood = before @ chances + after @ chances.T - before.sum(axis=1, keepdims=True) * sizes
-            yield pa.RecordBatch.from_arrays([batch.column("stem"), pa.array(likelihood.argmax(axis=1).astype(np.int32))], ["stem", "class"])
-
-    counts = training.mapInArrow(count, "beside long, n long").groupBy("beside").agg(F.sum("n").alias("n"))
-    at = F.col("beside").bitwiseAND(F.lit(127)).cast("int")
-    words_beside = (counts.groupBy(F.shiftright("beside", 7).alias("stem"))  # two rows a class at most
-                    .agg(F.collect_list(F.struct(at.alias("at"), "n")).alias("beside"), F.sum("n").alias("n")))
-    return words_beside.where(F.col("n") >= 2 * CLUSTERED).select("stem", "beside").mapInArrow(choose, "stem long, class int")
+            if not batch.num_rows:
+                continue
+            stems, group = np.unique(np.concatenate([last_stem, batch.column("stem").to_numpy()]), return_inverse=True)
+            packed = batch.column("beside").cast(pa.large_binary())
+            offsets = np.frombuffer(packed.buffers()[1], np.int64, len(packed) + 1, packed.offset * 8)
+            pairs = np.frombuffer(packed.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].reshape(-1, 2)
+            cell = np.repeat(group[len(last_stem):], np.diff(offsets) // 2) * 2 * CLASSES + pairs[:, 0]
+            table = np.bincount(cell, pairs[:, 1], len(stems) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+            table[:len(last_row)] += last_row  # the smallest word, as rows are sorted
+            yield chosen(stems[:-1], table[:-1])
+            last_stem, last_row = stems[-1:], table[-1:]
+        yield chosen(last_stem, last_row)
+
+    rows = training.mapInArrow(count, "stem long, beside binary")
+    return rows.repartition("stem").sortWithinPartitions("stem").mapInArrow(choose, "stem long, class int")
 
 
 def fit(training: DataFrame, counts: DataFrame, core_words: int = CORE) -> tuple[ClassModel, DataFrame]:
