@@ -16,9 +16,13 @@ their measures.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tsumiki.session import checkpoint_root
+
 #: Share of a stratum's good texts that all rules together may reject, and the chance that this fails anywhere.
 RISK, LEVEL = 0.05, 0.05
 #: Cutoffs of every rule, fixed beforehand.
@@ -142,6 +146,18 @@ def proven_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang"
     return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "best.cutoff"))).alias("cutoffs"))
 
 
+def _with_verdicts(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """``measured`` (doc_id, stratum, measures and any other columns) with base_failed and kept."""
+    marks = labels.select("doc_id", "quality")
+    cutoffs = proven_cutoffs(measured, marks, "stratum").withColumnRenamed("stratum", "_stratum").checkpoint()
+    cutoffs = F.broadcast(cutoffs) if cutoffs.count() <= BROADCAST_STRATA else cutoffs
+    over = F.lit(False)
+    for name, share in _shares().items():
+        over = over | F.coalesce(share > F.col("cutoffs")[name], F.lit(False))
+    return (measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
+            .select(*measured.columns, base_failed().alias("base_failed"), (~base_failed() & ~over).alias("kept")))
+
+
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, text_key, measures, base_failed and kept for every document.
 
@@ -152,12 +168,19 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", doc_id: str
     """
     slim = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"),
                        F.col(stratum).cast("string").alias("stratum"), F.col(text).alias("text"))
-    measured = text_measures(slim).checkpoint()
-    marks = labels.select(F.col(doc_id).alias("doc_id"), "quality")
-    cutoffs = proven_cutoffs(measured, marks, "stratum").withColumnRenamed("stratum", "_stratum").checkpoint()
-    cutoffs = F.broadcast(cutoffs) if cutoffs.count() <= BROADCAST_STRATA else cutoffs
-    over = F.lit(False)
-    for name, share in _shares().items():
-        over = over | F.coalesce(share > F.col("cutoffs")[name], F.lit(False))
-    return (measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
-            .select("doc_id", "text_key", "measures", base_failed().alias("base_failed"), (~base_failed() & ~over).alias("kept")))
+    marks = labels.withColumnRenamed(doc_id, "doc_id")
+    return _with_verdicts(text_measures(slim).checkpoint(), marks).drop("stratum")
+
+
+def keep_good_texts(docs: DataFrame, labels: DataFrame, stratum: str = "lang", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, all columns as they are.
+
+    Whole rows are stored beside their measures, in a new folder next to the
+    session's checkpoints. The cutoffs read the measures only, and the verdict
+    is a filter on the stored rows, so no text is shuffled.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("doc_id"), F.col(stratum).cast("string").alias("stratum"), F.col(text).alias("text"))
+    path = f"{checkpoint_root(docs.sparkSession)}/measured-{uuid.uuid4()}"
+    text_measures(rows).write.parquet(path)
+    measured = docs.sparkSession.read.parquet(path)
+    return _with_verdicts(measured, labels.withColumnRenamed(doc_id, "doc_id")).where("kept").select("row.*")
