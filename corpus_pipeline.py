@@ -15,21 +15,14 @@ from pyspark.sql import functions as F
 from tsumiki.llm import bpe
 from tsumiki.llm.decontamination import without_contaminated
 from tsumiki.llm.near_duplicates import near_duplicates
-from tsumiki.llm.quality_rules import judge
+from tsumiki.llm.quality_rules import keep_good_texts
 from tsumiki.llm.sentence_spans import remove_repeated_spans
 from tsumiki.session import checkpoint_root
 
 
-def _with_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """``docs`` joined by ``how`` (semi or anti) with rows of (doc_id, text_key), null ids included."""
-    rows = rows.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    return docs.join(rows, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), how)
-
-
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    judged = judge(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return _with_rows(docs, judged.where(~F.col("kept")), "left_anti")
+    """Documents that the quality rules keep. Null and empty texts go."""
+    return keep_good_texts(docs, spark.read.parquet(f"{root}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
