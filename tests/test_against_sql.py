@@ -12,6 +12,7 @@ from tsumiki.plans import jobs
 from tsumiki.plans import loads_sql as LS
 from tsumiki.plans import order_mart_sql as OM
 from tsumiki.plans.refresh import month_ends
+from tsumiki.plans.restatement_sql import REVENUE_RESTATEMENT_SQL
 
 from helpers import assert_same_as_sql
 
@@ -53,6 +54,10 @@ CASES = [
     (jobs.order_mart_reconciliation, OS.ORDER_MART_RECONCILIATION_SQL.format(as_of=A)),
     (jobs.subscription_cycle_adherence, CA.SUBSCRIPTION_CYCLE_ADHERENCE_SQL),
     (jobs.subscription_shipment_plan, CA.SUBSCRIPTION_SHIPMENT_PLAN_SQL.format(as_of=A)),
+    (jobs.subscription_movements, CA.SUBSCRIPTION_MOVEMENTS_SQL.format(last_month=A)),
+    (jobs.revenue_restatement, REVENUE_RESTATEMENT_SQL.format(as_of=A)),
+    (jobs.coupon_reminder_targets, CA.COUPON_REMINDER_TARGETS_SQL.format(as_of=A)),
+    (jobs.repeat_trial_buyers, CA.REPEAT_TRIAL_BUYERS_SQL),
     (jobs.promotion_code_revenue, OS.PROMOTION_CODE_REVENUE_SQL),
     (jobs.daily_orders_by_channel, OS.DAILY_ORDERS_BY_CHANNEL_SQL),
     (jobs.ship_lead_time, OS.SHIP_LEAD_TIME_SQL),

@@ -139,3 +139,9 @@ def test_trial_conversion_follows_the_kit(spark):
     # trials of the last 90 days are open
     assert {r["customer"] for r in scored} == {f"C{i}" for i in people if i > 149}
     assert all((r["conversion_probability"] > 0.5) == (r["trial_kit"] == "メイクトライアル") for r in scored)
+
+
+def test_models_without_buyers_give_no_rows(spark):
+    empty = Sources(**{name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()})
+    assert MD.churn_model(empty, dt.date(2021, 1, 1)).columns == ["customer", "churn_probability"]
+    assert MD.churn_model(empty, dt.date(2021, 1, 1)).count() == MD.customer_clusters(empty, dt.date(2021, 1, 1)).count() == 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsumiki.config import DEFAULT, Config
@@ -79,6 +79,10 @@ def subscription_cycle_adherence(regulars: DataFrame, order_lines: DataFrame, cf
     return counts.withColumn("on_time_rate", F.when(shipments > 0, F.col("on_time") / shipments))
 
 
+def _pauses(cfg: Config) -> Column:
+    return F.coalesce(F.col("event") == cfg.subscription_pause_event, F.lit(False))
+
+
 def current_terms(regulars: DataFrame, as_of: dt.date, cfg: Config = DEFAULT) -> DataFrame:
     """Per subscription code, whether it is closed or paused at the end of ``as_of``, and its current row.
 
@@ -88,7 +92,7 @@ def current_terms(regulars: DataFrame, as_of: dt.date, cfg: Config = DEFAULT) ->
     """
     known = F.to_date("create_dt") <= E.as_date(as_of)
     closes = (F.col("event") == cfg.subscription_cancel_event) & (F.col("create_dt").isNull() | known)
-    latest = F.max(F.when(known, F.struct("create_dt", (F.col("event") == cfg.subscription_pause_event).alias("paused"))))
+    latest = F.max(F.when(known, F.struct("create_dt", _pauses(cfg).alias("paused"))))
     return (regulars.where(F.col("regular_sales").isNotNull()).groupBy("regular_sales")
             .agg(F.coalesce(F.max(closes), F.lit(False)).alias("closed"), latest.alias("latest"),
                  F.max(F.when(known, F.struct("create_dt", "next_ship_date", "cycle_days", "goods"))).alias("terms"))
@@ -112,3 +116,36 @@ def subscription_shipment_plan(regulars: DataFrame, as_of: dt.date, days: int =
            .select("goods", "start", "cycle_days", F.explode(F.sequence(F.lit(0), more)).alias("n")))
     return (due.groupBy("goods", F.expr("date_add(start, n * cycle_days)").alias("due_date"))
             .agg(F.count(F.lit(1)).alias("shipments")))
+
+
+def subscription_movements(regulars: DataFrame, last_month: dt.date, cfg: Config = DEFAULT) -> DataFrame:
+    """Running subscriptions at each month end up to ``last_month``, and how many started, resumed, paused and were cancelled.
+
+    A subscription's standing changes only in months with rows of its history.
+    These are folded to one row per month, and each is compared with the one
+    before. A cancellation without a time holds at all times. Months without
+    changes are listed too.
+    """
+    month = F.trunc(F.to_date("create_dt"), "month")
+    months = (regulars.where(F.col("regular_sales").isNotNull()).groupBy("regular_sales", month.alias("month"))
+              .agg(F.max(F.struct("create_dt", _pauses(cfg).alias("paused"))).alias("latest"),
+                   F.coalesce(F.max(F.col("event") == cfg.subscription_cancel_event), F.lit(False)).alias("closes")))
+    so_far = Window.partitionBy("regular_sales").orderBy(F.asc_nulls_first("month"))
+    standing = (F.when(F.max("closes").over(so_far), "closed").when(F.col("month").isNull(), "none")
+                .when(F.col("latest.paused"), "paused").otherwise("running"))
+    steps = months.select("regular_sales", "month", standing.alias("now")).withColumn("before", F.lag("now", 1, "none").over(so_far))
+
+    def moved(before: str, now: str) -> Column:
+        return F.count_if((F.col("before") == before) & (F.col("now") == now))
+
+    counts = steps.groupBy("month").agg(
+        moved("none", "running").alias("started"), moved("paused", "running").alias("resumed"),
+        moved("running", "paused").alias("paused"), moved("running", "closed").alias("cancelled"))
+    last = F.trunc(E.as_date(last_month), "month")
+    calendar = (regulars.agg(F.min(month).alias("first")).where(F.col("first") <= last)
+                .select(F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    names = ["started", "resumed", "paused", "cancelled"]
+    listed = calendar.join(counts, "month", "left").select("month", *[F.coalesce(c, F.lit(0)).alias(c) for c in names])
+    change = F.col("started") + F.col("resumed") - F.col("paused") - F.col("cancelled")
+    # one row for each calendar month, so one task can add them up
+    return listed.select("month", F.sum(change).over(Window.orderBy("month")).alias("running"), *names)

@@ -190,3 +190,42 @@ SELECT goods, due_date, CAST(count(*) AS BIGINT) AS shipments
 FROM running, (SELECT DATE '{as_of}' + CAST(i AS INTEGER) AS due_date FROM range(1, 31) r(i))
 WHERE due_date = next_day OR (cycle >= 1 AND due_date > next_day AND (due_date - next_day) % cycle = 0)
 GROUP BY ALL"""
+
+SUBSCRIPTION_MOVEMENTS_SQL = """
+WITH ends AS (
+  SELECT m::DATE AS month, last_day(m::DATE) AS day FROM (SELECT unnest(generate_series(
+    (SELECT date_trunc('month', min(create_dt)) FROM regulars)::TIMESTAMP, TIMESTAMP '{last_month}', INTERVAL 1 MONTH)) AS m)),
+codes AS (SELECT DISTINCT regular_sales FROM regulars WHERE regular_sales IS NOT NULL),
+known AS (
+  SELECT regular_sales, month, event, create_dt, max(create_dt) OVER (PARTITION BY regular_sales, month) AS latest
+  FROM codes JOIN regulars USING (regular_sales), ends
+  WHERE CAST(create_dt AS DATE) <= day OR (create_dt IS NULL AND event = '解約')),
+standing AS (
+  SELECT regular_sales, month, CASE WHEN bool_or(k.event = '解約') THEN 'closed' WHEN max(k.latest) IS NULL THEN 'none'
+           WHEN bool_or(k.event = '休止' AND k.create_dt = k.latest) THEN 'paused' ELSE 'running' END AS now
+  FROM codes CROSS JOIN ends LEFT JOIN known k USING (regular_sales, month) GROUP BY regular_sales, month),
+steps AS (SELECT month, now, lag(now, 1, 'none') OVER (PARTITION BY regular_sales ORDER BY month) AS before FROM standing)
+SELECT month, CAST(count(*) FILTER (WHERE now = 'running') AS BIGINT) AS running,
+       CAST(count(*) FILTER (WHERE before = 'none' AND now = 'running') AS BIGINT) AS started,
+       CAST(count(*) FILTER (WHERE before = 'paused' AND now = 'running') AS BIGINT) AS resumed,
+       CAST(count(*) FILTER (WHERE before = 'running' AND now = 'paused') AS BIGINT) AS paused,
+       CAST(count(*) FILTER (WHERE before = 'running' AND now = 'closed') AS BIGINT) AS cancelled
+FROM steps GROUP BY month"""
+
+COUPON_REMINDER_TARGETS_SQL = f"""
+SELECT c.customer, c.line_id, CAST(count(DISTINCT p.coupon) AS BIGINT) AS due_coupons, min(p.expires_dt) AS first_expires_dt,
+       max(p.discount_yen) AS max_discount_yen, any_value(m.f_rank) AS f_rank,
+       any_value(m.days_from_last_purchase) AS days_from_last_purchase, any_value(m.skincare_active) AS skincare_active
+FROM customers c JOIN coupons p ON p.customer = c.customer LEFT JOIN ({OM.CUSTOMER_ORDER_MART_SQL}) m ON m.customer = c.customer
+WHERE c.line_id IS NOT NULL AND p.coupon IS NOT NULL AND p.used IS DISTINCT FROM true AND p.s_dt <= DATE '{{as_of}}'
+  AND p.expires_dt BETWEEN DATE '{{as_of}}' AND DATE '{{as_of}}' + 7
+GROUP BY c.customer, c.line_id"""
+
+REPEAT_TRIAL_BUYERS_SQL = f"""
+SELECT person_id, goods_type AS trial_kit, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(count(DISTINCT customer) AS BIGINT) AS customer_codes,
+       min(CAST(order_dt AS DATE)) AS first_order_date, max(CAST(order_dt AS DATE)) AS last_order_date
+FROM order_lines JOIN ({OM.GOODS_TYPE_OF_SKU_SQL}) USING (goods) JOIN ({CUSTOMER_IDENTITY_RESOLUTION_SQL}) USING (customer)
+WHERE id IS NOT NULL AND cancel_dt IS NULL AND return_dt IS NULL
+  AND goods_type IN ('メイクトライアル', 'モイスチャートライアル', 'バランシングトライアル', 'バイタライジングトライアル')
+GROUP BY ALL HAVING count(DISTINCT order_id) >= 2"""

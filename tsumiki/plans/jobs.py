@@ -26,6 +26,7 @@ from tsumiki.plans import order_mart as M
 from tsumiki.plans import refresh as R
 from tsumiki.plans.coupon_history import coupon_slot_history
 from tsumiki.plans.mart_update import update_order_mart
+from tsumiki.plans.restatement import revenue_restatement as restated_revenue
 from tsumiki.session import work_folder
 from tsumiki.sources import snapshots as SNAP
 from tsumiki.sources.tables import read_table, scan_sources
@@ -255,6 +256,14 @@ def subscription_shipment_plan(spark: SparkSession, root: str, as_of: dt.date =
     return SU.subscription_shipment_plan(read_table(spark, root, "regulars"), as_of, days)
 
 
+def subscription_movements(spark: SparkSession, root: str, last_month: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return SU.subscription_movements(read_table(spark, root, "regulars"), last_month)
+
+
+def revenue_restatement(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, cfg: Config = DEFAULT) -> DataFrame:
+    return restated_revenue(_lines(spark, root), read_table(spark, root, "order_line_changes"), as_of, cfg)
+
+
 def order_mart_reconciliation(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, cfg: Config = DEFAULT) -> DataFrame:
     return H.order_mart_reconciliation(_lines(spark, root), read_table(spark, root, "customers"),
                                        read_table(spark, root, "goods_work"), as_of, cfg)
@@ -319,6 +328,15 @@ def dormant_customer_targets(spark: SparkSession, root: str, as_of: dt.date = DE
                                        read_table(spark, root, "customers"))
 
 
+def coupon_reminder_targets(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    mart = M.customer_measures(_mart_plan(spark, root, as_of, DEFAULT), ["frequency", "recency"])
+    return CA.coupon_reminder_targets(mart, read_table(spark, root, "customers"), read_table(spark, root, "coupons"), as_of, days)
+
+
+def repeat_trial_buyers(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    return CA.repeat_trial_buyers(_lines(spark, root), read_table(spark, root, "goods_work"), customer_identity_resolution(spark, root), cfg)
+
+
 def trial_to_subscription_conversion(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return CA.trial_to_subscription_conversion(_mart_plan(spark, root, as_of, DEFAULT))
 

@@ -8,6 +8,7 @@ reason, write the clean table whole, and append a line to the load log.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -64,8 +65,9 @@ def goods_catalog_load(spark: SparkSession, root: str, target: str) -> DataFrame
     return spark.read.parquet(f"{target}/goods_work_repeated")
 
 
-def latest_line_state(order_lines: DataFrame, changes: DataFrame) -> DataFrame:
-    """Current status fields per line id: the latest of its own rows and its changes.
+def latest_line_state(order_lines: DataFrame, changes: DataFrame,
+                      of_line: Sequence[str] = ("order_id", "customer", "goods")) -> DataFrame:
+    """Current status fields per line id: the latest of its own rows and its changes, with the columns ``of_line``.
 
     The line's own rows are timed by ``updated_at``, feed rows by
     ``changed_at``. The winner is the candidate with the latest time, and on
@@ -75,7 +77,7 @@ def latest_line_state(order_lines: DataFrame, changes: DataFrame) -> DataFrame:
     Changes for ids without a line are dropped. Both inputs are read once and
     meet in one aggregate.
     """
-    line, state = F.struct("order_id", "customer", "goods"), F.struct(*STATE_COLUMNS).alias("_state")
+    line, state = F.struct(*of_line), F.struct(*STATE_COLUMNS).alias("_state")
     own = order_lines.where(F.col("id").isNotNull()).select(
         "id", F.struct(F.col("updated_at").alias("t"), F.lit(1).alias("own")).alias("_rank"), state, line.alias("_line"))
     feed = changes.select(
