@@ -61,3 +61,18 @@ def test_scores_match_a_plain_version(make_docs):
                         for a, b, w in zip(of, of[1:], line))
             assert math.isclose(r["score"], plain, rel_tol=1e-9)
     assert compared > 50
+
+
+def test_words_count_once_however_they_are_written(make_docs):
+    # made-up texts, in which capitals change the last letters of words
+    texts = ["the cat sat", "THE CAT SAT", "The caT saT", "tHE cAt", None, "DOG", "dog", "a unseen"]
+    docs = make_docs(list(enumerate(texts))).repartition(8, "doc_id")  # words of several batches meet
+    lines = [[*(t or "").lower().split(), "\n"] for t in texts]
+    counts = collections.Counter(w for line in lines[:7] for w in line)
+    total, distinct = sum(counts.values()), len(counts)
+    rows = class_model.score_texts(docs, F.col("doc_id") == 7).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        line = lines[r["doc_id"]]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(line), sum(w in counts for w in line), total)
+        assert math.isclose(r["base_score"], sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in line), rel_tol=1e-9)

@@ -35,6 +35,10 @@ FREQUENT = 500_000
 #: Added to class transitions, and the values tried for what is added to word counts.
 TRANSITION_PRIOR, WORD_PRIORS = 0.1, (1.0, 0.7, 0.5, 0.35, 0.25, 0.15)
 
+# endings are read without case, as words are: each word has one ending, however it is written
+_FOLDED = np.arange(256, dtype=np.uint64)
+_FOLDED[ord("A"):ord("Z") + 1] += np.uint64(32)
+
 #: The token that ends every text, and precedes its first word.
 END = mix(np.array([7], np.uint64))[0]
 _END_KEY, _END_UNIT = int(END.view(np.int64)), CORE + ENDINGS
@@ -50,8 +54,8 @@ class Tokens(NamedTuple):
 
 def tokens(column: pa.Array) -> Tokens:
     found, (data, _) = words(column), utf8(column)
-    last = data[found.end - 1].astype(np.uint64)
-    before = np.where(found.end - found.start > 1, data[np.maximum(found.end - 2, 0)], 0).astype(np.uint64)
+    last = _FOLDED[data[found.end - 1]]
+    before = np.where(found.end - found.start > 1, _FOLDED[data[np.maximum(found.end - 2, 0)]], 0).astype(np.uint64)
     ending = (mix(last * np.uint64(256) + before) % np.uint64(ENDINGS)).astype(np.int64) + CORE
     rows = np.repeat(np.arange(len(column)), np.diff(found.row_start))
     at = found.row_start[1:]
