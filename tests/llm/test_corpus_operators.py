@@ -9,7 +9,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from tsumiki.llm import class_model, ring, warc
+from tsumiki.llm import class_model, decontamination, ring, warc
 from tsumiki.llm.decontamination import contaminated, without_contaminated
 from tsumiki.llm.quality_model import score_quality
 from tsumiki.llm.quality_rules import binomial_tail, judge
@@ -84,6 +84,17 @@ def test_verbatim_items_are_found_in_any_case_and_length(make_docs, spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(10, 1), (11, 1), (12, 2), (14, 3), (15, 4), (16, 5), (18, 1)}
 
 
+def test_many_items_are_found_like_few(make_docs, spark, monkeypatch):
+    named = "The village near Lake Orta sent Maria Rossi and Paolo Conti to the fair in Turin with nine goats."
+    items = spark.createDataFrame([(1, named), (2, "Who wrote Hamlet?"), (3, "Yes")], "item_id long, text string")
+    docs = make_docs([(1, named), (2, f"Before. {named.lower()} After."), (3, named.upper()), (4, "A quiz! Who wrote Hamlet? No one knows."), (5, "Neither of them.")])
+    few = sorted(contaminated(docs, items).collect())
+    for limit in ("SENT_WINDOWS", "SENT_PLACES"):
+        monkeypatch.setattr(decontamination, limit, 0)
+        assert sorted(contaminated(docs, items).collect()) == few
+    assert [(r["doc_id"], r["item_id"]) for r in few] == [(1, 1), (2, 1), (3, 1), (4, 2)]
+
+
 def test_shards_are_even_and_slots_gapless(make_docs):
     rows = [(k if k % 3 else 7, f"text {k}") for k in range(900)] + [(None, None), (None, "")]
     out = ring.assign_shards(make_docs(rows), 24).collect()

@@ -65,7 +65,7 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
     schema = "window long, place long, slots array<long>, id long, text_key long"
     item_rows = items.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).cast("string").alias("text"))
     item_rows = item_rows.withColumn("text_key", F.xxhash64("text"))
-    of_items = (item_rows.dropDuplicates(["text_key"]).mapInArrow(lambda b: _template_windows(b, None), schema)
+    of_items = (item_rows.dropDuplicates(["text_key"]).mapInArrow(lambda b: _template_windows(b, None, of_items=True), schema)
                 .withColumnRenamed("text_key", "item_key").drop("id")).checkpoint()
     known = None
     distinct = of_items.select("window").distinct()
@@ -147,11 +147,11 @@ def _keys(tokens: np.ndarray, at: np.ndarray | slice, size: int, seed: int = 0)
     return key.view(np.int64)
 
 
-def _template_windows(batches: Iterator[pa.RecordBatch], known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """The windows of each text, or only those among the sorted keys ``known``.
+def _template_windows(batches: Iterator[pa.RecordBatch], known: np.ndarray | None, of_items: bool = False) -> Iterator[pa.RecordBatch]:
+    """The windows of each text, or only those among the sorted keys ``known``, if there are any such.
 
-    Of the items, for which ``known`` is None, the plain words are a form of
-    their own: its windows carry the inverted bits of ``text_key``.
+    Of the items, the plain words are a form of their own: its windows carry
+    the inverted bits of ``text_key``.
     """
     for batch in small_batches(batches):
         column = batch.column("text")
@@ -170,7 +170,7 @@ def _template_windows(batches: Iterator[pa.RecordBatch], known: np.ndarray | Non
             values = np.zeros(len(at) * WINDOW, np.int64) if behind is None else behind[at[:, None] + np.arange(WINDOW)].view(np.int64).ravel()
             slots = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * WINDOW, pa.int32()), pa.array(values))
             text_key = batch.column("text_key").take(pa.array(row))
-            if known is None and behind is None:
+            if of_items and behind is None:
                 text_key = pc.bit_wise_not(text_key)
             return pa.RecordBatch.from_arrays([pa.array(key), pa.array(at - starts[row]), slots, batch.column("id").take(pa.array(row)), text_key],
                                               ["window", "place", "slots", "id", "text_key"])
@@ -193,7 +193,7 @@ def _template_windows(batches: Iterator[pa.RecordBatch], known: np.ndarray | Non
         for size in range(1, WINDOW):
             at = np.flatnonzero(opens[:len(opens) - size + 1] & closes[size - 1:])
             at = at[at + size <= found.row_start[np.searchsorted(found.row_start, at, "right")]]
-            if known is None:  # only short items are looked up as a whole
+            if of_items:  # only short items are looked up as a whole
                 at = at[length[at] == size]
             yield rows(_keys(found.key, at, size, _PLAIN + size), at, found.row_start, None)
 
