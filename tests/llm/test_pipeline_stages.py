@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline as CP
+from tsumiki.llm import decontamination
 
 WORDS = [f"{a}{b}" for a in ("ba", "ko", "ri", "tel", "mun", "sa") for b in ("dor", "lin", "mes", "tak", "vi", "rena")]
 
@@ -56,3 +57,11 @@ def test_tokens_decode_to_the_text(spark, root, make_docs, stages):
     out = {r["doc_id"]: r for r in stages["tokens"](spark, docs, root).collect()}
     assert out[1]["text"] == "naïve 日本語 " + _text(1) and out[1]["n_tokens"] == len(out[1]["tokens"]) > 80
     assert out[2]["tokens"] == out[3]["tokens"] == []
+
+
+def test_documents_with_benchmark_items_go_however_many_items_there_are(spark, make_docs, stages, scratch, monkeypatch):
+    item = "The village near Lake Orta sent Maria Rossi and Paolo Conti to the fair in Turin with nine goats."
+    spark.createDataFrame([(1, item), (2, "Who wrote Hamlet?")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = make_docs([(1, _text(1)), (2, f"Before. {item.lower()} After."), (3, "A quiz! Who wrote Hamlet? No one knows."), (4, None)])
+    monkeypatch.setattr(decontamination, "SENT_WINDOWS", 0)
+    assert _rows(stages["benchmark leaks"](spark, docs, scratch), docs.columns) == [(1, _text(1)), (4, None)]
