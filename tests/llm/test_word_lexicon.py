@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -86,3 +87,15 @@ def test_no_documents_and_repeated_rows(make_docs, path):
 def test_query_digests(spark, root):
     row = word_encoded_documents(spark, root).first()
     assert row["n_tokens"] >= 0 and len(row["ids_sha256"]) == len(row["decoded_sha256"]) == 64
+
+
+def test_names_of_tokens_are_joined_in_small_steps(path, vocabulary, monkeypatch):
+    monkeypatch.setattr(word_lexicon, "JOINED_ROWS", 2)
+    rows = [[1, 2, 3], None, [], [7], [48_000, 5]]
+    with open(path, "rb") as file:
+        names = word_lexicon._names(file.read())
+    expected = [" ".join(vocabulary.names[i] for i in ids or []) for ids in rows]
+    assert word_lexicon._joined(pa.array([[9], *rows], pa.list_(pa.int32())).slice(1), names).to_pylist() == expected
+    for wrong in ([None], [-1], [len(names)]):
+        with pytest.raises((ValueError, IndexError)):
+            word_lexicon._joined(pa.array([wrong], pa.list_(pa.int32())), names)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,10 +42,12 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("data", 256).alias("decoded_sha256"))
 
 
-@F.pandas_udf(T.StringType())
-def _ids_digest(tokens: pd.Series) -> pd.Series:
+@F.arrow_udf(T.StringType())
+def _ids_digest(tokens: pa.Array) -> pa.Array:
     """SHA-256 of token ids stored as little-endian 32-bit integers."""
-    return tokens.map(lambda ids: hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
+    ends = np.cumsum([0, *pc.list_value_length(tokens).to_numpy()])
+    ids = tokens.flatten().to_numpy().astype("<u4")
+    return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
 
 
 def word_encoded_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,8 @@ from tsumiki.session import checkpoint_root
 LEXICON_WORDS, LEXICON_WORD_CHARS = 1 << 17, 64
 #: Different words that a task counts before it hands them on, and merged words that a worker keeps.
 COUNTED_WORDS, KEPT_WORDS = 500_000, 200_000
+#: Rows of tokens whose names are joined at a time.
+JOINED_ROWS = 256
 #: Up to this many bytes, a word is merged without a heap.
 SHORT_WORD, NO_MERGE = 48, 1 << 62
 #: Capitals (first, last) with the distance to their small letters, from Unicode 16 and 17.
@@ -319,9 +322,36 @@ def decode(encoded: DataFrame, vocabulary_path: str | None = None, tokens: str =
     """
     file = read_ranks(encoded.sparkSession, vocabulary_path or default_ranks("word_bpe_49k.json"))
 
-    @F.pandas_udf("string")
-    def join(column):
-        name = _vocabulary(file.value).names.__getitem__
-        return column.map(lambda ids: " ".join(map(name, ids.tolist())) if ids is not None else "")
+    @F.arrow_udf("string")
+    def join(column: pa.Array) -> pa.Array:
+        return _joined(column, _names(file.value))
 
     return encoded.withColumn(data, join(F.col(tokens)))
+
+
+@lru_cache(maxsize=2)
+def _names(file: bytes) -> pa.Array:
+    """The name of each token id; null for numbers between them that no token has."""
+    content = json.loads(file)
+    ids = content["model"]["vocab"] | {t["content"]: t["id"] for t in content["added_tokens"]}
+    names = [None] * (max(ids.values()) + 1)
+    for name, i in ids.items():
+        names[i] = name
+    return pa.array(names, pa.large_string())
+
+
+def _joined(column: pa.Array, names: pa.Array) -> pa.Array:
+    """The names of each row's tokens, parted by spaces. Rows are joined a few at a time, as names take far more memory than ids."""
+    parts = []
+    for at in range(0, len(column), JOINED_ROWS):
+        rows = column.slice(at, JOINED_ROWS)
+        lengths = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
+        ids = rows.flatten()
+        if ids.null_count:
+            raise ValueError("a token is null")
+        found = names.take(ids)
+        if found.null_count or len(ids) and pc.min(ids).as_py() < 0:
+            raise ValueError("a token is not in the vocabulary")
+        offsets = pa.array(np.cumsum([0, *lengths]), pa.int32())
+        parts.append(pc.binary_join(pa.ListArray.from_arrays(offsets, found), pa.scalar(" ", pa.large_string())).cast(pa.string()))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
