@@ -44,6 +44,14 @@ def test_approx_order_value_quantiles_hit_nearby_ranks(spark, root):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
 
 
+def test_large_exports_are_grouped_by_order_in_more_parts(spark, root, monkeypatch):
+    lines = jobs._lines(spark, root)
+    few = sorted(O.order_summary(lines).select("order_id", "lines", "qty").collect())
+    monkeypatch.setattr(O, "TASK_BYTES", 10_000)
+    assert O.distinct_order_lines(lines, ["qty"]).rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(O.order_summary(lines).select("order_id", "lines", "qty").collect()) == few
+
+
 def test_approx_top_goods_keeps_heavy_and_drops_light(spark, root, duck):
     got = {(r["order_year"], r["goods"]): r["lines_estimate"] for r in jobs.approx_top_goods(spark, root).collect()}
     rows = duck.execute("""

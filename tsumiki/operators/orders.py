@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tsumiki.config import DEFAULT, Config
 from tsumiki.functions import expressions as E
 from tsumiki.operators import lines as L
-from tsumiki.operators.joins import broadcast_if_small
+from tsumiki.operators.joins import broadcast_if_small, estimated_bytes
 from tsumiki.operators.ranking import exact_percentiles
 
 
@@ -23,15 +23,25 @@ def distinct_lines(order_lines: DataFrame, columns: list[str]) -> DataFrame:
     return order_lines.where(F.col("id").isNotNull()).select(*cols).dropDuplicates(["id"])
 
 
+#: Stored bytes of the columns that one task groups by order; grouped, they take some 80 times that memory.
+TASK_BYTES = 4 << 20
+#: From here on, an estimate says that Spark does not know the size.
+UNKNOWN_BYTES = 1 << 50
+
+
 def distinct_order_lines(order_lines: DataFrame, columns: list[str]) -> DataFrame:
     """One row per line id of each order, partitioned by the order for what follows.
 
     Copies of a line share its order, so one shuffle serves both the removal of
-    copies and an aggregate per order.
+    copies and an aggregate per order. Large exports are cut into more parts
+    than the session's, so that the memory of a task does not grow with them.
     """
     cols = ["order_id", "id", *[c for c in columns if c not in ("order_id", "id")]]
-    return (order_lines.where(F.col("order_id").isNotNull() & F.col("id").isNotNull()).select(*cols)
-            .repartition("order_id").dropDuplicates(["order_id", "id"]))
+    lines = order_lines.where(F.col("order_id").isNotNull() & F.col("id").isNotNull()).select(*cols)
+    size = estimated_bytes(lines)
+    parts = size // TASK_BYTES + 1 if size < UNKNOWN_BYTES else 0
+    more = [parts] if parts > int(order_lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    return lines.repartition(*more, "order_id").dropDuplicates(["order_id", "id"])
 
 
 def priced(lines: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
