@@ -8,18 +8,21 @@ holds exactly the rows to put in place of the stored ones.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsumiki.config import DEFAULT, Config
 from tsumiki.operators.joins import broadcast_if_small
-from tsumiki.plans.order_mart import OrderMartPlan, customer_measures, customer_order_mart
+from tsumiki.plans.order_mart import LINE_COLUMNS, OrderMartPlan, customer_order_mart
 from tsumiki.sources.snapshots import snapshot_path
 from tsumiki.sources.tables import Sources
 from tsumiki.sources.versioned import StoredTable
 
 DATES = ["ship_dt", "cancel_dt", "return_dt"]
+#: Customer codes sent to every executor (about 200 MB); more are joined by a shuffle.
+MOST_BROADCAST = 3_000_000
 REPORTED = ["f_rank", "order_times", "last_ship_date", "days_from_last_purchase", "skincare_active", "make_active",
             "one_year_ltv", "two_year_ltv"]
 
@@ -57,17 +60,25 @@ def update_order_mart(spark: SparkSession, src: Sources, as_of: dt.date, store:
     ones: added, removed or updated.
     """
     table = StoredTable(spark, snapshot_path(f"{store}/customer_order_mart", as_of), ["customer"])
-    if not table.exists():
-        table.replace(customer_order_mart(src.order_lines, src.customers, src.goods_work, src.regulars, as_of, cfg))
-
-    changed = line_changes(src.order_lines, src.order_line_changes).checkpoint()
-    # stored, so that the join below can split the lines of very large accounts
-    buyers = changed.select(F.explode("customers").alias("customer")).distinct().checkpoint()
-    lines = src.order_lines.join(buyers, "customer", "left_semi").select(*src.order_lines.columns)
-    new = customer_order_mart(with_changes(lines, changed), src.customers, src.goods_work, src.regulars, as_of, cfg).checkpoint()
+    with ThreadPoolExecutor(1) as beside:
+        # both marts depend on the exports alone, so each uses the cores that the other leaves idle
+        stored = None if table.exists() else beside.submit(
+            table.replace, customer_order_mart(src.order_lines, src.customers, src.goods_work, src.regulars, as_of, cfg))
+
+        changed = line_changes(src.order_lines, src.order_line_changes).checkpoint()
+        buyers = changed.select(F.explode("customers").alias("customer")).distinct().checkpoint()
+        valid = F.col("cancel_dt").isNull() & F.col("return_dt").isNull()
+        lines = (src.order_lines.select("id", *LINE_COLUMNS).withColumn("was_valid", valid)
+                 .join(F.broadcast(buyers) if buyers.count() <= MOST_BROADCAST else buyers, "customer", "left_semi"))
+        # stored once for all that reads them, so that these joins can also split the lines of very large accounts
+        lines = with_changes(lines, changed).where(F.col("was_valid") | valid).drop("id").checkpoint()
+        new = customer_order_mart(lines, src.customers, src.goods_work, src.regulars, as_of, cfg).checkpoint()
+        if stored:
+            stored.result()
     table.change(new, removed=buyers.join(new, "customer", "left_anti"))
 
-    before = customer_measures(OrderMartPlan(lines, src.customers, src.goods_work, src.regulars, as_of, cfg), ["frequency"])
+    exported = lines.where("was_valid").withColumns({c: F.lit(None) for c in ("cancel_dt", "return_dt")})
+    before = OrderMartPlan(exported, src.customers, src.goods_work, src.regulars, as_of, cfg).buyers
     both = (before.select("customer", F.lit(True).alias("was"))
             .join(new.select("customer", F.lit(True).alias("is"), *REPORTED), "customer", "full"))
     change = F.when(F.col("was").isNull(), "added").when(F.col("is").isNull(), "removed").otherwise("updated")
