@@ -9,12 +9,8 @@ totals reach the shuffle, at most one row per SKU pair and task.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tsumiki.operators import lines as L
 from tsumiki.operators.orders import distinct_lines
@@ -105,36 +101,3 @@ def approx_top_goods(order_lines: DataFrame, share: float = 0.01) -> DataFrame:
     return (per.join(years, "order_year")
             .where(F.col("lines_estimate") >= F.col("_year_lines") * share)
             .select("order_year", "goods", "lines_estimate"))
-
-
-def lists_by_window(attributes: list[str], windows: tuple[str, ...], sep: str = ","):
-    """A function of a column of baskets that gives their lists, as fields named ``<window>_<attribute>``.
-
-    A basket is an array of structs: an int ``windows``, whose bit i says that
-    the item belongs to window i, and the attributes. A list holds the distinct
-    non-null values of one attribute in one window, in binary order; it is null
-    when there are none. All baskets of a batch are handled at once.
-    """
-    def lists(baskets: pa.Array) -> pa.Array:
-        owner = pc.list_parent_indices(baskets).to_numpy().astype(np.int64)
-        in_windows, *columns = baskets.flatten().flatten()
-        out = []
-        for column in columns:
-            coded = column.dictionary_encode()
-            by_value = pc.sort_indices(coded.dictionary)
-            values, rank = coded.dictionary.take(by_value), np.argsort(by_value.to_numpy())
-            known = column.is_valid().to_numpy(zero_copy_only=False)
-            width = max(len(values), 1)
-            keys = owner[known] * width + rank[coded.indices.filter(column.is_valid()).to_numpy()]
-            order = np.argsort(keys)
-            keys, bits = keys[order], in_windows.to_numpy()[known][order]
-            for i in range(len(windows)):
-                some = keys[bits >> i & 1 == 1]
-                some = some[np.diff(some, prepend=-1) != 0]
-                ends = np.searchsorted(some, np.arange(len(baskets) + 1) * width).astype(np.int32)
-                joined = pc.binary_join(pa.ListArray.from_arrays(ends, values.take(pa.array(some % width))), sep)
-                out.append(pc.if_else(pa.array(np.diff(ends) > 0), joined, pa.scalar(None, joined.type)))
-        return pa.StructArray.from_arrays(out, names)
-
-    names = [f"{w}_{a}" for a in attributes for w in windows]
-    return F.arrow_udf(lists, T.StructType([T.StructField(n, T.StringType()) for n in names]))
